@@ -42,7 +42,7 @@ def parse_day(c: ColumnOrName) -> Column:
     error, whatever the session's ANSI setting.
     """
     c = _col(c)
-    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(c, F.lit("yyyy-MM-dd")))
+    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def pad_article_id(c: ColumnOrName, width: int = ARTICLE_ID_WIDTH) -> Column:
