@@ -80,3 +80,36 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, multiline: bo
         .option("multiLine", str(multiline).lower())
         .csv(path)
     )
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the session's Python workers.
+
+    Jobs that run Python inside tasks (image decoding) need it there.  The
+    package is zipped once per session and added with ``addPyFile``; on a
+    cluster where executors already have it installed this is harmless.
+    """
+    import os
+    import zipfile
+
+    import retailflow
+
+    flag = "spark.retailflow.pythonShipped"
+    if spark.conf.get(flag, "false") == "true":
+        return
+    package_dir = os.path.dirname(os.path.abspath(retailflow.__file__))
+    root = shared_dir(spark)
+    local = root[len("file:"):] if root.startswith("file:") else root
+    if "://" in local or not os.path.isdir(os.path.dirname(local) or "/"):
+        local = tempfile.mkdtemp(prefix="retailflow-py-")
+    target_dir = os.path.join(local, "retailflow-python", uuid.uuid4().hex[:12])
+    os.makedirs(target_dir, exist_ok=True)
+    archive = os.path.join(target_dir, "retailflow.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(flag, "true")
