@@ -90,3 +90,22 @@ def co_purchase_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
         .agg(F.collect_set("article_id").alias("items"))
     )
     return m.co_purchase_edges(sets, CO_PURCHASE_MIN_COUNT)
+
+
+CO_PURCHASE_EDGES_SQL = """
+WITH sales AS (
+  SELECT CASE WHEN regexp_full_match(t_dat, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(t_dat AS DATE) END AS day,
+         customer_id, lpad(article_id, 10, '0') AS article_id
+  FROM fashion_transactions
+),
+b AS (SELECT DISTINCT customer_id, day, article_id FROM sales WHERE day IS NOT NULL),
+n AS (SELECT count(*) AS n FROM (SELECT DISTINCT customer_id, day FROM b)),
+item AS (SELECT article_id, count(*) AS c FROM b GROUP BY article_id),
+pairs AS (
+  SELECT x.article_id AS item_a, y.article_id AS item_b, count(*) AS n_baskets
+  FROM b x JOIN b y ON x.customer_id = y.customer_id AND x.day = y.day AND x.article_id < y.article_id
+  GROUP BY 1, 2 HAVING count(*) >= 10
+)
+SELECT item_a, item_b, n_baskets, n_baskets * (SELECT n FROM n)::DOUBLE / (ia.c * ib.c) AS lift
+FROM pairs JOIN item ia ON ia.article_id = item_a JOIN item ib ON ib.article_id = item_b
+"""
