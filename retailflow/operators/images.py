@@ -112,11 +112,21 @@ def _resize_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ).astype({"width": "Int32", "height": "Int32"})
 
 
-def resize_images(images: DataFrame) -> DataFrame:
+def resize_images(images: DataFrame, partitions: int | None = None) -> DataFrame:
     """``article_id, status, width, height, content, error`` for each image:
     224x224 RGB JPEG (quality 85) for images that decode, the error for the
-    rest."""
-    return images.select("article_id", "content").mapInPandas(_resize_batches, RESIZED_SCHEMA)
+    rest.
+
+    Decoding is CPU-bound and a file is small, so size-based partitioning
+    would put thousands of images in one task; the images are spread over
+    ``partitions`` (default: four per core) by article id first.
+    """
+    n = partitions or images.sparkSession.sparkContext.defaultParallelism * 4
+    return (
+        images.select("article_id", "content")
+        .repartition(n, "article_id")
+        .mapInPandas(_resize_batches, RESIZED_SCHEMA)
+    )
 
 
 def latest_results(results: DataFrame) -> DataFrame:
