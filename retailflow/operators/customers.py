@@ -123,7 +123,9 @@ def prepare_customers(customers: DataFrame, transactions: DataFrame) -> DataFram
     Missing flags become 0.0; labels are normalised and coded; ages outside
     15 to 100 are nulled, then nulls take the lower median of the kept ages.
     """
-    kept = purchasing_customer_ages(customers, transactions)
+    # The median and the output both read the kept customers; the checkpoint
+    # computes the deduplication and purchaser filter once.
+    kept = purchasing_customer_ages(customers, transactions).checkpoint(eager=True)
     median = lower_median(kept, "age").scalar()
     return kept.select(
         F.col("customer_id"),

@@ -72,15 +72,15 @@ def validate_transactions(raw: DataFrame, customers: DataFrame) -> DataFrame:
     ``bad_article`` (not one to ten ASCII digits), ``bad_price`` (null, NaN or
     not above 0) and ``unknown_customer`` (id absent from the customer table).
     """
-    return _checked(raw, customers).where(F.size("reasons") > 0)
+    return check_transactions(raw, customers).where(F.size("reasons") > 0)
 
 
-def passing_transactions(raw: DataFrame, customers: DataFrame) -> DataFrame:
-    """Rows passing every check of :func:`validate_transactions`."""
-    return _checked(raw, customers).where(F.size("reasons") == 0).drop("reasons")
+def check_transactions(raw: DataFrame, customers: DataFrame) -> DataFrame:
+    """Every row with its ``reasons`` (empty when it passes every check).
 
-
-def _checked(raw: DataFrame, customers: DataFrame) -> DataFrame:
+    The customer side is reduced to distinct ids before the join; adaptive
+    execution broadcasts it when small and splits a hot customer otherwise.
+    """
     known = customers.select("customer_id").distinct().withColumn("_known", F.lit(True))
     cols = raw.columns
     price = F.col("price")

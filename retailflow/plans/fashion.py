@@ -115,14 +115,18 @@ SELECT t_dat, customer_id, article_id, price, sales_channel_id, reasons FROM che
 def validate_fashion_transactions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine of transaction rows failing basic checks, with reasons.
 
-    Writes the quarantine table and the passing rows as separate tables and
-    logs the number of rows per reason.
+    Writes the quarantine table and the passing rows as separate tables
+    (``checked/outcome=quarantine`` and ``checked/outcome=passing``, from one
+    pass over the input) and logs the number of rows per reason.
     """
     raw, customers = tables(spark, tables_dir, "fashion_transactions", "fashion_customers")
     out = out_dir or job_dir(spark, "validate_fashion_transactions")
-    write_parquet(t.validate_transactions(raw, customers), f"{out}/quarantine")
-    write_parquet(t.passing_transactions(raw, customers), f"{out}/passing")
-    quarantined = spark.read.parquet(f"{out}/quarantine")
+    checked = t.check_transactions(raw, customers).withColumn(
+        "outcome", F.when(F.size("reasons") > 0, F.lit("quarantine")).otherwise(F.lit("passing"))
+    )
+    # One pass writes both tables, as the two partitions of the checked table.
+    write_parquet(checked, f"{out}/checked", partition_by=["outcome"])
+    quarantined = spark.read.parquet(f"{out}/checked/outcome=quarantine")
     for row in t.reason_counts(quarantined).collect():
         report("validate_fashion_transactions", row["reason"], row["n_rows"])
     return quarantined

@@ -111,13 +111,12 @@ def run_resize(spark: SparkSession, files: DataFrame, results_path: str) -> Data
 
 
 def image_summary(scanned: DataFrame, results: DataFrame) -> DataFrame:
-    """One row: ``found, succeeded, failed``."""
-    ok = results.where(F.col("status") == "ok").select("article_id")
-    found = scanned.agg(F.count(F.lit(1)).alias("found"))
-    succeeded = scanned.join(ok, "article_id", "left_semi").agg(F.count(F.lit(1)).alias("succeeded"))
-    return found.crossJoin(succeeded).select(
-        "found", "succeeded", (F.col("found") - F.col("succeeded")).alias("failed")
+    """One row: ``found, succeeded, failed`` over the scanned images."""
+    ok = results.where(F.col("status") == "ok").select("article_id", F.lit(True).alias("_ok"))
+    counts = scanned.select("article_id").join(ok, "article_id", "left").agg(
+        F.count(F.lit(1)).alias("found"), F.count_if(F.col("_ok").isNotNull()).alias("succeeded")
     )
+    return counts.select("found", "succeeded", (F.col("found") - F.col("succeeded")).alias("failed"))
 
 
 def resize_article_images(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
