@@ -42,7 +42,10 @@ def parse_day(c: ColumnOrName) -> Column:
     error, whatever the session's ANSI setting.
     """
     c = _col(c)
-    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(c, "yyyy-MM-dd"))
+    # A lenient cast, kept only when the text is exactly the date's canonical
+    # form: cheaper per row than a pattern match plus a formatter parse.
+    day = c.try_cast("date")
+    return F.when((F.length(c) == 10) & (F.date_format(day, "yyyy-MM-dd") == c), day)
 
 
 def pad_article_id(c: ColumnOrName, width: int = ARTICLE_ID_WIDTH) -> Column:

@@ -44,16 +44,18 @@ def read_image_tree(spark: SparkSession, root: str, glob: str = "*.jpg") -> Data
     )
 
 
+def image_files(files: DataFrame) -> DataFrame:
+    """Files whose name ends in a lower-case ``.jpg``."""
+    return files.where(file_name("path").rlike(r"\.jpg\z"))
+
+
 def scan_images(files: DataFrame) -> DataFrame:
     """``article_id, path, length`` of files named ``<article_id>.jpg``
     (lower case); when several files give one id the smallest path wins.
 
     The winner is a partial ``min(struct(path, length))`` aggregate.
     """
-    name = file_name("path")
-    images = files.where(name.rlike(r"\.jpg\z")).select(
-        strip_jpg(name).alias("article_id"), "path", "length"
-    )
+    images = image_files(files).select(strip_jpg(file_name("path")).alias("article_id"), "path", "length")
     return (
         images.groupBy("article_id")
         .agg(F.min(F.struct("path", "length")).alias("_f"))

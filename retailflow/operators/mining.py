@@ -22,14 +22,20 @@ def fit_fpgrowth(
     min_support: float,
     min_confidence: float = 0.8,
     items_col: str = "items",
+    num_partitions: int | None = None,
 ) -> FPGrowthModel:
     """Fit FP-Growth on ``items_col`` with repeated items removed first.
 
     A set is frequent when its basket count is at least
-    ``min_support * number of baskets``.
+    ``min_support * number of baskets``.  The conditional FP-trees are grown
+    in ``num_partitions`` groups (default: one per core of the cluster), not
+    in however few partitions the basket table happens to have.
     """
     distinct = baskets.select(F.array_distinct(items_col).alias("items"))
-    return FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(distinct)
+    n = num_partitions or baskets.sparkSession.sparkContext.defaultParallelism
+    return FPGrowth(
+        itemsCol="items", minSupport=min_support, minConfidence=min_confidence, numPartitions=n
+    ).fit(distinct)
 
 
 def frequent_itemsets(model: FPGrowthModel) -> DataFrame:

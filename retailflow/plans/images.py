@@ -30,10 +30,11 @@ def _listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return files
 
 
-def _require_images(scanned: DataFrame) -> DataFrame:
-    if scanned.limit(1).count() == 0:
+def _require_images(files: DataFrame) -> DataFrame:
+    """Fail when the listing holds no ``.jpg`` file; stops at the first match."""
+    if im.image_files(files).limit(1).count() == 0:
         raise FileNotFoundError("no .jpg image found in the image listing")
-    return scanned
+    return files
 
 
 SCAN_IMAGE_TREE_SQL = """
@@ -51,7 +52,7 @@ SELECT article_id, min(path) AS path, arg_min(length, path) AS length FROM image
 def scan_image_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Article images of the listing (``<article_id>.jpg``, smallest path per
     id); fails when there is none."""
-    return _require_images(im.scan_images(_listing(spark, tables_dir)))
+    return im.scan_images(_require_images(_listing(spark, tables_dir)))
 
 
 PACK_ARTICLE_IMAGES_SQL = """
@@ -89,7 +90,7 @@ def run_resize(spark: SparkSession, files: DataFrame, results_path: str) -> Data
     commit time, and the returned table holds the latest state per article.
     Logs images found and succeeded.
     """
-    scanned = _require_images(im.scanned_with_content(files))
+    scanned = im.scanned_with_content(_require_images(files))
     if path_exists(spark, results_path):
         done = spark.read.parquet(results_path).where(F.col("status") == "ok").select("article_id")
         pending = scanned.join(done, "article_id", "left_anti")

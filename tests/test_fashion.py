@@ -163,3 +163,20 @@ def test_article_job_needs_sold_list(spark, scratch_dir):
 def test_weekly_top_articles_ranks(spark, raw):
     top = t.weekly_top_articles(raw, k=1).where(F.col("week_start") == datetime.date(2020, 8, 31)).collect()
     assert [(r.article_id, r.units, r.buyers) for r in top] == [("0100000001", 3, 2)]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_approx_median_age_rank_on_tables(spark, scale):
+    import os
+
+    from tests.conftest import data_root
+
+    folder = os.path.join(data_root(), scale)
+    got = jobs.approx_median_age(spark, folder).first()
+    customers = spark.read.parquet(f"{folder}/fashion_customers.parquet")
+    raw = spark.read.parquet(f"{folder}/fashion_transactions.parquet")
+    ages = sorted(r.age for r in c.purchasing_customer_ages(customers, raw).collect() if r.age is not None)
+    assert got.n_ages == len(ages)
+    target = -(-len(ages) // 2)
+    ranks = [i + 1 for i, v in enumerate(ages) if v == got.median_age]
+    assert any(abs(r - target) <= 0.01 * len(ages) for r in ranks)

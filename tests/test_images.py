@@ -92,3 +92,31 @@ def test_no_image_fails(spark, scratch_dir):
     listing = frame(spark, "article_images", listing_rows({"file:/img/a.txt": b"x"}))
     with pytest.raises(FileNotFoundError):
         jobs.run_resize(spark, listing, f"{scratch_dir}/resized")
+
+
+def test_missing_and_catalogue_views(spark, files, scratch_dir):
+    from tests.helpers import write_tables
+
+    tx = [
+        ("2021-01-01", "c1", "100000001", 0.1, 1),
+        ("2021-01-01", "c1", "0110000002", 0.1, 1),
+        ("2021-01-02", "c2", "0110000002", 0.1, 1),
+        ("2021-01-02", "c2", "0199999999", 0.1, 1),
+    ]
+    articles = [
+        ("0100000001", 1000000, "Vest", "Vest", "Upper body", "Black", "Jersey", None),
+        ("0110000002", 1100000, None, "Sock", "Hosiery", None, None, "Pairs."),
+        ("0120000001", 1200000, "Unsold", "Coat", "Outerwear", "Grey", None, None),
+    ]
+    folder = write_tables(
+        spark,
+        f"{scratch_dir}/tables",
+        {"fashion_transactions": tx, "fashion_articles": articles, "article_images": listing_rows(files)},
+    )
+    missing = {r.article_id: (r.units, r.reason) for r in jobs.articles_missing_images(spark, folder).collect()}
+    assert missing == {"0110000002": (2, "undecodable"), "0199999999": (1, "no_file")}
+    catalogue = {r.article_id: r for r in jobs.articles_with_images(spark, folder).collect()}
+    assert set(catalogue) == {"0100000001", "0110000002"}
+    assert catalogue["0100000001"].has_image and bytes(catalogue["0100000001"].image)[:2] == b"\xff\xd8"
+    assert not catalogue["0110000002"].has_image and catalogue["0110000002"].image is None
+    assert catalogue["0110000002"].prod_name == "Unknown"
