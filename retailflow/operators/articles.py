@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from retailflow.functions.columns import pad_article_id
+from retailflow.operators.cleaning import fill_unknown
 
 # Text columns of the prepared article table; nulls become "Unknown".
 ARTICLE_TEXT_COLUMNS = [
@@ -26,7 +26,4 @@ def prepare_articles(articles: DataFrame, sold: DataFrame) -> DataFrame:
     """
     padded = articles.withColumn("article_id", pad_article_id("article_id"))
     kept = padded.join(sold.select("article_id").distinct(), "article_id", "left_semi")
-    return kept.select(
-        "article_id",
-        *[F.coalesce(F.col(c), F.lit("Unknown")).alias(c) for c in ARTICLE_TEXT_COLUMNS],
-    )
+    return fill_unknown(kept.select("article_id", *ARTICLE_TEXT_COLUMNS), ARTICLE_TEXT_COLUMNS)

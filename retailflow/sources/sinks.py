@@ -8,10 +8,13 @@ local mode; on a cluster the setting is required.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -72,14 +75,32 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "
     df.write.mode(mode).options(**_CSV_OPTIONS).csv(path)
 
 
+# Stands in for a quoted empty field while reading, so that it is not taken
+# for the empty cell that marks a null.
+_EMPTY_MARK = "\u0000\u0001empty\u0001\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, multiline: bool = False) -> DataFrame:
-    """Read a CSV folder written by :func:`write_csv` back with ``schema``."""
-    return (
+    """Read a CSV folder written by :func:`write_csv` back with ``schema``.
+
+    Empty cells are nulls and quoted empty fields (``""``) are empty text, so
+    text round-trips exactly.
+    """
+    df = (
         spark.read.schema(schema)
         .options(**_CSV_OPTIONS)
+        .option("emptyValue", _EMPTY_MARK)
         .option("multiLine", str(multiline).lower())
         .csv(path)
     )
+    return df.select(
+        *[
+            F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, T.StringType)
+            else F.col(f.name)
+            for f in schema.fields
+        ]
+    )
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -89,9 +110,6 @@ def ship_package(spark: SparkSession) -> None:
     package is zipped once per session and added with ``addPyFile``; on a
     cluster where executors already have it installed this is harmless.
     """
-    import os
-    import zipfile
-
     import retailflow
 
     flag = "spark.retailflow.pythonShipped"

@@ -128,3 +128,35 @@ def read_table(
             .csv(path)
         )
     raise ValueError(f"unsupported format {fmt!r}")
+
+
+def read_raw_csv(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType | None = None,
+    infer: bool = False,
+) -> DataFrame:
+    """Read a header CSV file or folder as raw input.
+
+    With ``schema`` the declared columns bind by position and bad or missing
+    cells become null; with ``infer=True`` Spark infers types (an extra pass,
+    and zero-padded ids turn into numbers); otherwise every column is text,
+    which keeps leading zeros.  Quotes inside fields are doubled.
+    """
+    require_path(spark, path, "CSV input")
+    reader = spark.read.option("header", True).option("escape", '"').option("mode", "PERMISSIVE")
+    if schema is not None:
+        reader = reader.schema(schema)
+    elif infer:
+        reader = reader.option("inferSchema", True)
+    return reader.csv(path)
+
+
+def read_files(spark: SparkSession, path: str, glob: str | None = None, recursive: bool = False) -> DataFrame:
+    """One row per file: ``path, modificationTime, length, content``."""
+    reader = spark.read.format("binaryFile")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
+    return reader.load(require_path(spark, path, "file folder"))
