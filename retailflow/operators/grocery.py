@@ -261,3 +261,28 @@ def reason_counts(quarantined: DataFrame) -> DataFrame:
         .groupBy("reason")
         .agg(F.count(F.lit(1)).alias("n_rows"))
     )
+
+
+def reorder_rates_by_department(lines: DataFrame, products: DataFrame, departments: DataFrame) -> DataFrame:
+    """``department_id, department, n_lines, n_reordered, reorder_rate``.
+
+    Lines are reduced to per-product counts first, then summed per department
+    of known products; ``reorder_rate`` is the share of lines with
+    ``reordered = 1``.
+    """
+    per_product = lines.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("reordered") == 1).alias("r")
+    )
+    dept = products.select("product_id", "department_id").where(F.col("department_id").isNotNull())
+    per_dept = (
+        per_product.join(dept, "product_id", "inner")
+        .groupBy("department_id")
+        .agg(F.sum("n").alias("n_lines"), F.sum("r").alias("n_reordered"))
+    )
+    return per_dept.join(departments.select("department_id", "department"), "department_id", "left").select(
+        "department_id",
+        "department",
+        "n_lines",
+        "n_reordered",
+        (F.col("n_reordered") / F.col("n_lines")).alias("reorder_rate"),
+    )

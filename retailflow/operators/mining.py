@@ -10,8 +10,6 @@ single items it collects are bounded by ``average basket size / min_support``.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml.fpm import FPGrowth, FPGrowthModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -151,7 +149,3 @@ def co_purchase_edges(item_sets: DataFrame, min_count: int = 10) -> DataFrame:
         )
     )
 
-
-def min_support_count(min_support: float, n_baskets: int) -> int:
-    """Basket count a set needs to be frequent at ``min_support``."""
-    return math.ceil(min_support * n_baskets)

@@ -224,3 +224,21 @@ def sales_by_attribute(
         .groupBy(period_name, column)
         .agg(F.count(F.lit(1)).alias("units"), F.coalesce(F.sum("price"), F.lit(0.0)).alias("revenue"))
     )
+
+
+def purchase_intervals(raw: DataFrame) -> DataFrame:
+    """``customer_id, n_days, mean_gap_days, max_gap_days`` per customer with a
+    valid day: distinct purchase days and the gaps between consecutive ones
+    (null for a single day).
+
+    The window runs over distinct (customer, day) pairs, so a customer has at
+    most one row per calendar day however many units they buy.
+    """
+    days = dated_sales(raw).select("customer_id", "day").distinct()
+    order = Window.partitionBy("customer_id").orderBy("day")
+    gaps = days.withColumn("_gap", F.datediff("day", F.lag("day").over(order)))
+    return gaps.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("n_days"),
+        F.avg("_gap").alias("mean_gap_days"),
+        F.max("_gap").alias("max_gap_days"),
+    )

@@ -421,3 +421,18 @@ def sales_trend_by_product_group(spark: SparkSession, tables_dir: str) -> DataFr
     """Weekly units and revenue per article product group."""
     raw, articles = tables(spark, tables_dir, "fashion_transactions", "fashion_articles")
     return t.sales_by_attribute(raw, articles, "product_group_name", "week", "week_start")
+
+
+CUSTOMER_PURCHASE_INTERVALS_SQL = f"""
+WITH {_SALES_SQL},
+days AS (SELECT DISTINCT customer_id, day FROM sales),
+gaps AS (SELECT customer_id, day - lag(day) OVER (PARTITION BY customer_id ORDER BY day) AS gap FROM days)
+SELECT customer_id, count(*) AS n_days, avg(gap) AS mean_gap_days, max(gap)::INTEGER AS max_gap_days
+FROM gaps GROUP BY customer_id
+"""
+
+
+def customer_purchase_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days between each customer's consecutive purchase days, to size the
+    validation hold-out and spot dormant customers."""
+    return t.purchase_intervals(_raw_transactions(spark, tables_dir))

@@ -336,3 +336,22 @@ def table_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         one = one.select(F.lit(name).alias("table_name"), "n_rows")
         result = one if result is None else result.unionByName(one)
     return result
+
+
+DEPARTMENT_REORDER_RATES_SQL = f"""
+WITH {_LINES_SQL}
+SELECT p.department_id, d.department, count(*) AS n_lines,
+       count(*) FILTER (WHERE l.reordered = 1) AS n_reordered,
+       (count(*) FILTER (WHERE l.reordered = 1))::DOUBLE / count(*) AS reorder_rate
+FROM lines l JOIN grocery_products p ON l.product_id = p.product_id
+LEFT JOIN departments d ON p.department_id = d.department_id
+WHERE p.department_id IS NOT NULL
+GROUP BY p.department_id, d.department
+"""
+
+
+def department_reorder_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of reordered lines per grocery department, for the reorder view
+    the summary job lacks."""
+    products, departments = tables(spark, tables_dir, "grocery_products", "departments")
+    return g.reorder_rates_by_department(_lines(spark, tables_dir), products, departments)
