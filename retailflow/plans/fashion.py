@@ -22,7 +22,7 @@ from retailflow.sources.tables import require_path
 
 SOLD_ARTICLES_SCHEMA = T.StructType([T.StructField("article_id", T.StringType())])
 
-# DuckDB forms of the column functions used by the reference SQL below.
+# DuckDB forms of the column functions used by the result SQL below.
 _DAY = (
     "CASE WHEN regexp_full_match(t_dat, '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
     "THEN TRY_CAST(t_dat AS DATE) END"

@@ -1,7 +1,7 @@
 """Grocery jobs: the cleaning export, its validation step and the descriptive
 summaries of the order log.
 
-The reference SQL next to each job states its result over the raw tables
+The DuckDB SQL next to each job states its result over the raw tables
 (registered as views under their own names) in DuckDB's dialect; the tests
 compare each job with it.
 """
