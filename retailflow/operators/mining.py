@@ -117,7 +117,8 @@ def co_purchase_edges(item_sets: DataFrame, min_count: int = 10) -> DataFrame:
     FP-Growth at a support equivalent to ``min_count`` baskets, so the pairs
     of a basket are never listed; lift is ``n_ab * N / (n_a * n_b)``.
     """
-    distinct = item_sets.select(F.array_distinct("items").alias("items"))
+    # Built once: the basket count and the fit both read the checkpointed sets.
+    distinct = item_sets.select(F.array_distinct("items").alias("items")).checkpoint(eager=True)
     n_baskets = distinct.count()
     if n_baskets == 0:
         return item_sets.sparkSession.createDataFrame(

@@ -21,6 +21,18 @@ from retailflow.sources.tables import SCHEMAS
 
 LATENESS = "31 days"
 
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def prefer_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (off-heap, spills to local disk) unless
+    the session already names a state store; the in-memory default holds all
+    groups inside the watermark on the executor heap.  Must run before a
+    query first starts on a checkpoint."""
+    if not spark.conf.get(_STATE_PROVIDER, None):
+        spark.conf.set(_STATE_PROVIDER, ROCKSDB_PROVIDER)
+
 
 def transaction_stream(
     spark: SparkSession, source_dir: str, glob: str = "*.parquet", max_files_per_trigger: int | None = None
