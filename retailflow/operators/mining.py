@@ -26,14 +26,14 @@ def fit_fpgrowth(
 
     A set is frequent when its basket count is at least
     ``min_support * number of baskets``.  The conditional FP-trees are grown
-    in ``num_partitions`` groups (default: one per core of the cluster), not
-    in however few partitions the basket table happens to have.
+    in ``num_partitions`` groups; by default one per partition of the basket
+    table, which adaptive execution sizes to the data.
     """
     distinct = baskets.select(F.array_distinct(items_col).alias("items"))
-    n = num_partitions or baskets.sparkSession.sparkContext.defaultParallelism
-    return FPGrowth(
-        itemsCol="items", minSupport=min_support, minConfidence=min_confidence, numPartitions=n
-    ).fit(distinct)
+    fp = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence)
+    if num_partitions:
+        fp = fp.setNumPartitions(num_partitions)
+    return fp.fit(distinct)
 
 
 def frequent_itemsets(model: FPGrowthModel) -> DataFrame:
