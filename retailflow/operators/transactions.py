@@ -242,3 +242,13 @@ def purchase_intervals(raw: DataFrame) -> DataFrame:
         F.avg("_gap").alias("mean_gap_days"),
         F.max("_gap").alias("max_gap_days"),
     )
+
+
+def channel_sales_mix(raw: DataFrame) -> DataFrame:
+    """``month, sales_channel_id, units, revenue`` over rows with a valid day."""
+    sales = raw.select(
+        F.trunc(parse_day("t_dat"), "month").alias("month"), "sales_channel_id", "price"
+    ).where(F.col("month").isNotNull())
+    return sales.groupBy("month", "sales_channel_id").agg(
+        F.count(F.lit(1)).alias("units"), F.coalesce(F.sum("price"), F.lit(0.0)).alias("revenue")
+    )

@@ -436,3 +436,16 @@ def customer_purchase_intervals(spark: SparkSession, tables_dir: str) -> DataFra
     """Days between each customer's consecutive purchase days, to size the
     validation hold-out and spot dormant customers."""
     return t.purchase_intervals(_raw_transactions(spark, tables_dir))
+
+
+CHANNEL_SALES_MIX_SQL = f"""
+WITH days AS (SELECT {_DAY} AS day, sales_channel_id, price FROM fashion_transactions)
+SELECT date_trunc('month', day)::DATE AS month, sales_channel_id, count(*) AS units,
+       coalesce(sum(price), 0.0) AS revenue
+FROM days WHERE day IS NOT NULL GROUP BY 1, 2
+"""
+
+
+def channel_sales_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly units and revenue per sales channel (1 store, 2 online)."""
+    return t.channel_sales_mix(_raw_transactions(spark, tables_dir))
