@@ -9,6 +9,7 @@ the image folder, here the ``article_images`` table.
 from __future__ import annotations
 
 import datetime
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,18 +69,31 @@ def pack_article_images(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return spark.read.parquet(out)
 
 
-def _with_batch_rows(spark: SparkSession, rows: int):
+@contextmanager
+def small_arrow_batches(spark: SparkSession, rows: int = IMAGE_BATCH_ROWS):
+    """Within the block, Python tasks receive at most ``rows`` rows per Arrow
+    batch, so batches of whole files stay small."""
     key = "spark.sql.execution.arrow.maxRecordsPerBatch"
     old = spark.conf.get(key, None)
     spark.conf.set(key, str(rows))
-    return key, old
+    try:
+        yield
+    finally:
+        if old is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, old)
 
 
-def _restore(spark: SparkSession, key: str, old) -> None:
-    if old is None:
-        spark.conf.unset(key)
-    else:
-        spark.conf.set(key, old)
+def write_decode_check(spark: SparkSession, files: DataFrame, out: str) -> DataFrame:
+    """Write ``article_id, path, length, error`` for every scanned image
+    (``error`` null when the bytes decode) and return the written table."""
+    checked = im.scanned_with_content(files).select(
+        "article_id", "path", "length", im.decode_error("content").alias("error")
+    )
+    with small_arrow_batches(spark):
+        write_parquet(checked, out)
+    return spark.read.parquet(out)
 
 
 def run_resize(spark: SparkSession, files: DataFrame, results_path: str) -> DataFrame:
@@ -98,11 +112,8 @@ def run_resize(spark: SparkSession, files: DataFrame, results_path: str) -> Data
         pending = scanned
     now = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
     fresh = im.resize_images(pending).withColumn("committed_at", F.lit(now).cast("timestamp"))
-    key, old = _with_batch_rows(spark, IMAGE_BATCH_ROWS)
-    try:
+    with small_arrow_batches(spark):
         write_parquet(fresh, results_path, mode="append")
-    finally:
-        _restore(spark, key, old)
     latest = im.latest_results(spark.read.parquet(results_path))
     current = latest.join(scanned.select("article_id"), "article_id", "left_semi")
     summary = image_summary(scanned, current).first()
@@ -129,7 +140,8 @@ def resize_article_images(spark: SparkSession, tables_dir: str, out_dir: str | N
 
 def image_decode_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scanned images whose bytes are empty or not a decodable image."""
-    return im.decode_failures(im.scanned_with_content(_listing(spark, tables_dir)))
+    checked = write_decode_check(spark, _listing(spark, tables_dir), job_dir(spark, "image_decode_failures"))
+    return checked.where(F.col("error").isNotNull()).select("article_id", "path", "length")
 
 
 def image_job_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -148,9 +160,9 @@ def articles_missing_images(spark: SparkSession, tables_dir: str) -> DataFrame:
         .groupBy("article_id")
         .agg(F.count(F.lit(1)).alias("units"))
     )
-    scanned = im.scanned_with_content(_listing(spark, tables_dir))
-    checked = scanned.select("article_id", im.decode_error("content").alias("_error"))
-    joined = units.join(checked.withColumn("_scanned", F.lit(True)), "article_id", "left")
+    checked = write_decode_check(spark, _listing(spark, tables_dir), job_dir(spark, "articles_missing_images"))
+    checked = checked.select("article_id", F.col("error").alias("_error"), F.lit(True).alias("_scanned"))
+    joined = units.join(checked, "article_id", "left")
     return joined.where(F.col("_scanned").isNull() | F.col("_error").isNotNull()).select(
         "article_id",
         "units",
