@@ -8,6 +8,7 @@ local mode; on a cluster the setting is required.
 
 from __future__ import annotations
 
+import io
 import os
 import tempfile
 import uuid
@@ -107,8 +108,10 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in the session's Python workers.
 
     Jobs that run Python inside tasks (image decoding) need it there.  The
-    package is zipped once per session and added with ``addPyFile``; on a
-    cluster where executors already have it installed this is harmless.
+    package is zipped in memory once per session, written to the shared
+    folder through Hadoop's file system (any scheme) and added with
+    ``addPyFile``; on a cluster whose executors already have it installed this
+    is harmless.
     """
     import retailflow
 
@@ -116,18 +119,21 @@ def ship_package(spark: SparkSession) -> None:
     if spark.conf.get(flag, "false") == "true":
         return
     package_dir = os.path.dirname(os.path.abspath(retailflow.__file__))
-    root = shared_dir(spark)
-    local = root[len("file:"):] if root.startswith("file:") else root
-    if "://" in local or not os.path.isdir(os.path.dirname(local) or "/"):
-        local = tempfile.mkdtemp(prefix="retailflow-py-")
-    target_dir = os.path.join(local, "retailflow-python", uuid.uuid4().hex[:12])
-    os.makedirs(target_dir, exist_ok=True)
-    archive = os.path.join(target_dir, "retailflow.zip")
-    with zipfile.ZipFile(archive, "w") as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(package_dir):
-            for name in files:
+            for name in sorted(files):
                 if name.endswith(".py"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    spark.sparkContext.addPyFile(archive)
+    target = f"{shared_dir(spark)}/retailflow-python/{uuid.uuid4().hex[:12]}/retailflow.zip"
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(target)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    stream = fs.create(hpath, False)
+    try:
+        stream.write(bytearray(buffer.getvalue()))
+    finally:
+        stream.close()
+    spark.sparkContext.addPyFile(target)
     spark.conf.set(flag, "true")
