@@ -11,19 +11,24 @@ from retailflow.operators.images import pack_images
 from retailflow.sources.tables import SCHEMAS
 
 
-def image_file_stream(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
+def image_file_stream(
+    spark: SparkSession, root: str, glob: str = "*", max_files_per_trigger: int | None = None
+) -> DataFrame:
     """New files under an image folder tree, read as binary files."""
-    return (
-        spark.readStream.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", glob)
-        .load(root)
-    )
+    reader = spark.readStream.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.load(root)
 
 
-def image_listing_stream(spark: SparkSession, source_dir: str, glob: str = "*.parquet") -> DataFrame:
+def image_listing_stream(
+    spark: SparkSession, source_dir: str, glob: str = "*.parquet", max_files_per_trigger: int | None = None
+) -> DataFrame:
     """New Parquet listings of image files (``binaryFile`` layout) in ``source_dir``."""
-    return spark.readStream.schema(SCHEMAS["article_images"]).option("pathGlobFilter", glob).parquet(source_dir)
+    reader = spark.readStream.schema(SCHEMAS["article_images"]).option("pathGlobFilter", glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(source_dir)
 
 
 def start_image_pack(
