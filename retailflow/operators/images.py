@@ -143,3 +143,72 @@ def latest_results(results: DataFrame) -> DataFrame:
         .where(F.col("_n") == 1)
         .select(*[f.name for f in RESIZED_SCHEMA.fields])
     )
+
+
+def read_decoded_tree(spark: SparkSession, root: str, glob: str = "*.jpg") -> DataFrame:
+    """Decode an image folder tree with Spark's image source (Java ImageIO).
+
+    ``path, height, width, channels, pixels``: pixels are row-major BGR,
+    BGRA or grey bytes; a file that does not decode has width -1 and no
+    pixels.  Spark's file scan skips empty files.
+    """
+    images = (
+        spark.read.format("image")
+        .option("dropInvalid", False)
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", glob)
+        .load(root)
+    )
+    return images.select(
+        F.col("image.origin").alias("path"),
+        F.col("image.height").alias("height"),
+        F.col("image.width").alias("width"),
+        F.col("image.nChannels").alias("channels"),
+        F.col("image.data").alias("pixels"),
+    )
+
+
+def scan_decoded(decoded: DataFrame) -> DataFrame:
+    """Decoded images of files named ``<article_id>.jpg``, smallest path per id."""
+    named = decoded.where(file_name("path").rlike(r"\.jpg\z")).withColumn(
+        "article_id", strip_jpg(file_name("path"))
+    )
+    winners = named.groupBy("article_id").agg(F.min("path").alias("path"))
+    return named.join(winners, ["article_id", "path"], "left_semi")
+
+
+def _resize_decoded_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    import numpy as np
+
+    from retailflow.functions.imaging import encode_jpeg, resize_lanczos
+
+    width, height = THUMB_SIZE
+    for batch in batches:
+        rows = []
+        for article_id, h, w, c, data in zip(
+            batch["article_id"], batch["height"], batch["width"], batch["channels"], batch["pixels"]
+        ):
+            if w is None or w <= 0 or data is None:
+                rows.append((article_id, "failed", None, None, None, "not a decodable image"))
+                continue
+            try:
+                pixels = np.frombuffer(bytes(data), dtype=np.uint8).reshape(int(h), int(w), int(c))
+                rgb = np.repeat(pixels, 3, axis=2) if c == 1 else pixels[:, :, 2::-1]
+                jpeg = encode_jpeg(resize_lanczos(np.ascontiguousarray(rgb), THUMB_SIZE), JPEG_QUALITY)
+                rows.append((article_id, "ok", width, height, jpeg, None))
+            except Exception as exc:
+                rows.append((article_id, "failed", None, None, None, f"{type(exc).__name__}: {exc}"))
+        yield pd.DataFrame(
+            rows, columns=["article_id", "status", "width", "height", "content", "error"]
+        ).astype({"width": "Int32", "height": "Int32"})
+
+
+def resize_decoded(images: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Thumbnails from already decoded pixels (see :func:`read_decoded_tree`),
+    spread over ``partitions`` tasks (default: four per core)."""
+    n = partitions or images.sparkSession.sparkContext.defaultParallelism * 4
+    return (
+        images.select("article_id", "height", "width", "channels", "pixels")
+        .repartition(n, "article_id")
+        .mapInPandas(_resize_decoded_batches, RESIZED_SCHEMA)
+    )

@@ -122,6 +122,28 @@ def run_resize(spark: SparkSession, files: DataFrame, results_path: str) -> Data
     return current
 
 
+def resize_image_tree(spark: SparkSession, root: str, results_path: str) -> DataFrame:
+    """Image job over a folder tree on shared storage: files are decoded by
+    Spark's image source (JPEG, PNG and the other formats Java reads), then
+    resized and encoded in Python.  Same resume rules as :func:`run_resize`:
+    committed successes are skipped, failures retried, results appended."""
+    ship_package(spark)
+    scanned = im.scan_decoded(im.read_decoded_tree(spark, root))
+    if scanned.limit(1).count() == 0:
+        raise FileNotFoundError(f"no .jpg image found under {root}")
+    if path_exists(spark, results_path):
+        done = spark.read.parquet(results_path).where(F.col("status") == "ok").select("article_id")
+        pending = scanned.join(done, "article_id", "left_anti")
+    else:
+        pending = scanned
+    now = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
+    fresh = im.resize_decoded(pending).withColumn("committed_at", F.lit(now).cast("timestamp"))
+    with small_arrow_batches(spark):
+        write_parquet(fresh, results_path, mode="append")
+    latest = im.latest_results(spark.read.parquet(results_path))
+    return latest.join(scanned.select("article_id"), "article_id", "left_semi")
+
+
 def image_summary(scanned: DataFrame, results: DataFrame) -> DataFrame:
     """One row: ``found, succeeded, failed`` over the scanned images."""
     ok = results.where(F.col("status") == "ok").select("article_id", F.lit(True).alias("_ok"))

@@ -120,3 +120,33 @@ def test_missing_and_catalogue_views(spark, files, scratch_dir):
     assert catalogue["0100000001"].has_image and bytes(catalogue["0100000001"].image)[:2] == b"\xff\xd8"
     assert not catalogue["0110000002"].has_image and catalogue["0110000002"].image is None
     assert catalogue["0110000002"].prod_name == "Unknown"
+
+
+def test_tree_job_decodes_jpeg_and_png_with_spark(spark, scratch_dir):
+    import os
+
+    root = os.path.join(scratch_dir, "tree")
+    os.makedirs(os.path.join(root, "010"))
+    os.makedirs(os.path.join(root, "reshoot"))
+    jpeg = imaging.encode_jpeg(gradient(120, 90), 90)
+    files = {
+        "010/0100000001.jpg": jpeg,
+        "010/0100000002.jpg": png_bytes(np.full((30, 20), 200, dtype=np.uint8)),
+        # Made-up corrupt file named as an image.
+        "010/0100000003.jpg": b"not an image at all",
+        "010/0100000004.JPG": jpeg,
+        "reshoot/0100000001.jpg": png_bytes(gradient(5, 5)),
+    }
+    for name, data in files.items():
+        with open(os.path.join(root, name), "wb") as fh:
+            fh.write(data)
+    out = os.path.join(scratch_dir, "resized")
+    got = {r.article_id: r for r in jobs.resize_image_tree(spark, root, out).collect()}
+    assert {k: r.status for k, r in got.items()} == {"0100000001": "ok", "0100000002": "ok", "0100000003": "failed"}
+    decoded = decode_jpeg_with_spark(spark, os.path.join(scratch_dir, "check"), {k: bytes(r.content) for k, r in got.items() if r.status == "ok"})
+    expected = imaging.resize_lanczos(gradient(120, 90))
+    assert np.abs(decoded["0100000001"].astype(int) - expected.astype(int)).mean() < 4
+    assert abs(decoded["0100000002"].astype(int) - 200).max() <= 3
+    jobs.resize_image_tree(spark, root, out)
+    tries = {r.article_id: r["count"] for r in spark.read.parquet(out).groupBy("article_id").count().collect()}
+    assert tries == {"0100000001": 1, "0100000002": 1, "0100000003": 2}
