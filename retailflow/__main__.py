@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import sys
 
 from retailflow.plans import fashion, grocery, images, mining, recommender, segments, streams
@@ -49,6 +50,9 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"unknown job {args.job!r} or missing TABLES_DIR; see --list")
     from pyspark.sql import SparkSession
 
+    # Jobs report their counts (rows written, rows per reason) through this logger.
+    logging.basicConfig(level=logging.WARNING, format="%(asctime)s %(name)s %(message)s")
+    logging.getLogger("retailflow").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"retailflow-{args.job}").getOrCreate()
     result = jobs[args.job](spark, args.tables_dir)
     if args.out:
