@@ -58,3 +58,19 @@ def test_cleaning_helpers(spark):
     assert cleaning.fill_unknown(df, ["name"]).where("id = 1").first().name == "Unknown"
     assert cleaning.drop_missing(df, "gap").count() == 0
     assert [r.id for r in cleaning.preview(df, 1, ["id"]).collect()] == [1]
+
+
+def test_declared_schema_binds_by_position(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "orders.csv")
+    with open(path, "w", encoding="utf-8") as fh:
+        # Made-up rows: the header names differ, one row is short and one has an extra cell.
+        fh.write("a,b,c,d,e,f,g\n")
+        fh.write("1,10,prior,1,0,8,\n")
+        fh.write("2,10,prior\n")
+        fh.write("3,10,train,3,3,17,30.0,extra\n")
+    rows = sorted(tuple(r) for r in read_raw_csv(spark, path, SCHEMAS["grocery_orders"]).collect())
+    assert rows == [
+        (1, 10, "prior", 1, 0, 8, None),
+        (2, 10, "prior", None, None, None, None),
+        (3, 10, "train", 3, 3, 17, 30.0),
+    ]
