@@ -251,10 +251,6 @@ def _blocks(plane: np.ndarray) -> np.ndarray:
     return plane.reshape(h // 8, 8, w // 8, 8).transpose(0, 2, 1, 3).reshape(-1, 8, 8)
 
 
-def _extra_bits(v: int, size: int) -> int:
-    return v if v >= 0 else v + (1 << size) - 1
-
-
 def _huffman_table(freq: dict[int, int]) -> tuple[list[int], list[int], dict[int, tuple[int, int]]]:
     """Optimal length-limited Huffman table for ``freq`` (JPEG Annex K.2).
 
@@ -303,6 +299,65 @@ def _huffman_table(freq: dict[int, int]) -> tuple[list[int], list[int], dict[int
     return bits[1:17], ordered, codes
 
 
+_POWERS = 1 << np.arange(16)
+
+
+def _size_and_bits(v: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """JPEG magnitude category of each value and its extra bits."""
+    size = np.searchsorted(_POWERS, np.abs(v), side="right")
+    extra = np.where(v >= 0, v, v + (1 << size) - 1)
+    return size, extra
+
+
+def _tokens(coeffs: list[np.ndarray]) -> dict[str, np.ndarray]:
+    """Huffman symbols of all blocks in scan order, interleaved Y, Cb, Cr per MCU.
+
+    Each block gives its DC difference, then per non-zero AC coefficient the
+    16-zero runs it needs and its run/size symbol, then an end-of-block
+    symbol unless the last coefficient is non-zero.  One sort key puts every
+    token in place: block, then coefficient position, then order within it.
+    """
+    n = coeffs[0].shape[0]
+    z = np.stack(coeffs, axis=1).reshape(n * 3, 64)
+    comp = np.tile(np.arange(3), n)
+    tid = np.where(comp == 0, 0, 1)
+    dc = z[:, 0].reshape(n, 3)
+    diff = (dc - np.vstack([np.zeros((1, 3), dtype=dc.dtype), dc[:-1]])).reshape(-1)
+    dc_size, dc_extra = _size_and_bits(diff)
+    rows = np.arange(n * 3)
+
+    r, c = np.nonzero(z[:, 1:])
+    pos = c + 1
+    first = np.ones(len(r), dtype=bool)
+    first[1:] = r[1:] != r[:-1]
+    prev = np.where(first, 0, np.concatenate([[0], pos[:-1]]))
+    run = pos - prev - 1
+    zrl = run // 16
+    ac_size, ac_extra = _size_and_bits(z[r, pos])
+    ac_symbol = ((run % 16) << 4) | ac_size
+
+    zr_rows = np.repeat(r, zrl)
+    zr_pos = np.repeat(pos, zrl)
+    zr_step = np.arange(len(zr_rows)) - np.repeat(np.cumsum(zrl) - zrl, zrl)
+
+    last = np.zeros(n * 3, dtype=np.int64)
+    np.maximum.at(last, r, pos)
+    eob_rows = rows[last < 63]
+
+    key = np.concatenate([rows * 300, r * 300 + pos * 4 + 3, zr_rows * 300 + zr_pos * 4 + zr_step, eob_rows * 300 + 299])
+    table = np.concatenate([tid, 2 + tid[r], 2 + tid[zr_rows], 2 + tid[eob_rows]])
+    symbol = np.concatenate([dc_size, ac_symbol, np.full(len(zr_rows), 0xF0), np.zeros(len(eob_rows), dtype=np.int64)])
+    extra = np.concatenate([dc_extra, ac_extra, np.zeros(len(zr_rows) + len(eob_rows), dtype=np.int64)])
+    size = np.concatenate([dc_size, ac_size, np.zeros(len(zr_rows) + len(eob_rows), dtype=np.int64)])
+    order = np.argsort(key, kind="stable")
+    return {
+        "table": table[order].astype(np.int64),
+        "symbol": symbol[order].astype(np.int64),
+        "extra": extra[order].astype(np.int64),
+        "size": size[order].astype(np.int64),
+    }
+
+
 def encode_jpeg(rgb: np.ndarray, quality: int = 85) -> bytes:
     """Encode an RGB array as a baseline JPEG (JFIF, 4:4:4) at ``quality``."""
     if _PIL_IMAGE is not None:
@@ -327,54 +382,22 @@ def encode_jpeg(rgb: np.ndarray, quality: int = 85) -> bytes:
         dct = (_DCT @ blocks @ _DCT.T).reshape(-1, 64)
         q = tables[0 if i == 0 else 1]
         coeffs.append(np.rint(dct / q).astype(np.int64)[:, _ZIGZAG])
-    n_blocks = coeffs[0].shape[0]
-
-    # Symbols per block, in MCU order (Y, Cb, Cr), with their extra bits.
-    tokens = []  # (table class: 0 DC / 1 AC, table id, symbol, extra value, extra size)
-    pred = [0, 0, 0]
-    for n in range(n_blocks):
-        for comp in range(3):
-            block = coeffs[comp][n]
-            tid = 0 if comp == 0 else 1
-            diff = int(block[0]) - pred[comp]
-            pred[comp] = int(block[0])
-            size = abs(diff).bit_length()
-            tokens.append((0, tid, size, _extra_bits(diff, size), size))
-            nz = np.flatnonzero(block[1:]).tolist()
-            ac = block.tolist()
-            last = 0
-            for idx in nz:
-                pos = idx + 1
-                run = pos - last - 1
-                while run > 15:
-                    tokens.append((1, tid, 0xF0, 0, 0))
-                    run -= 16
-                v = ac[pos]
-                size = abs(v).bit_length()
-                tokens.append((1, tid, (run << 4) | size, _extra_bits(v, size), size))
-                last = pos
-            if last < 63:
-                tokens.append((1, tid, 0x00, 0, 0))
-
-    freqs: dict[tuple[int, int], dict[int, int]] = {(c, t): {} for c in (0, 1) for t in (0, 1)}
-    for cls, tid, sym, _, _ in tokens:
-        table = freqs[(cls, tid)]
-        table[sym] = table.get(sym, 0) + 1
+    tokens = _tokens(coeffs)
     huff = {}
-    for key, table in freqs.items():
-        if not table:
-            table[0] = 1
-        huff[key] = _huffman_table(table)
-
-    values, lengths = [], []
-    for cls, tid, sym, extra, size in tokens:
-        code, n = huff[(cls, tid)][2][sym]
-        values.append(code)
-        lengths.append(n)
-        if size:
-            values.append(extra)
-            lengths.append(size)
-    scan = _pack_bits(np.array(values, dtype=np.int64), np.array(lengths, dtype=np.int64))
+    code_of = np.zeros((4, 256), dtype=np.int64)
+    len_of = np.zeros((4, 256), dtype=np.int64)
+    for table in range(4):
+        cls, tid = divmod(table, 2)
+        mask = tokens["table"] == table
+        symbols, counts = np.unique(tokens["symbol"][mask], return_counts=True)
+        freq = {int(a): int(b) for a, b in zip(symbols, counts)} or {0: 1}
+        huff[(cls, tid)] = _huffman_table(freq)
+        for sym, (code, n) in huff[(cls, tid)][2].items():
+            code_of[table, sym] = code
+            len_of[table, sym] = n
+    values = np.stack([code_of[tokens["table"], tokens["symbol"]], tokens["extra"]], axis=1).reshape(-1)
+    lengths = np.stack([len_of[tokens["table"], tokens["symbol"]], tokens["size"]], axis=1).reshape(-1)
+    scan = _pack_bits(values, lengths)
 
     out = bytearray(b"\xff\xd8")
     out += b"\xff\xe0" + struct.pack(">H5sBBBHHBB", 16, b"JFIF\x00", 1, 1, 0, 1, 1, 0, 0)
