@@ -135,9 +135,10 @@ def _unfilter(rows: np.ndarray, stride: int, bpp: int) -> np.ndarray:
         if kind == 0:
             cur = line
         elif kind == 1:
-            cur = line.copy()
-            for x in range(bpp, stride):
-                cur[x] = (cur[x] + cur[x - bpp]) & 0xFF
+            # Each byte adds the reconstructed byte one pixel to its left: a
+            # running sum per channel, modulo 256.
+            padded = np.concatenate([line, np.zeros((-stride) % bpp, dtype=line.dtype)])
+            cur = (np.cumsum(padded.reshape(-1, bpp), axis=0) & 0xFF).reshape(-1)[:stride]
         elif kind == 2:
             cur = (line + prev) & 0xFF
         elif kind == 3:

@@ -150,3 +150,11 @@ def test_tree_job_decodes_jpeg_and_png_with_spark(spark, scratch_dir):
     jobs.resize_image_tree(spark, root, out)
     tries = {r.article_id: r["count"] for r in spark.read.parquet(out).groupBy("article_id").count().collect()}
     assert tries == {"0100000001": 1, "0100000002": 1, "0100000003": 2}
+
+
+def test_png_decoder_is_exact_for_random_pixels():
+    rng = np.random.default_rng(3)
+    for shape in [(7, 5, 3), (9, 4, 4), (6, 11), (40, 33, 3)]:
+        pixels = rng.integers(0, 256, shape, dtype=np.uint8)
+        want = pixels[:, :, :3] if pixels.ndim == 3 else np.repeat(pixels[:, :, None], 3, axis=2)
+        assert (imaging.decode_rgb(png_bytes(pixels)) == want).all()
