@@ -206,3 +206,39 @@ def articles_with_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     write_parquet(joined, f"{out}/catalogue")
     return spark.read.parquet(f"{out}/catalogue")
+
+
+def article_image_coverage_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of sold articles with a usable image per product group, by count
+    and weighted by units sold, to direct photography where it sells most.
+
+    ``product_group_name, n_articles, n_with_image, units, units_with_image,
+    unit_share``.  Sold articles and units are those of all transaction rows
+    (padded ids); the group is the smallest non-null group among the article
+    records of the id, else ``Unknown``; an image is usable when a scanned
+    file for the id decodes.
+    """
+    raw, articles = tables(spark, tables_dir, "fashion_transactions", "fashion_articles")
+    units = t.normalize_transactions(raw).groupBy("article_id").agg(F.count(F.lit(1)).alias("units"))
+    groups = t.first_attribute_per_article(articles, "product_group_name")
+    checked = write_decode_check(spark, _listing(spark, tables_dir), job_dir(spark, "article_image_coverage"))
+    usable = checked.where(F.col("error").isNull()).select("article_id", F.lit(True).alias("_usable"))
+    per_article = (
+        units.join(groups, "article_id", "left")
+        .join(usable, "article_id", "left")
+        .select(
+            F.coalesce(F.col("product_group_name"), F.lit("Unknown")).alias("product_group_name"),
+            "units",
+            F.col("_usable").isNotNull().alias("_usable"),
+        )
+    )
+    return (
+        per_article.groupBy("product_group_name")
+        .agg(
+            F.count(F.lit(1)).alias("n_articles"),
+            F.count_if("_usable").alias("n_with_image"),
+            F.sum("units").alias("units"),
+            F.coalesce(F.sum(F.when(F.col("_usable"), F.col("units"))), F.lit(0)).alias("units_with_image"),
+        )
+        .withColumn("unit_share", F.col("units_with_image") / F.col("units"))
+    )

@@ -158,3 +158,31 @@ def test_png_decoder_is_exact_for_random_pixels():
         pixels = rng.integers(0, 256, shape, dtype=np.uint8)
         want = pixels[:, :, :3] if pixels.ndim == 3 else np.repeat(pixels[:, :, None], 3, axis=2)
         assert (imaging.decode_rgb(png_bytes(pixels)) == want).all()
+
+
+def test_image_coverage_by_group(spark, files, scratch_dir):
+    from tests.helpers import write_tables
+
+    tx = [
+        ("2021-01-01", "c1", "100000001", 0.1, 1),
+        ("2021-01-01", "c1", "0110000002", 0.1, 1),
+        ("2021-01-02", "c2", "0110000002", 0.1, 1),
+        ("2021-01-02", "c2", "0199999999", 0.1, 1),
+        ("2021-01-03", "c3", "0100000002", 0.1, 1),
+    ]
+    articles = [
+        ("0100000001", 1000000, "Vest", "Vest", "Upper body", "Black", None, None),
+        ("0100000002", 1000000, "Top", "Top", "Upper body", "Black", None, None),
+        ("0110000002", 1100000, None, "Sock", "Hosiery", None, None, None),
+    ]
+    folder = write_tables(
+        spark,
+        f"{scratch_dir}/tables",
+        {"fashion_transactions": tx, "fashion_articles": articles, "article_images": listing_rows(files)},
+    )
+    got = {r.product_group_name: tuple(r)[1:] for r in jobs.article_image_coverage_by_group(spark, folder).collect()}
+    assert got == {
+        "Upper body": (2, 2, 2, 2, 1.0),
+        "Hosiery": (1, 0, 2, 0, 0.0),
+        "Unknown": (1, 0, 1, 0, 0.0),
+    }
