@@ -14,6 +14,9 @@ Sub-packages:
 * ``operators`` - DataFrame-to-DataFrame building blocks per domain
 * ``plans``     - whole jobs, each a function of ``(spark, tables_dir)``
 * ``streaming`` - Structured Streaming forms of the transaction and image jobs
+
+``python -m retailflow --list`` names every job; ``python -m retailflow JOB
+TABLES_DIR`` runs one.
 """
 
 __version__ = "0.1.0"
