@@ -186,3 +186,21 @@ def test_image_coverage_by_group(spark, files, scratch_dir):
         "Hosiery": (1, 0, 2, 0, 0.0),
         "Unknown": (1, 0, 1, 0, 0.0),
     }
+
+
+def test_read_image_tree_lists_only_lower_case_jpg(spark, scratch_dir):
+    import os
+
+    root = os.path.join(scratch_dir, "catalog")
+    for name, data in {
+        "010/0100000001.jpg": b"a",
+        "010/0100000002.JPG": b"b",
+        "011/notes.txt": b"c",
+        "reshoot/0100000001.jpg": b"dd",
+    }.items():
+        os.makedirs(os.path.dirname(os.path.join(root, name)), exist_ok=True)
+        with open(os.path.join(root, name), "wb") as fh:
+            fh.write(data)
+    scanned = im.scan_images(im.read_image_tree(spark, root)).collect()
+    assert [(r.article_id, r.length) for r in scanned] == [("0100000001", 1)]
+    assert scanned[0].path.endswith("/010/0100000001.jpg")
