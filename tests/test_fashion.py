@@ -180,3 +180,14 @@ def test_approx_median_age_rank_on_tables(spark, scale):
     target = -(-len(ages) // 2)
     ranks = [i + 1 for i, v in enumerate(ages) if v == got.median_age]
     assert any(abs(r - target) <= 0.01 * len(ages) for r in ranks)
+
+
+def test_validation_job_writes_both_tables(spark, scratch_dir):
+    customers = [("c1", None, None, None, None, 30, "p"), ("c2", None, None, None, None, 30, "p")]
+    folder = write_tables(spark, f"{scratch_dir}/tables", {"fashion_transactions": TX, "fashion_customers": customers})
+    out = f"{scratch_dir}/out"
+    quarantined = jobs.validate_fashion_transactions(spark, folder, out_dir=out)
+    passing = spark.read.parquet(f"{out}/checked/outcome=passing")
+    assert quarantined.count() + passing.count() == len(TX)
+    assert quarantined.count() == 3
+    assert passing.where(F.size("reasons") > 0).count() == 0
