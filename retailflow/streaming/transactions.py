@@ -128,3 +128,11 @@ def start_daily_article_sales(
         .foreachBatch(_upsert_log(log_table))
     )
     return _trigger(writer, available_now, interval).start()
+
+
+def publish_current(spark: SparkSession, log_table: str, keys: list[str], out: str) -> DataFrame:
+    """Write the current rows of an upsert log to ``out`` as a compact table
+    (one row per key) and return it.  The log itself is left as it is, so a
+    running stream keeps appending to it; publish again to refresh."""
+    current_rows(spark, log_table, keys).write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)

@@ -59,7 +59,7 @@ def test_streams_match_batch_after_restart(spark, scratch_dir):
     clean = spark.read.parquet(f"{out}/clean")
     assert sorted(map(tuple, clean.collect()), key=repr) == sorted(map(tuple, t.normalize_transactions(raw).collect()), key=repr)
 
-    baskets = st.current_rows(spark, f"{out}/baskets", ["customer_id", "t_dat_date"])
+    baskets = st.publish_current(spark, f"{out}/baskets", ["customer_id", "t_dat_date"], f"{out}/baskets_now")
     want = t.build_baskets(t.normalize_transactions(raw))
     assert sorted(map(tuple, baskets.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
 
