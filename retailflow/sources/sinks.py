@@ -25,18 +25,23 @@ def shared_dir(spark: SparkSession) -> str:
     When the setting is absent and the session runs in local mode, a fresh
     temporary folder is made and installed as the checkpoint folder.
     """
+    context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(root)
         return root.rstrip("/")
-    current = spark.sparkContext._jsc.sc().getCheckpointDir()
-    if current.isDefined():
-        return str(current.get()).rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    root = tempfile.mkdtemp(prefix="retailflow-")
-    spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
-    return root
+    if context.getCheckpointDir() is None:
+        if not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="retailflow-"))
+    return context.getCheckpointDir().rstrip("/")
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared folder, without its lineage."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def job_dir(spark: SparkSession, job: str) -> str:
@@ -116,7 +121,7 @@ def ship_package(spark: SparkSession) -> None:
     import retailflow
 
     flag = "spark.retailflow.pythonShipped"
-    if spark.conf.get(flag, "false") == "true":
+    if spark.conf.get(flag, "") == spark.sparkContext.applicationId:
         return
     package_dir = os.path.dirname(os.path.abspath(retailflow.__file__))
     buffer = io.BytesIO()
@@ -136,4 +141,4 @@ def ship_package(spark: SparkSession) -> None:
     finally:
         stream.close()
     spark.sparkContext.addPyFile(target)
-    spark.conf.set(flag, "true")
+    spark.conf.set(flag, spark.sparkContext.applicationId)
