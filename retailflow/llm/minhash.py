@@ -7,10 +7,10 @@ similar enough falls below a chosen one.  Survivors are confirmed on their
 full sets.
 
 Within a bucket documents are compared with a few pivots at first.  What those
-links join needs no further comparison, so only pairs that still lie in
-different components are compared with each other at the end: no link between
-components is lost, and a large group of near copies costs a few comparisons
-for each member.
+links join needs no further comparison, so a large group of near copies costs a
+few comparisons for each member.  Between documents that share a bucket but
+still lie in different components, every pair that shares a rare shingle is
+compared at the end, so no link between components is lost.
 """
 
 from __future__ import annotations
@@ -28,8 +28,12 @@ WORDS = 5
 PERMUTATIONS, BANDS = 128, 32
 #: Signature values compared before each look at the posterior.
 STEP = 16
-MISS = 1e-4
+MISS = 1e-3
 PIVOTS = 2
+#: Entries of the table that says how common shingles are.
+ORDER_SLOTS = 1 << 20
+#: From how many members on a shingle's documents are compared in blocks, and the size of those.
+CROWD, CROWD_BLOCK = 100, 1500
 _SEEDS = np.random.default_rng(1).integers(0, 1 << 63, (2, PERMUTATIONS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -118,19 +122,107 @@ def _plausible(threshold: float):
     return check
 
 
-def _pairs(members: DataFrame, pivot: int | None) -> DataFrame:
-    """``a, b``: pairs of one bucket that lie in different components; all of
-    them, or those with the bucket's pivot of that number."""
-    if pivot is None:
-        left, right = (members.select("key", F.col("id").alias(i), F.col("component").alias(f"{i}_in")) for i in "ab")
-        both = left.join(right, "key").where((F.col("a_in") < F.col("b_in")))
-    else:
-        order = F.struct((F.xxhash64(F.lit(pivot), "id") if pivot else F.col("id")).alias("rank"), "id", "component")
-        pivots = members.groupBy("key").agg(F.min(order).alias("p")).select("key", F.col("p.id").alias("a"), F.col("p.component").alias("a_in"))
-        both = members.select("key", F.col("id").alias("b"), F.col("component").alias("b_in")).join(pivots, "key").where(F.col("a_in") != F.col("b_in"))
+def _pivot_pairs(members: DataFrame, pivot: int) -> DataFrame:
+    """``a, b``: members of each bucket with its pivot of that number, if they
+    lie in different components.  The first pivot is the member that meets most
+    others in all its buckets: copies are closer to their original than to each
+    other."""
+    order = F.struct((F.xxhash64(F.lit(pivot), "id") if pivot else -F.col("company")).alias("rank"), "id", "component")
+    pivots = members.groupBy("key").agg(F.min(order).alias("p")).select("key", F.col("p.id").alias("a"), F.col("p.component").alias("a_in"))
+    both = members.select("key", F.col("id").alias("b"), F.col("component").alias("b_in")).join(pivots, "key").where(F.col("a_in") != F.col("b_in"))
     return both.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
+def _prefix_pairs(members: DataFrame, sets: DataFrame, signatures: DataFrame, similar: int, of: int) -> DataFrame:
+    """``a, b``: all plausible pairs in different components.
+
+    Put all shingles in one order, rare ones first.  Two sets that share
+    ``similar / of`` of their union then share one of the first few of each.
+    Documents that merely hold the same common passage share none of those, so
+    they make no pairs.  How common a shingle is comes from a table of fixed
+    size; any order would give the same links.
+    """
+    inside = stored(sets.join(members.select("id", "component").distinct(), "id"), "open-shingles")
+    slot = lambda h: F.pmod(h, F.lit(ORDER_SLOTS)).cast("int")
+    counted = inside.select(F.explode("shingles").alias("h")).groupBy(slot(F.col("h")).alias("slot")).agg(F.count(F.lit(1)).alias("n")).toPandas()
+    table = np.zeros(ORDER_SLOTS, np.int64)
+    table[counted["slot"]] = counted["n"]
+    common = members.sparkSession.sparkContext.broadcast(table)
+
+    def first_ones(batches):
+        for batch in batches:
+            rows = []
+            for doc, component, found in zip(batch["id"], batch["component"], batch["shingles"]):
+                found, n = np.asarray(found, np.int64), len(found)
+                few = n + (-n * similar) // of + 1
+                fewest = n + (-n * 2 * similar) // (similar + of) + 1
+                order = np.lexsort((found, common.value[found % ORDER_SLOTS]))[:few]
+                rows.append((doc, component, n, found[order], fewest))
+            yield pd.DataFrame(rows, columns=["id", "component", "n", "keys", "fewest"])
+
+    rare = inside.mapInPandas(first_ones, "id long, component long, n long, keys array<long>, fewest int")
+    rare = stored(rare.select("id", "component", "n", "fewest", F.posexplode("keys").alias("at", "key")), "rare-shingles")
+    wanted = rare.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("members"))
+    every = stored(rare.join(wanted.where("low < high").select("key", "members"), "key"), "met-shingles")
+    met = every.where(F.col("members") <= CROWD)
+    # Of the smaller set even fewer do, since as much of it as of the larger one is shared.
+    smaller = met.where("at < fewest").select("key", F.col("id").alias("a"), F.col("component").alias("a_in"), F.col("n").alias("a_n"))
+    larger = met.select("key", F.col("id").alias("b"), F.col("component").alias("b_in"), F.col("n").alias("b_n"))
+    pairs = smaller.join(larger, "key").where(
+        (F.col("a_in") != F.col("b_in"))
+        & (F.struct("a_n", "a") < F.struct(F.col("b_n").alias("a_n"), F.col("b").alias("a")))
+        & (F.col("a_n") * of >= F.col("b_n") * similar)
+    )
+    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    likely = pairs.join(signatures.toDF("a", "left"), "a").join(signatures.toDF("b", "right"), "b")
+    likely = likely.where(_plausible(similar / of)("left", "right")).select("a", "b")
+    crowded = every.where(F.col("members") > CROWD)
+    return likely.union(_crowded_pairs(crowded, signatures, similar, of)).distinct()
+
+
+def _crowded_pairs(members: DataFrame, signatures: DataFrame, similar: int, of: int) -> DataFrame:
+    """The plausible pairs of shingles that very many documents share.
+
+    The members of a shingle are dealt out to blocks; a task compares the
+    signatures of two blocks and returns only pairs that pass, so the others
+    are never written out, and no task holds more than two blocks.
+    """
+    least = least_matches(similar / of)
+    blocks = F.ceil(F.col("members") / CROWD_BLOCK).cast("int")
+    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    dealt = (
+        members.select("key", "id", "component", "n", (F.col("at") < F.col("fewest")).alias("smaller"), blocks.alias("blocks"))
+        .withColumn("own", own)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("key", "id", "component", "n", "smaller", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+        .join(signatures, "id")
+    )
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["n", "id"])
+        ids, inside, n, own = (rows[c].to_numpy() for c in ("id", "component", "n", "own"))
+        sig = np.frombuffer(b"".join(rows["signature"]), np.uint16).reshape(len(rows), -1)
+        across = rows["i"].iloc[0] != rows["j"].iloc[0]
+        found = []
+        for k in np.flatnonzero(rows["smaller"].to_numpy()).tolist():
+            later = np.arange(k + 1, int(np.searchsorted(n, n[k] * of // similar, "right")))
+            later = later[inside[later] != inside[k]]
+            if across:
+                later = later[own[later] != own[k]]
+            agreed = np.zeros(len(later), int)
+            for step, need in enumerate(least):
+                at = slice(step * STEP, (step + 1) * STEP)
+                agreed += (sig[later, at] == sig[k, at]).sum(1)
+                later, agreed = later[agreed >= need], agreed[agreed >= need]
+                if not len(later):
+                    break
+            found.append(np.stack([np.minimum(ids[later], ids[k]), np.maximum(ids[later], ids[k])], 1))
+        out = np.concatenate(found) if found else np.zeros((0, 2), np.int64)
+        return pd.DataFrame(out, columns=["a", "b"])
+
+    return dealt.groupBy("key", "i", "j").applyInPandas(compare, "a long, b long")
+
+
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similar: int = 75, of: int = 100
 ) -> DataFrame:
@@ -157,8 +249,10 @@ def near_duplicates(
     single = sketch.where("n_shingles > 0").join(copies, "id", "left_anti")
 
     banded = single.select("id", F.explode("bands").alias("key"))
-    shared = banded.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("key")
+    shared = banded.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     buckets = stored(banded.join(shared, "key"), "buckets")
+    company = buckets.groupBy("id").agg(F.sum("n").alias("company"))
+    buckets = stored(buckets.select("key", "id").join(company, "id"), "buckets")
     signatures = single.select("id", "signature")
     plausible = _plausible(similar / of)
 
@@ -166,17 +260,17 @@ def near_duplicates(
     links: DataFrame | None = None
     members = buckets.withColumn("component", F.col("id"))
     for pivot in (*range(PIVOTS), None):
-        pairs = _pairs(members, pivot)
-        likely = stored(
-            pairs.join(signatures.toDF("a", "left"), "a").join(signatures.toDF("b", "right"), "b").where(plausible("left", "right")).select("a", "b"),
-            "likely",
-        )
-        if likely.isEmpty():
-            if pivot is None:
+        if pivot is None:
+            if members.isEmpty():
                 break
-            continue
+            likely = stored(_prefix_pairs(members, sets, signatures, similar, of), "likely")
+        else:
+            pairs = _pivot_pairs(members, pivot).join(signatures.toDF("a", "left"), "a").join(signatures.toDF("b", "right"), "b")
+            likely = stored(pairs.where(plausible("left", "right")).select("a", "b"), "likely")
         if sets is None:  # once for all rounds, so that the texts move only once
             sets = _sets(docs, id_col, text_col, buckets.select("id").distinct())
+        if likely.isEmpty():
+            continue
         joined = likely.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
         shared_n = F.size(F.array_intersect("left", "right"))
         sure = joined.where(shared_n * of >= (F.size("left") + F.size("right") - shared_n) * similar).select("a", "b")
@@ -185,7 +279,7 @@ def near_duplicates(
         components = stored(connected_components(links), "components")
         if pivot is None:
             break
-        now = buckets.join(components, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
+        now = buckets.join(components, "id", "left").select("key", "id", "company", F.coalesce("component", "id").alias("component"))
         # Buckets that lie in one component are done.
         open_keys = now.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
         members = stored(now.join(open_keys, "key"), "open-buckets")
