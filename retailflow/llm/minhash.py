@@ -33,7 +33,7 @@ PIVOTS = 2
 #: Entries of the table that says how common shingles are.
 ORDER_SLOTS = 1 << 20
 #: From how many members on a shingle's documents are compared in blocks, and the size of those.
-CROWD, CROWD_BLOCK = 100, 1500
+CROWD, CROWD_BLOCK = 40, 500
 _SEEDS = np.random.default_rng(1).integers(0, 1 << 63, (2, PERMUTATIONS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -133,8 +133,10 @@ def _pivot_pairs(members: DataFrame, pivot: int) -> DataFrame:
     return both.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _prefix_pairs(members: DataFrame, sets: DataFrame, signatures: DataFrame, similar: int, of: int) -> DataFrame:
-    """``a, b``: all plausible pairs in different components.
+def _prefix_pairs(
+    members: DataFrame, sets: DataFrame, signatures: DataFrame, similar: int, of: int
+) -> tuple[DataFrame, DataFrame]:
+    """All plausible pairs in different components, and links already confirmed; both ``a, b``.
 
     Put all shingles in one order, rare ones first.  Two sets that share
     ``similar / of`` of their union then share one of the first few of each.
@@ -177,15 +179,16 @@ def _prefix_pairs(members: DataFrame, sets: DataFrame, signatures: DataFrame, si
     likely = pairs.join(signatures.toDF("a", "left"), "a").join(signatures.toDF("b", "right"), "b")
     likely = likely.where(_plausible(similar / of)("left", "right")).select("a", "b")
     crowded = every.where(F.col("members") > CROWD)
-    return likely.union(_crowded_pairs(crowded, signatures, similar, of)).distinct()
+    return likely, _crowded_links(crowded, sets, signatures, similar, of)
 
 
-def _crowded_pairs(members: DataFrame, signatures: DataFrame, similar: int, of: int) -> DataFrame:
-    """The plausible pairs of shingles that very many documents share.
+def _crowded_links(members: DataFrame, sets: DataFrame, signatures: DataFrame, similar: int, of: int) -> DataFrame:
+    """Links between documents that share a shingle with very many others.
 
-    The members of a shingle are dealt out to blocks; a task compares the
-    signatures of two blocks and returns only pairs that pass, so the others
-    are never written out, and no task holds more than two blocks.
+    The members of a shingle are dealt out to blocks.  A task compares two
+    blocks by signature, confirms what is left on the full sets, and returns
+    only links between what it hasn't joined yet.  So pairs are never written
+    out, and no task holds more than two blocks.
     """
     least = least_matches(similar / of)
     blocks = F.ceil(F.col("members") / CROWD_BLOCK).cast("int")
@@ -196,17 +199,20 @@ def _crowded_pairs(members: DataFrame, signatures: DataFrame, similar: int, of:
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("key", "id", "component", "n", "smaller", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
         .join(signatures, "id")
+        .join(sets, "id")
     )
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["n", "id"])
-        ids, inside, n, own = (rows[c].to_numpy() for c in ("id", "component", "n", "own"))
+        ids, n, own = (rows[c].to_numpy() for c in ("id", "n", "own"))
+        root = rows["component"].to_numpy().copy()
+        sets = [np.sort(x) for x in rows["shingles"]]
         sig = np.frombuffer(b"".join(rows["signature"]), np.uint16).reshape(len(rows), -1)
         across = rows["i"].iloc[0] != rows["j"].iloc[0]
         found = []
         for k in np.flatnonzero(rows["smaller"].to_numpy()).tolist():
             later = np.arange(k + 1, int(np.searchsorted(n, n[k] * of // similar, "right")))
-            later = later[inside[later] != inside[k]]
+            later = later[root[later] != root[k]]
             if across:
                 later = later[own[later] != own[k]]
             agreed = np.zeros(len(later), int)
@@ -214,11 +220,15 @@ def _crowded_pairs(members: DataFrame, signatures: DataFrame, similar: int, of:
                 at = slice(step * STEP, (step + 1) * STEP)
                 agreed += (sig[later, at] == sig[k, at]).sum(1)
                 later, agreed = later[agreed >= need], agreed[agreed >= need]
-                if not len(later):
-                    break
-            found.append(np.stack([np.minimum(ids[later], ids[k]), np.maximum(ids[later], ids[k])], 1))
-        out = np.concatenate(found) if found else np.zeros((0, 2), np.int64)
-        return pd.DataFrame(out, columns=["a", "b"])
+            if len(later):
+                others = np.concatenate([sets[m] for m in later])
+                same = sets[k][np.minimum(np.searchsorted(sets[k], others), n[k] - 1)] == others
+                shared = np.add.reduceat(same, np.r_[0, np.cumsum(n[later])[:-1]], dtype=np.int64)
+                for m in later[shared * of >= (n[k] + n[later] - shared) * similar].tolist():
+                    if root[m] != root[k]:
+                        found.append((ids[k], ids[m]))
+                        root[root == root[m]] = root[k]
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
     return dealt.groupBy("key", "i", "j").applyInPandas(compare, "a long, b long")
 
@@ -263,13 +273,15 @@ def near_duplicates(
         if pivot is None:
             if members.isEmpty():
                 break
-            likely = stored(_prefix_pairs(members, sets, signatures, similar, of), "likely")
+            likely, confirmed = _prefix_pairs(members, sets, signatures, similar, of)
+            likely, confirmed = stored(likely, "likely"), stored(confirmed, "links")
+            links = confirmed if links is None else links.union(confirmed)
         else:
             pairs = _pivot_pairs(members, pivot).join(signatures.toDF("a", "left"), "a").join(signatures.toDF("b", "right"), "b")
             likely = stored(pairs.where(plausible("left", "right")).select("a", "b"), "likely")
         if sets is None:  # once for all rounds, so that the texts move only once
             sets = _sets(docs, id_col, text_col, buckets.select("id").distinct())
-        if likely.isEmpty():
+        if pivot is not None and likely.isEmpty():
             continue
         joined = likely.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
         shared_n = F.size(F.array_intersect("left", "right"))

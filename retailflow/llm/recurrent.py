@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from retailflow.llm.common import bounded_sample, ready, stored
 
-HIDDEN = 32
+HIDDEN = 24
 #: Words with an output of their own: WORD_CLASSES classes of CLASS_WORDS; and classes of the others.
-WORD_CLASSES, CLASS_WORDS, TAIL_CLASSES = 64, 32, 64
+WORD_CLASSES, CLASS_WORDS, TAIL_CLASSES = 32, 32, 64
 WORDS = WORD_CLASSES * CLASS_WORDS
 #: Words whose counts go to every task; those of the others are joined.
 FREQUENT = 100_000
@@ -44,7 +44,7 @@ def tail_class(word: bytes) -> int:
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+    return 0.5 * np.tanh(0.5 * x) + 0.5
 
 
 def _log_softmax(x: np.ndarray) -> np.ndarray:
@@ -52,6 +52,15 @@ def _log_softmax(x: np.ndarray) -> np.ndarray:
     return x - np.log(np.exp(x).sum(-1, keepdims=True))
 
 
+def _log_chosen(x: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The log softmax of one entry in each row."""
+    chosen = x[np.arange(len(x)), at]
+    top = x.max(1)
+    x -= top[:, None]
+    np.exp(x, out=x)
+    return chosen - top - np.log(x.sum(1))
+
+
 def new_weights(word_share: np.ndarray, tail_share: np.ndarray) -> dict[str, np.ndarray]:
     """Weights whose outputs are the shares of the words before any training."""
     rng = np.random.default_rng(7)
@@ -181,9 +190,9 @@ def log_likelihoods(w: dict, texts: list[np.ndarray], width: int = 512) -> np.nd
             flat, y = states.reshape(-1, HIDDEN)[real], y.ravel()[real]
             who = np.tile(np.arange(n), span)[real]
             classes = np.where(y < WORDS, y // CLASS_WORDS, y - WORDS + WORD_CLASSES)
-            logp = _log_softmax(flat @ w["class"] + w["class_bias"])[np.arange(len(y)), classes].astype(float)
+            logp = _log_chosen(flat @ w["class"] + w["class_bias"], classes).astype(float)
             for c, at in _by_class(classes, y < WORDS):
-                logp[at] += _log_softmax(flat[at] @ w["word"][c] + w["word_bias"][c])[np.arange(len(at)), y[at] % CLASS_WORDS]
+                logp[at] += _log_chosen(flat[at] @ w["word"][c] + w["word_bias"][c], y[at] % CLASS_WORDS)
             out[group[:n]] += np.bincount(who, logp, n)
     return out
 
