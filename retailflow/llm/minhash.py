@@ -266,10 +266,11 @@ def near_duplicates(
     signatures = single.select("id", "signature")
     plausible = _plausible(similar / of)
 
+    found = not buckets.isEmpty()
     sets: DataFrame | None = None
     links: DataFrame | None = None
     members = buckets.withColumn("component", F.col("id"))
-    for pivot in (*range(PIVOTS), None):
+    for pivot in (*range(PIVOTS), None) if found else ():
         if pivot is None:
             if members.isEmpty():
                 break

@@ -144,15 +144,15 @@ def test_packing_keeps_every_token(spark, corpus):
     encoder = WordEncoder(tokenizer_content())
     packed = pack_documents(docs.where("doc_id is not null").dropDuplicates(["doc_id"]), tokenizer_content(), limit=512)
     rows = packed.orderBy("doc_id", "start").collect()
-    texts = {r.doc_id: r.text for r in docs.collect()}
+    encoded = {r.doc_id: np.append(encoder.encode(r.text or ""), np.uint32(1)) for r in docs.collect()}
     sequences, next_start = {}, {}
     for r in rows:
-        ids = np.append(encoder.encode(texts[r.doc_id] or ""), np.uint32(1))
+        ids = encoded[r.doc_id]
         assert r.start == next_start.get(r.doc_id, 0) and r.doc_tokens == len(ids)
         assert r.ids_crc32 == zlib.crc32(ids[r.start : r.start + r.length].astype("<u4").tobytes())
         next_start[r.doc_id] = r.start + r.length
         sequences.setdefault(r.sequence_id, []).append((r.offset, r.length))
-    assert all(next_start[d] == len(encoder.encode(texts[d] or "")) + 1 for d in texts if d is not None)
+    assert all(next_start[d] == len(ids) for d, ids in encoded.items() if d is not None)
     for pieces in sequences.values():
         end = 0
         for offset, length in sorted(pieces):
