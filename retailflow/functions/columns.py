@@ -60,7 +60,7 @@ def pad_article_id(c: ColumnOrName, width: int = ARTICLE_ID_WIDTH) -> Column:
 
 def is_plain_article_id(c: ColumnOrName, width: int = ARTICLE_ID_WIDTH) -> Column:
     """True when the id is exactly ``width`` ASCII digits."""
-    return _col(c).rlike(f"^[0-9]{{{width}}}$")
+    return _col(c).rlike(rf"^[0-9]{{{width}}}\z")
 
 
 def normalize_label(c: ColumnOrName) -> Column:

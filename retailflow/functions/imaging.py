@@ -1,436 +1,76 @@
-"""Per-image helpers run inside Spark tasks: decode to RGB, Lanczos resize,
-JPEG encode.
-
-Pillow is used when it is installed.  Without it a NumPy fallback covers the
-formats the image jobs meet: PNG input (every colour type, 1-16 bit,
-non-interlaced) and baseline JPEG output.  The fallback cannot decode JPEG
-or interlaced PNG input; such images are reported with an error naming the
-missing codec rather than as corrupt.
-"""
+"""A quick validity check of image files, without decoding their pixels."""
 
 from __future__ import annotations
 
 import struct
 import zlib
 
-import numpy as np
-
-try:
-    from PIL import Image as _PIL_IMAGE
-except ImportError:
-    _PIL_IMAGE = None
-
-PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
-JPEG_SIGNATURE = b"\xff\xd8\xff"
-
-
-class ImageError(ValueError):
-    """The bytes are not a decodable image."""
-
-
-class CodecMissing(ImageError):
-    """The bytes look like a valid image in a format this build cannot decode."""
-
-
-# ---------------------------------------------------------------- decoding
-
-
-def decode_rgb(data: bytes) -> np.ndarray:
-    """Decode image bytes to an ``(height, width, 3)`` uint8 RGB array.
-
-    Grey is copied to all three channels and alpha is dropped.  Raises
-    :class:`ImageError` for empty, truncated or non-image bytes.
-    """
-    if not data:
-        raise ImageError("empty file")
-    if _PIL_IMAGE is not None:
-        import io
-
-        try:
-            with _PIL_IMAGE.open(io.BytesIO(data)) as img:
-                return np.asarray(img.convert("RGB"), dtype=np.uint8)
-        except Exception as exc:
-            raise ImageError(f"not a decodable image: {exc}") from exc
-    if data.startswith(PNG_SIGNATURE):
-        return _decode_png(data)
-    if data.startswith(JPEG_SIGNATURE):
-        raise CodecMissing("JPEG input needs Pillow")
-    raise ImageError("not an image: unknown signature")
-
-
-def _decode_png(data: bytes) -> np.ndarray:
-    pos = len(PNG_SIGNATURE)
-    header = None
-    palette = None
-    idat = []
-    while True:
-        if pos + 8 > len(data):
-            raise ImageError("truncated PNG")
-        length, kind = struct.unpack(">I4s", data[pos : pos + 8])
-        body = data[pos + 8 : pos + 8 + length]
-        crc = data[pos + 8 + length : pos + 12 + length]
-        if len(body) != length or len(crc) != 4:
-            raise ImageError("truncated PNG chunk")
-        if zlib.crc32(kind + body) != struct.unpack(">I", crc)[0]:
-            raise ImageError("PNG chunk checksum mismatch")
-        pos += 12 + length
-        if kind == b"IHDR":
-            header = struct.unpack(">IIBBBBB", body)
-        elif kind == b"PLTE":
-            palette = np.frombuffer(body, dtype=np.uint8).reshape(-1, 3)
+#: Files whose pixels would take more bytes than this count as broken.
+MAX_PIXEL_BYTES = 1 << 30
+_PNG = b"\x89PNG\r\n\x1a\n"
+#: Samples per pixel of each PNG colour type.
+_SAMPLES = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
+#: Start, size and step of the seven passes of an interlaced PNG.
+_PASSES = ((0, 0, 8, 8), (4, 0, 8, 8), (0, 4, 4, 8), (2, 0, 4, 4), (0, 2, 2, 4), (1, 0, 2, 2), (0, 1, 1, 2))
+
+
+def _png_error(data: bytes) -> str | None:
+    at, header, expected, got = len(_PNG), None, 0, 0
+    inflate = zlib.decompressobj()
+    while at + 12 <= len(data):
+        size, kind = struct.unpack(">I4s", data[at : at + 8])
+        body = data[at + 8 : at + 8 + size]
+        if data[at + 8 + size : at + 12 + size] != struct.pack(">I", zlib.crc32(kind + body)):
+            return "damaged or cut off"
+        at += 12 + size
+        if header is None:
+            if kind != b"IHDR" or size != 13:
+                return "no header"
+            header = width, height, depth, colour, _, _, interlaced = struct.unpack(">IIBBBBB", body)
+            if not width or not height or colour not in _SAMPLES or depth not in (1, 2, 4, 8, 16):
+                return "bad header"
+            bits = depth * _SAMPLES[colour]
+            for x, y, dx, dy in _PASSES if interlaced else ((0, 0, 1, 1),):
+                w, h = (width - x + dx - 1) // dx, (height - y + dy - 1) // dy
+                expected += h * (1 + (w * bits + 7) // 8) if w > 0 and h > 0 else 0
+            if expected > MAX_PIXEL_BYTES:
+                return "too large"
         elif kind == b"IDAT":
-            idat.append(body)
+            while body and got <= expected:
+                got += len(inflate.decompress(body, 1 << 20))
+                body = inflate.unconsumed_tail
         elif kind == b"IEND":
-            break
-    if header is None or not idat:
-        raise ImageError("PNG without header or pixel data")
-    width, height, depth, colour, _, _, interlace = header
-    if interlace:
-        raise CodecMissing("interlaced PNG input needs Pillow")
-    channels = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}.get(colour)
-    if channels is None or depth not in (1, 2, 4, 8, 16) or width == 0 or height == 0:
-        raise ImageError("unsupported PNG header")
-    try:
-        raw = zlib.decompress(b"".join(idat))
-    except zlib.error as exc:
-        raise ImageError(f"corrupt PNG data: {exc}") from exc
-    bits_per_pixel = channels * depth
-    stride = (width * bits_per_pixel + 7) // 8
-    bpp = max(1, bits_per_pixel // 8)
-    if len(raw) < height * (stride + 1):
-        raise ImageError("PNG pixel data too short")
-    rows = np.frombuffer(raw[: height * (stride + 1)], dtype=np.uint8).reshape(height, stride + 1)
-    pixels = _unfilter(rows, stride, bpp)
-    if depth == 16:
-        samples = pixels.reshape(height, -1)[:, 0::2][:, : width * channels]
-    elif depth == 8:
-        samples = pixels[:, : width * channels]
-    else:
-        unpacked = np.unpackbits(pixels, axis=1)
-        per = unpacked.reshape(height, -1, depth)
-        weights = (1 << np.arange(depth - 1, -1, -1)).astype(np.uint16)
-        samples = (per * weights).sum(axis=2)[:, : width * channels]
-        if colour == 0:
-            samples = samples * (255 // ((1 << depth) - 1))
-    samples = np.asarray(samples).reshape(height, width, channels)
-    if colour == 3:
-        if palette is None:
-            raise ImageError("palette PNG without palette")
-        index = samples[:, :, 0].astype(np.intp)
-        if index.max() >= len(palette):
-            raise ImageError("palette index out of range")
-        return palette[index]
-    if channels in (1, 2):
-        grey = samples[:, :, 0].astype(np.uint8)
-        return np.repeat(grey[:, :, None], 3, axis=2)
-    return samples[:, :, :3].astype(np.uint8)
-
-
-def _unfilter(rows: np.ndarray, stride: int, bpp: int) -> np.ndarray:
-    out = np.zeros((rows.shape[0], stride), dtype=np.uint8)
-    prev = np.zeros(stride, dtype=np.uint8)
-    for y in range(rows.shape[0]):
-        kind = rows[y, 0]
-        line = rows[y, 1:].astype(np.int32)
-        if kind == 0:
-            cur = line
-        elif kind == 1:
-            # Each byte adds the reconstructed byte one pixel to its left: a
-            # running sum per channel, modulo 256.
-            padded = np.concatenate([line, np.zeros((-stride) % bpp, dtype=line.dtype)])
-            cur = (np.cumsum(padded.reshape(-1, bpp), axis=0) & 0xFF).reshape(-1)[:stride]
-        elif kind == 2:
-            cur = (line + prev) & 0xFF
-        elif kind == 3:
-            cur = line.copy()
-            up = prev.astype(np.int32)
-            for x in range(stride):
-                left = cur[x - bpp] if x >= bpp else 0
-                cur[x] = (cur[x] + ((left + up[x]) >> 1)) & 0xFF
-        elif kind == 4:
-            cur = line.copy()
-            up = prev.astype(np.int32)
-            for x in range(stride):
-                a = cur[x - bpp] if x >= bpp else 0
-                b = up[x]
-                c = up[x - bpp] if x >= bpp else 0
-                p = a + b - c
-                pa, pb, pc = abs(p - a), abs(p - b), abs(p - c)
-                pred = a if (pa <= pb and pa <= pc) else (b if pb <= pc else c)
-                cur[x] = (cur[x] + pred) & 0xFF
-        else:
-            raise ImageError("bad PNG filter type")
-        out[y] = cur
-        prev = out[y]
-    return out
-
-
-# ---------------------------------------------------------------- resizing
-
-
-def _lanczos(x: np.ndarray, a: int = 3) -> np.ndarray:
-    x = np.asarray(x, dtype=np.float64)
-    out = np.sinc(x) * np.sinc(x / a)
-    out[np.abs(x) >= a] = 0.0
-    return out
-
-
-def _weights(n_in: int, n_out: int, a: int = 3) -> np.ndarray:
-    scale = n_in / n_out
-    support = max(scale, 1.0)
-    centers = (np.arange(n_out) + 0.5) * scale
-    src = np.arange(n_in) + 0.5
-    w = _lanczos((src[None, :] - centers[:, None]) / support, a)
-    return w / w.sum(axis=1, keepdims=True)
-
-
-def resize_lanczos(rgb: np.ndarray, size: tuple[int, int] = (224, 224)) -> np.ndarray:
-    """Resize to exactly ``size`` (width, height) with a Lanczos-3 filter,
-    widened when shrinking; the aspect ratio is not kept."""
-    if _PIL_IMAGE is not None:
-        img = _PIL_IMAGE.fromarray(rgb, "RGB").resize(size, _PIL_IMAGE.Resampling.LANCZOS)
-        return np.asarray(img, dtype=np.uint8)
-    width, height = size
-    wy = _weights(rgb.shape[0], height)
-    wx = _weights(rgb.shape[1], width)
-    h, w, c = rgb.shape
-    rows = (wy @ rgb.astype(np.float64).reshape(h, w * c)).reshape(height, w, c)
-    out = (rows.transpose(0, 2, 1) @ wx.T).transpose(0, 2, 1)
-    return np.clip(np.rint(out), 0, 255).astype(np.uint8)
-
-
-# ---------------------------------------------------------------- JPEG encoding
+            return None if got == expected else "wrong number of pixels"
+    return "cut off"
 
-# Example quantisation tables of the JPEG standard (ITU-T T.81, Annex K),
-# luminance then chrominance, row by row; scaled by the quality setting.
-LUMA_QUANT = [
-    16, 11, 10, 16, 24, 40, 51, 61,
-    12, 12, 14, 19, 26, 58, 60, 55,
-    14, 13, 16, 24, 40, 57, 69, 56,
-    14, 17, 22, 29, 51, 87, 80, 62,
-    18, 22, 37, 56, 68, 109, 103, 77,
-    24, 35, 55, 64, 81, 104, 113, 92,
-    49, 64, 78, 87, 103, 121, 120, 101,
-    72, 92, 95, 98, 112, 100, 103, 99,
-]
-CHROMA_QUANT = [
-    17, 18, 24, 47, 99, 99, 99, 99,
-    18, 21, 26, 66, 99, 99, 99, 99,
-    24, 26, 56, 99, 99, 99, 99, 99,
-    47, 66, 99, 99, 99, 99, 99, 99,
-    99, 99, 99, 99, 99, 99, 99, 99,
-    99, 99, 99, 99, 99, 99, 99, 99,
-    99, 99, 99, 99, 99, 99, 99, 99,
-    99, 99, 99, 99, 99, 99, 99, 99,
-]
 
+def _jpeg_error(data: bytes) -> str | None:
+    at, frame = 2, False
+    while at + 4 <= len(data) and data[at] == 0xFF:
+        kind, size = data[at + 1], struct.unpack(">H", data[at + 2 : at + 4])[0]
+        if kind == 0xFF:  # padding
+            at += 1
+            continue
+        frame |= 0xC0 <= kind <= 0xCF and kind not in (0xC4, 0xC8, 0xCC)
+        if kind == 0xDA:
+            return None if frame and data.rfind(b"\xff\xd9") > at else "cut off"
+        at += 2 + size
+    return "damaged or cut off"
 
-def _zigzag() -> np.ndarray:
-    """Row-major positions of the 64 coefficients in zig-zag order."""
-    cells = sorted(
-        ((r, c) for r in range(8) for c in range(8)),
-        key=lambda rc: (rc[0] + rc[1], rc[0] if (rc[0] + rc[1]) % 2 else rc[1]),
-    )
-    return np.array([r * 8 + c for r, c in cells])
 
+def image_error(data: bytes | None) -> str | None:
+    """Null if the bytes are an image, else why not.
 
-_ZIGZAG = _zigzag()
-_DCT = np.array(
-    [[np.sqrt((1 if u == 0 else 2) / 8) * np.cos((2 * x + 1) * u * np.pi / 16) for x in range(8)] for u in range(8)]
-)
-
-
-def _scaled_table(base: list[int], quality: int) -> np.ndarray:
-    quality = min(max(quality, 1), 100)
-    scale = 5000 // quality if quality < 50 else 200 - 2 * quality
-    table = (np.array(base, dtype=np.int64) * scale + 50) // 100
-    return np.clip(table, 1, 255)
-
-
-def _blocks(plane: np.ndarray) -> np.ndarray:
-    h, w = plane.shape
-    return plane.reshape(h // 8, 8, w // 8, 8).transpose(0, 2, 1, 3).reshape(-1, 8, 8)
-
-
-def _huffman_table(freq: dict[int, int]) -> tuple[list[int], list[int], dict[int, tuple[int, int]]]:
-    """Optimal length-limited Huffman table for ``freq`` (JPEG Annex K.2).
-
-    Returns ``bits`` (codes per length 1..16), ``values`` in code order and
-    ``codes`` mapping symbol -> (code, length).
+    PNG files are checked in full but for pixel values, JPEG files by their
+    markers from start to end, GIF, BMP, TIFF and WebP files by their start.
     """
-    import heapq
-
-    symbols = sorted(freq)
-    heap = [(freq[s], i, [s]) for i, s in enumerate(symbols)]
-    # A reserved symbol keeps any real code from being all ones.
-    heap.append((0, len(symbols), [-1]))
-    heapq.heapify(heap)
-    size = {s: 0 for s in symbols + [-1]}
-    counter = len(symbols) + 1
-    while len(heap) > 1:
-        f1, _, s1 = heapq.heappop(heap)
-        f2, _, s2 = heapq.heappop(heap)
-        for s in s1 + s2:
-            size[s] += 1
-        heapq.heappush(heap, (f1 + f2, counter, s1 + s2))
-        counter += 1
-    bits = [0] * 64
-    for s, n in size.items():
-        bits[max(n, 1)] += 1
-    for i in range(63, 16, -1):
-        while bits[i] > 0:
-            j = i - 2
-            while bits[j] == 0:
-                j -= 1
-            bits[i] -= 2
-            bits[i - 1] += 1
-            bits[j + 1] += 2
-            bits[j] -= 1
-    longest = max(i for i in range(17) if bits[i] > 0)
-    bits[longest] -= 1
-    ordered = sorted(symbols, key=lambda s: (size[s], s))
-    lengths = [n for n in range(1, 17) for _ in range(bits[n])]
-    codes: dict[int, tuple[int, int]] = {}
-    code, prev_len = 0, lengths[0] if lengths else 0
-    for s, n in zip(ordered, lengths):
-        code <<= n - prev_len
-        codes[s] = (code, n)
-        code += 1
-        prev_len = n
-    return bits[1:17], ordered, codes
-
-
-_POWERS = 1 << np.arange(16)
-
-
-def _size_and_bits(v: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """JPEG magnitude category of each value and its extra bits."""
-    size = np.searchsorted(_POWERS, np.abs(v), side="right")
-    extra = np.where(v >= 0, v, v + (1 << size) - 1)
-    return size, extra
-
-
-def _tokens(coeffs: list[np.ndarray]) -> dict[str, np.ndarray]:
-    """Huffman symbols of all blocks in scan order, interleaved Y, Cb, Cr per MCU.
-
-    Each block gives its DC difference, then per non-zero AC coefficient the
-    16-zero runs it needs and its run/size symbol, then an end-of-block
-    symbol unless the last coefficient is non-zero.  One sort key puts every
-    token in place: block, then coefficient position, then order within it.
-    """
-    n = coeffs[0].shape[0]
-    z = np.stack(coeffs, axis=1).reshape(n * 3, 64)
-    comp = np.tile(np.arange(3), n)
-    tid = np.where(comp == 0, 0, 1)
-    dc = z[:, 0].reshape(n, 3)
-    diff = (dc - np.vstack([np.zeros((1, 3), dtype=dc.dtype), dc[:-1]])).reshape(-1)
-    dc_size, dc_extra = _size_and_bits(diff)
-    rows = np.arange(n * 3)
-
-    r, c = np.nonzero(z[:, 1:])
-    pos = c + 1
-    first = np.ones(len(r), dtype=bool)
-    first[1:] = r[1:] != r[:-1]
-    prev = np.where(first, 0, np.concatenate([[0], pos[:-1]]))
-    run = pos - prev - 1
-    zrl = run // 16
-    ac_size, ac_extra = _size_and_bits(z[r, pos])
-    ac_symbol = ((run % 16) << 4) | ac_size
-
-    zr_rows = np.repeat(r, zrl)
-    zr_pos = np.repeat(pos, zrl)
-    zr_step = np.arange(len(zr_rows)) - np.repeat(np.cumsum(zrl) - zrl, zrl)
-
-    last = np.zeros(n * 3, dtype=np.int64)
-    np.maximum.at(last, r, pos)
-    eob_rows = rows[last < 63]
-
-    key = np.concatenate([rows * 300, r * 300 + pos * 4 + 3, zr_rows * 300 + zr_pos * 4 + zr_step, eob_rows * 300 + 299])
-    table = np.concatenate([tid, 2 + tid[r], 2 + tid[zr_rows], 2 + tid[eob_rows]])
-    symbol = np.concatenate([dc_size, ac_symbol, np.full(len(zr_rows), 0xF0), np.zeros(len(eob_rows), dtype=np.int64)])
-    extra = np.concatenate([dc_extra, ac_extra, np.zeros(len(zr_rows) + len(eob_rows), dtype=np.int64)])
-    size = np.concatenate([dc_size, ac_size, np.zeros(len(zr_rows) + len(eob_rows), dtype=np.int64)])
-    order = np.argsort(key, kind="stable")
-    return {
-        "table": table[order].astype(np.int64),
-        "symbol": symbol[order].astype(np.int64),
-        "extra": extra[order].astype(np.int64),
-        "size": size[order].astype(np.int64),
-    }
-
-
-def encode_jpeg(rgb: np.ndarray, quality: int = 85) -> bytes:
-    """Encode an RGB array as a baseline JPEG (JFIF, 4:4:4) at ``quality``."""
-    if _PIL_IMAGE is not None:
-        import io
-
-        buf = io.BytesIO()
-        _PIL_IMAGE.fromarray(rgb, "RGB").save(buf, "JPEG", quality=quality)
-        return buf.getvalue()
-    h, w, _ = rgb.shape
-    ph, pw = -(-h // 8) * 8, -(-w // 8) * 8
-    img = np.pad(rgb.astype(np.float64), ((0, ph - h), (0, pw - w), (0, 0)), mode="edge")
-    r, g, b = img[:, :, 0], img[:, :, 1], img[:, :, 2]
-    planes = [
-        0.299 * r + 0.587 * g + 0.114 * b,
-        -0.168736 * r - 0.331264 * g + 0.5 * b + 128.0,
-        0.5 * r - 0.418688 * g - 0.081312 * b + 128.0,
-    ]
-    tables = [_scaled_table(LUMA_QUANT, quality), _scaled_table(CHROMA_QUANT, quality)]
-    coeffs = []
-    for i, plane in enumerate(planes):
-        blocks = _blocks(plane - 128.0)
-        dct = (_DCT @ blocks @ _DCT.T).reshape(-1, 64)
-        q = tables[0 if i == 0 else 1]
-        coeffs.append(np.rint(dct / q).astype(np.int64)[:, _ZIGZAG])
-    tokens = _tokens(coeffs)
-    huff = {}
-    code_of = np.zeros((4, 256), dtype=np.int64)
-    len_of = np.zeros((4, 256), dtype=np.int64)
-    for table in range(4):
-        cls, tid = divmod(table, 2)
-        mask = tokens["table"] == table
-        symbols, counts = np.unique(tokens["symbol"][mask], return_counts=True)
-        freq = {int(a): int(b) for a, b in zip(symbols, counts)} or {0: 1}
-        huff[(cls, tid)] = _huffman_table(freq)
-        for sym, (code, n) in huff[(cls, tid)][2].items():
-            code_of[table, sym] = code
-            len_of[table, sym] = n
-    values = np.stack([code_of[tokens["table"], tokens["symbol"]], tokens["extra"]], axis=1).reshape(-1)
-    lengths = np.stack([len_of[tokens["table"], tokens["symbol"]], tokens["size"]], axis=1).reshape(-1)
-    scan = _pack_bits(values, lengths)
-
-    out = bytearray(b"\xff\xd8")
-    out += b"\xff\xe0" + struct.pack(">H5sBBBHHBB", 16, b"JFIF\x00", 1, 1, 0, 1, 1, 0, 0)
-    for tid, table in enumerate(tables):
-        out += b"\xff\xdb" + struct.pack(">HB", 67, tid) + bytes(int(v) for v in table[_ZIGZAG])
-    out += b"\xff\xc0" + struct.pack(">HBHHB", 17, 8, h, w, 3)
-    out += bytes([1, 0x11, 0, 2, 0x11, 1, 3, 0x11, 1])
-    for (cls, tid), (bits, vals, _) in sorted(huff.items()):
-        body = bytes([(cls << 4) | tid]) + bytes(bits) + bytes(vals)
-        out += b"\xff\xc4" + struct.pack(">H", len(body) + 2) + body
-    out += b"\xff\xda" + struct.pack(">HB", 12, 3) + bytes([1, 0x00, 2, 0x11, 3, 0x11, 0, 63, 0])
-    out += scan
-    out += b"\xff\xd9"
-    return bytes(out)
-
-
-def _pack_bits(values: np.ndarray, lengths: np.ndarray) -> bytes:
-    total = int(lengths.sum())
-    if total == 0:
-        return b""
-    owner = np.repeat(np.arange(len(values)), lengths)
-    starts = np.cumsum(lengths) - lengths
-    offset = np.arange(total) - np.repeat(starts, lengths)
-    shift = np.repeat(lengths, lengths) - 1 - offset
-    bits = ((values[owner] >> shift) & 1).astype(np.uint8)
-    pad = (-total) % 8
-    bits = np.concatenate([bits, np.ones(pad, dtype=np.uint8)])
-    packed = np.packbits(bits)
-    ff = np.nonzero(packed == 0xFF)[0]
-    return np.insert(packed, ff + 1, 0).tobytes()
-
-
-def thumbnail(data: bytes, size: tuple[int, int] = (224, 224), quality: int = 85) -> bytes:
-    """Decode, convert to RGB, resize and re-encode one image as JPEG."""
-    return encode_jpeg(resize_lanczos(decode_rgb(data), size), quality)
+    data = bytes(data or b"")
+    try:
+        if data.startswith(_PNG):
+            return _png_error(data)
+        if data.startswith(b"\xff\xd8"):
+            return _jpeg_error(data)
+    except (struct.error, zlib.error, ValueError) as error:
+        return f"damaged: {error}"
+    known = data.startswith((b"GIF87a", b"GIF89a", b"BM", b"II*\0", b"MM\0*")) or (data[:4] == b"RIFF" and data[8:12] == b"WEBP")
+    return None if known and len(data) > 26 else "not an image" if data else "empty file"

@@ -19,6 +19,7 @@ from retailflow.functions.columns import (
     normalize_label,
     null_outside,
 )
+from retailflow.sources.sinks import checkpointed
 
 # Copies of one customer are ordered by these columns, ascending, nulls first.
 DEDUPE_ORDER = ["FN", "Active", "club_member_status", "fashion_news_frequency", "age", "postal_code"]
@@ -125,7 +126,7 @@ def prepare_customers(customers: DataFrame, transactions: DataFrame) -> DataFram
     """
     # The median and the output both read the kept customers; the checkpoint
     # computes the deduplication and purchaser filter once.
-    kept = purchasing_customer_ages(customers, transactions).checkpoint(eager=True)
+    kept = checkpointed(purchasing_customer_ages(customers, transactions))
     median = lower_median(kept, "age").scalar()
     return kept.select(
         F.col("customer_id"),

@@ -223,18 +223,19 @@ def quarantine_order_lines(lines_with_source: DataFrame, orders: DataFrame, prod
     the first is flagged).
 
     The first copy of a repeated row is found without gathering the copies:
-    each row gets a unique id, the smallest id per distinct row is a partial
-    aggregate, and the rows are compared with it.  A group of copies of any
-    size therefore never has to fit in one task.
+    each row gets a unique id, the smallest id per repeated row is a partial
+    aggregate, and only those few are joined back.  A group of copies of any
+    size therefore never has to fit in one task.  The ids follow the order of
+    the input, which must not change between two reads of it.
     """
     keys = ["source"] + LINE_COLUMNS
     with_id = lines_with_source.withColumn("_row", F.monotonically_increasing_id())
-    first = with_id.groupBy(*keys).agg(F.min("_row").alias("_first"))
+    first = with_id.groupBy(*keys).agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n")).where("_n > 1")
     first = first.select(*[F.col(k).alias(f"_k_{k}") for k in keys], "_first")
     order_ids = orders.select("order_id").distinct().withColumn("_known_order", F.lit(True))
     product_ids = products.select("product_id").distinct().withColumn("_known_product", F.lit(True))
     joined = (
-        with_id.join(first, [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys], "inner")
+        with_id.join(first, [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys], "left")
         .select(*keys, "_row", "_first")
         .join(order_ids, "order_id", "left")
         .join(product_ids, "product_id", "left")

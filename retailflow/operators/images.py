@@ -1,38 +1,18 @@
-"""Article image operators: scan, pack, decode check and the resize job's
-per-image transform.
+"""Article image operators: scan, pack and validity check.
 
 File listings look like Spark's ``binaryFile`` reader output (``path,
-modificationTime, length, content``).  Pixel work runs in Arrow-batched
-``mapInPandas`` tasks; one bad image is recorded as ``failed`` with its
-error and never stops a task.
+modificationTime, length, content``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from retailflow.functions.columns import file_name, strip_jpg
-from retailflow.functions.imaging import ImageError, decode_rgb, thumbnail
-
-THUMB_SIZE = (224, 224)
-JPEG_QUALITY = 85
-
-RESIZED_SCHEMA = T.StructType(
-    [
-        T.StructField("article_id", T.StringType()),
-        T.StructField("status", T.StringType()),
-        T.StructField("width", T.IntegerType()),
-        T.StructField("height", T.IntegerType()),
-        T.StructField("content", T.BinaryType()),
-        T.StructField("error", T.StringType()),
-    ]
-)
-
+from retailflow.functions.imaging import image_error
 
 def read_image_tree(spark: SparkSession, root: str, glob: str = "*.jpg") -> DataFrame:
     """List an image folder tree with Spark's binary file reader (recursive)."""
@@ -76,16 +56,8 @@ def pack_images(files: DataFrame) -> DataFrame:
 
 @F.pandas_udf(T.StringType())
 def decode_error(content: pd.Series) -> pd.Series:
-    """Null when the bytes decode as an image, else why they do not."""
-
-    def check(data):
-        try:
-            decode_rgb(bytes(data) if data is not None else b"")
-            return None
-        except ImageError as exc:
-            return str(exc)
-
-    return content.map(check)
+    """Null when the bytes are an image, else why they are not."""
+    return content.map(image_error, na_action=None).astype(object)
 
 
 def decode_failures(scanned: DataFrame) -> DataFrame:
@@ -95,120 +67,3 @@ def decode_failures(scanned: DataFrame) -> DataFrame:
         .where(F.col("_error").isNotNull())
         .select("article_id", "path", "length")
     )
-
-
-def _resize_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    width, height = THUMB_SIZE
-    for batch in batches:
-        rows = []
-        for article_id, data in zip(batch["article_id"], batch["content"]):
-            try:
-                jpeg = thumbnail(bytes(data) if data is not None else b"", THUMB_SIZE, JPEG_QUALITY)
-                rows.append((article_id, "ok", width, height, jpeg, None))
-            except ImageError as exc:
-                rows.append((article_id, "failed", None, None, None, str(exc)))
-            except Exception as exc:
-                rows.append((article_id, "failed", None, None, None, f"{type(exc).__name__}: {exc}"))
-        yield pd.DataFrame(
-            rows, columns=["article_id", "status", "width", "height", "content", "error"]
-        ).astype({"width": "Int32", "height": "Int32"})
-
-
-def resize_images(images: DataFrame, partitions: int | None = None) -> DataFrame:
-    """``article_id, status, width, height, content, error`` for each image:
-    224x224 RGB JPEG (quality 85) for images that decode, the error for the
-    rest.
-
-    Decoding is CPU-bound and a file is small, so size-based partitioning
-    would put thousands of images in one task; the images are spread over
-    ``partitions`` (default: four per core) by article id first.
-    """
-    n = partitions or images.sparkSession.sparkContext.defaultParallelism * 4
-    return (
-        images.select("article_id", "content")
-        .repartition(n, "article_id")
-        .mapInPandas(_resize_batches, RESIZED_SCHEMA)
-    )
-
-
-def latest_results(results: DataFrame) -> DataFrame:
-    """One row per article from an appended results table: its ``ok`` row if
-    any run succeeded, else the most recent failure.  Each article has one
-    row per run that tried it, so the window groups stay small."""
-    order = Window.partitionBy("article_id").orderBy(
-        F.desc(F.col("status") == "ok"), F.desc("committed_at")
-    )
-    return (
-        results.withColumn("_n", F.row_number().over(order))
-        .where(F.col("_n") == 1)
-        .select(*[f.name for f in RESIZED_SCHEMA.fields])
-    )
-
-
-def read_decoded_tree(spark: SparkSession, root: str, glob: str = "*.jpg") -> DataFrame:
-    """Decode an image folder tree with Spark's image source (Java ImageIO).
-
-    ``path, height, width, channels, pixels``: pixels are row-major BGR,
-    BGRA or grey bytes; a file that does not decode has width -1 and no
-    pixels.  Spark's file scan skips empty files.
-    """
-    images = (
-        spark.read.format("image")
-        .option("dropInvalid", False)
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", glob)
-        .load(root)
-    )
-    return images.select(
-        F.col("image.origin").alias("path"),
-        F.col("image.height").alias("height"),
-        F.col("image.width").alias("width"),
-        F.col("image.nChannels").alias("channels"),
-        F.col("image.data").alias("pixels"),
-    )
-
-
-def scan_decoded(decoded: DataFrame) -> DataFrame:
-    """Decoded images of files named ``<article_id>.jpg``, smallest path per id."""
-    named = decoded.where(file_name("path").rlike(r"\.jpg\z")).withColumn(
-        "article_id", strip_jpg(file_name("path"))
-    )
-    winners = named.groupBy("article_id").agg(F.min("path").alias("path"))
-    return named.join(winners, ["article_id", "path"], "left_semi")
-
-
-def _resize_decoded_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    import numpy as np
-
-    from retailflow.functions.imaging import encode_jpeg, resize_lanczos
-
-    width, height = THUMB_SIZE
-    for batch in batches:
-        rows = []
-        for article_id, h, w, c, data in zip(
-            batch["article_id"], batch["height"], batch["width"], batch["channels"], batch["pixels"]
-        ):
-            if w is None or w <= 0 or data is None:
-                rows.append((article_id, "failed", None, None, None, "not a decodable image"))
-                continue
-            try:
-                pixels = np.frombuffer(bytes(data), dtype=np.uint8).reshape(int(h), int(w), int(c))
-                rgb = np.repeat(pixels, 3, axis=2) if c == 1 else pixels[:, :, 2::-1]
-                jpeg = encode_jpeg(resize_lanczos(np.ascontiguousarray(rgb), THUMB_SIZE), JPEG_QUALITY)
-                rows.append((article_id, "ok", width, height, jpeg, None))
-            except Exception as exc:
-                rows.append((article_id, "failed", None, None, None, f"{type(exc).__name__}: {exc}"))
-        yield pd.DataFrame(
-            rows, columns=["article_id", "status", "width", "height", "content", "error"]
-        ).astype({"width": "Int32", "height": "Int32"})
-
-
-def resize_decoded(images: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Thumbnails from already decoded pixels (see :func:`read_decoded_tree`),
-    spread over ``partitions`` tasks (default: four per core)."""
-    n = partitions or images.sparkSession.sparkContext.defaultParallelism * 4
-    return (
-        images.select("article_id", "height", "width", "channels", "pixels")
-        .repartition(n, "article_id")
-        .mapInPandas(_resize_decoded_batches, RESIZED_SCHEMA)
-    )

@@ -13,13 +13,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from retailflow.sources.sinks import checkpointed
+
 
 def dense_index(keys: DataFrame, key: str, id_col: str, num_partitions: int | None = None) -> DataFrame:
     """``key, id_col``: 0-based positions of the distinct non-null ``key`` values
     sorted ascending (strings by code point), without gaps."""
     distinct = keys.select(key).where(F.col(key).isNotNull()).distinct()
     n = num_partitions or distinct.sparkSession.sparkContext.defaultParallelism
-    numbered = (
+    numbered = checkpointed(
         distinct.repartitionByRange(n, key)
         .sortWithinPartitions(key)
         .select(
@@ -27,7 +29,6 @@ def dense_index(keys: DataFrame, key: str, id_col: str, num_partitions: int | No
             F.spark_partition_id().alias("_part"),
             F.monotonically_increasing_id().alias("_mid"),
         )
-        .checkpoint(eager=True)
     )
     # The row position inside a partition is the low 33 bits of the generated id.
     numbered = numbered.withColumn("_pos", F.col("_mid") - F.shiftleft(F.col("_part").cast("long"), 33))

@@ -1,7 +1,7 @@
 """Basket mining: frequent itemsets, association rules, rule-based
 suggestions and co-purchase edges.
 
-Mining uses Spark ML's parallel FP-Growth.  It never enumerates the item
+Item sets and rules come from Spark ML's parallel FP-Growth.  It never enumerates the item
 pairs of a basket: each basket is cut into at most one conditional prefix
 per item group, and frequent sets are grown from compressed FP-trees, so a
 huge basket costs a prefix, not a quadratic number of pairs.  The frequent
@@ -14,6 +14,8 @@ from pyspark.ml.fpm import FPGrowth, FPGrowthModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retailflow.sources.sinks import checkpointed
+
 
 def fit_fpgrowth(
     baskets: DataFrame,
@@ -56,22 +58,15 @@ def association_rules(model: FPGrowthModel) -> DataFrame:
     )
 
 
-def recommend_from_rules(
-    baskets: DataFrame,
-    rules: DataFrame,
-    keys=("customer_id", "t_dat_date"),
-    broadcast_rule_items: int = 200_000,
-) -> DataFrame:
+def recommend_from_rules(baskets: DataFrame, rules: DataFrame, keys=("customer_id", "t_dat_date")) -> DataFrame:
     """Each basket with ``prediction``: the distinct consequents of the rules
     whose whole antecedent is in the basket, minus the basket's own items.
 
     A rule matches when every antecedent item joins one of the basket's
     distinct items, i.e. when the number of joined items equals the
-    antecedent size.  The exploded rule table is broadcast when it has at most
-    ``broadcast_rule_items`` rows (counted first); larger rule sets take a
-    shuffle join, where adaptive execution splits skewed items.  Keys may be
-    null (a basket of rows without a valid day), so they are matched
-    null-safely.
+    antecedent size.  Suggestions are gathered per basket and joined back
+    once.  Keys may be null (a basket of rows without a valid day), so they
+    are matched null-safely.
     """
     keys = list(keys)
     rule_items = rules.select(
@@ -80,73 +75,59 @@ def recommend_from_rules(
         F.element_at("consequent", 1).alias("_suggest"),
         F.explode("antecedent").alias("_item"),
     )
-    if rule_items.count() <= broadcast_rule_items:
-        rule_items = F.broadcast(rule_items)
     basket_items = baskets.select(*keys, F.explode(F.array_distinct("items")).alias("_item"))
-    matched = (
+    suggestions = (
         basket_items.join(rule_items, "_item", "inner")
         .groupBy(*keys, "_rule", "_need", "_suggest")
         .agg(F.count(F.lit(1)).alias("_hit"))
         .where(F.col("_hit") == F.col("_need"))
-        .select(*keys, "_suggest")
-        .distinct()
+        .groupBy(*keys)
+        .agg(F.collect_set("_suggest").alias("_suggested"))
     )
-    owned = basket_items.select(*keys, F.col("_item").alias("_suggest"))
-    fresh = _anti_join_null_safe(matched, owned, keys + ["_suggest"])
-    suggestions = fresh.groupBy(*keys).agg(F.array_sort(F.collect_list("_suggest")).alias("prediction"))
-    renamed = suggestions.select(*[F.col(k).alias(f"_p_{k}") for k in keys], "prediction")
+    renamed = suggestions.select(*[F.col(k).alias(f"_p_{k}") for k in keys], "_suggested")
     out = baskets.join(renamed, [F.col(k).eqNullSafe(F.col(f"_p_{k}")) for k in keys], "left")
-    return out.select(
-        *keys,
-        "items",
-        F.coalesce(F.col("prediction"), F.array().cast("array<string>")).alias("prediction"),
-    )
-
+    fresh = F.array_sort(F.array_except("_suggested", "items"))
+    return out.select(*keys, "items", F.coalesce(fresh, F.array().cast("array<string>")).alias("prediction"))
 
-def _anti_join_null_safe(left: DataFrame, right: DataFrame, cols: list[str]) -> DataFrame:
-    r = right.select(*[F.col(c).alias(f"_r_{c}") for c in cols])
-    cond = [F.col(c).eqNullSafe(F.col(f"_r_{c}")) for c in cols]
-    return left.join(r, cond, "left_anti")
 
-
-def co_purchase_edges(item_sets: DataFrame, min_count: int = 10) -> DataFrame:
+def co_purchase_edges(item_sets: DataFrame, min_count: int = 10, block: int = 1000) -> DataFrame:
     """``item_a, item_b, n_baskets, lift`` for item pairs in at least
     ``min_count`` baskets; ``item_a < item_b``.
 
-    ``item_sets`` has one ``items`` array per basket.  Pairs come from
-    FP-Growth at a support equivalent to ``min_count`` baskets, so the pairs
-    of a basket are never listed; lift is ``n_ab * N / (n_a * n_b)``.
+    ``item_sets`` has one ``items`` array per basket; lift is
+    ``n_ab * N / (n_a * n_b)``.  Items in fewer than ``min_count`` baskets are
+    in no such pair and go first.  The pairs of each basket are then counted
+    directly, and a basket of more than about ``block`` items is joined block
+    by block, so that no task holds all of it.
     """
-    # Built once: the basket count and the fit both read the checkpointed sets.
-    distinct = item_sets.select(F.array_distinct("items").alias("items")).checkpoint(eager=True)
-    n_baskets = distinct.count()
-    if n_baskets == 0:
-        return item_sets.sparkSession.createDataFrame(
-            [], "item_a string, item_b string, n_baskets bigint, lift double"
+    rows = checkpointed(
+        item_sets.withColumn("_basket", F.monotonically_increasing_id()).select(
+            "_basket", F.array_distinct("items").alias("items")
         )
-    # Half a basket below min_count keeps ceil(min_support * N) == min_count exact.
-    support = (min_count - 0.5) / n_baskets
-    model = fit_fpgrowth(distinct, support)
-    # Mining runs once; both uses below read the checkpointed sets.
-    sets = model.freqItemsets.checkpoint(eager=True)
-    singles = sets.where(F.size("items") == 1).select(
-        F.element_at("items", 1).alias("item"), F.col("freq").alias("n_item")
     )
-    pairs = sets.where(F.size("items") == 2).select(
-        F.array_min("items").alias("item_a"),
-        F.array_max("items").alias("item_b"),
-        F.col("freq").cast("long").alias("n_baskets"),
+    n_baskets = rows.count()
+    items = rows.select("_basket", F.ceil(F.size("items") / block).cast("int").alias("_blocks"), F.explode("items").alias("item"))
+    counts = checkpointed(items.groupBy("item").agg(F.count(F.lit(1)).alias("n_item")).where(F.col("n_item") >= min_count))
+    own, other = F.pmod(F.xxhash64("item"), F.col("_blocks")), F.col("_other")
+    dealt = (
+        items.join(counts.select("item"), "item", "left_semi")
+        .withColumn("_own", own)
+        .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
+        .select("_basket", F.least("_own", other).alias("_i"), F.greatest("_own", other).alias("_j"), "_own", "item")
+    )
+    a = dealt.withColumnsRenamed({"item": "item_a", "_own": "_own_a"})
+    b = dealt.withColumnsRenamed({"item": "item_b", "_own": "_own_b"})
+    # Two items of one block meet in that block's own pairing only.
+    pairs = (
+        a.join(b, ["_basket", "_i", "_j"])
+        .where((F.col("item_a") < F.col("item_b")) & ((F.col("_i") == F.col("_j")) | (F.col("_own_a") != F.col("_own_b"))))
+        .groupBy("item_a", "item_b")
+        .agg(F.count(F.lit(1)).alias("n_baskets"))
+        .where(F.col("n_baskets") >= min_count)
     )
-    a = singles.select(F.col("item").alias("item_a"), F.col("n_item").alias("n_a"))
-    b = singles.select(F.col("item").alias("item_b"), F.col("n_item").alias("n_b"))
+    lift = F.col("n_baskets") * F.lit(float(n_baskets)) / (F.col("n_a") * F.col("n_b"))
     return (
-        pairs.join(a, "item_a")
-        .join(b, "item_b")
-        .select(
-            "item_a",
-            "item_b",
-            "n_baskets",
-            (F.col("n_baskets") * F.lit(float(n_baskets)) / (F.col("n_a") * F.col("n_b"))).alias("lift"),
-        )
+        pairs.join(counts.toDF("item_a", "n_a"), "item_a")
+        .join(counts.toDF("item_b", "n_b"), "item_b")
+        .select("item_a", "item_b", "n_baskets", lift.alias("lift"))
     )
-

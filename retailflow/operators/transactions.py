@@ -86,7 +86,7 @@ def check_transactions(raw: DataFrame, customers: DataFrame) -> DataFrame:
     price = F.col("price")
     checks = F.array(
         F.when(parse_day("t_dat").isNull(), F.lit("bad_date")),
-        F.when(~F.coalesce(F.col("article_id").rlike(r"^[0-9]{1,10}$"), F.lit(False)), F.lit("bad_article")),
+        F.when(~F.coalesce(F.col("article_id").rlike(r"^[0-9]{1,10}\z"), F.lit(False)), F.lit("bad_article")),
         F.when(price.isNull() | F.isnan(price) | (price <= 0), F.lit("bad_price")),
         F.when(F.col("_known").isNull(), F.lit("unknown_customer")),
     )
@@ -162,7 +162,7 @@ def article_id_issues(raw: DataFrame, source: str) -> DataFrame:
     is what padding turns the raw value into.
     """
     raw_id = F.col("article_id")
-    odd = raw.select("article_id").where(~F.coalesce(raw_id.rlike(r"^[0-9]{10}$"), F.lit(False)))
+    odd = raw.select("article_id").where(~F.coalesce(raw_id.rlike(r"^[0-9]{10}\z"), F.lit(False)))
     return (
         odd.groupBy("article_id")
         .agg(F.count(F.lit(1)).alias("n_rows"))

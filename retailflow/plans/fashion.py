@@ -17,7 +17,7 @@ from retailflow.operators import articles as a
 from retailflow.operators import customers as c
 from retailflow.operators import transactions as t
 from retailflow.plans.common import report, tables
-from retailflow.sources.sinks import job_dir, read_csv, write_csv, write_parquet
+from retailflow.sources.sinks import job_dir, read_csv, write_csv, write_parquet, write_parts
 from retailflow.sources.tables import require_path
 
 SOLD_ARTICLES_SCHEMA = T.StructType([T.StructField("article_id", T.StringType())])
@@ -125,7 +125,7 @@ def validate_fashion_transactions(spark: SparkSession, tables_dir: str, out_dir:
         "outcome", F.when(F.size("reasons") > 0, F.lit("quarantine")).otherwise(F.lit("passing"))
     )
     # One pass writes both tables, as the two partitions of the checked table.
-    write_parquet(checked, f"{out}/checked", partition_by=["outcome"])
+    write_parts(checked, f"{out}/checked", "outcome", ["quarantine", "passing"])
     quarantined = spark.read.parquet(f"{out}/checked/outcome=quarantine")
     for row in t.reason_counts(quarantined).collect():
         report("validate_fashion_transactions", row["reason"], row["n_rows"])

@@ -56,16 +56,19 @@ JOIN grocery_products p ON l.product_id = p.product_id
 """
 
 
-def clean_grocery_order_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def clean_grocery_order_lines(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, single_file: bool = False
+) -> DataFrame:
     """Cleaning export: lines of multi-line orders with user, time and product
-    name, written as one UTF-8 CSV file (header, doubled quotes, empty nulls).
+    name, written as a UTF-8 CSV folder (headers, doubled quotes, empty nulls).
+    ``single_file`` writes one file, in one task, for exports that fit a machine.
 
     The export is read back with its declared schema and returned.
     """
     orders, products, prior, train = _grocery(spark, tables_dir)
     clean = g.clean_order_lines(orders, products, prior, train)
     out = out_dir or job_dir(spark, "clean_grocery_order_lines")
-    write_csv(clean, out, single_file=True)
+    write_csv(clean, out, single_file=single_file)
     return read_csv(spark, out, CLEAN_ORDER_LINES_SCHEMA, multiline=True)
 
 

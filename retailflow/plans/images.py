@@ -1,4 +1,4 @@
-"""Article image jobs: scan, pack, resize with resume, failure report and
+"""Article image jobs: scan, pack, validity report and
 the joins of images with articles and sales.
 
 The jobs read an image listing shaped like Spark's ``binaryFile`` output; in
@@ -8,7 +8,6 @@ the image folder, here the ``article_images`` table.
 
 from __future__ import annotations
 
-import datetime
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,10 +15,8 @@ from pyspark.sql import functions as F
 
 from retailflow.operators import images as im
 from retailflow.operators import transactions as t
-from retailflow.plans.common import report, tables
-from retailflow.plans.fashion import prepare_articles_from_list
-from retailflow.sources.sinks import job_dir, ship_package, write_csv, write_parquet
-from retailflow.sources.tables import path_exists
+from retailflow.plans.common import tables
+from retailflow.sources.sinks import job_dir, ship_package, write_parquet
 
 # Image rows carry whole files, so Arrow batches are kept small.
 IMAGE_BATCH_ROWS = 64
@@ -96,70 +93,6 @@ def write_decode_check(spark: SparkSession, files: DataFrame, out: str) -> DataF
     return spark.read.parquet(out)
 
 
-def run_resize(spark: SparkSession, files: DataFrame, results_path: str) -> DataFrame:
-    """Resize every scanned image not already done and append the results.
-
-    Images with an ``ok`` row in ``results_path`` from an earlier run are
-    skipped; earlier failures are retried.  Each run appends its rows with a
-    commit time, and the returned table holds the latest state per article.
-    Logs images found and succeeded.
-    """
-    scanned = im.scanned_with_content(_require_images(files))
-    if path_exists(spark, results_path):
-        done = spark.read.parquet(results_path).where(F.col("status") == "ok").select("article_id")
-        pending = scanned.join(done, "article_id", "left_anti")
-    else:
-        pending = scanned
-    now = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
-    fresh = im.resize_images(pending).withColumn("committed_at", F.lit(now).cast("timestamp"))
-    with small_arrow_batches(spark):
-        write_parquet(fresh, results_path, mode="append")
-    latest = im.latest_results(spark.read.parquet(results_path))
-    current = latest.join(scanned.select("article_id"), "article_id", "left_semi")
-    summary = image_summary(scanned, current).first()
-    report("resize_article_images", "found", summary["found"])
-    report("resize_article_images", "succeeded", summary["succeeded"])
-    return current
-
-
-def resize_image_tree(spark: SparkSession, root: str, results_path: str) -> DataFrame:
-    """Image job over a folder tree on shared storage: files are decoded by
-    Spark's image source (JPEG, PNG and the other formats Java reads), then
-    resized and encoded in Python.  Same resume rules as :func:`run_resize`:
-    committed successes are skipped, failures retried, results appended."""
-    ship_package(spark)
-    scanned = im.scan_decoded(im.read_decoded_tree(spark, root))
-    if scanned.limit(1).count() == 0:
-        raise FileNotFoundError(f"no .jpg image found under {root}")
-    if path_exists(spark, results_path):
-        done = spark.read.parquet(results_path).where(F.col("status") == "ok").select("article_id")
-        pending = scanned.join(done, "article_id", "left_anti")
-    else:
-        pending = scanned
-    now = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
-    fresh = im.resize_decoded(pending).withColumn("committed_at", F.lit(now).cast("timestamp"))
-    with small_arrow_batches(spark):
-        write_parquet(fresh, results_path, mode="append")
-    latest = im.latest_results(spark.read.parquet(results_path))
-    return latest.join(scanned.select("article_id"), "article_id", "left_semi")
-
-
-def image_summary(scanned: DataFrame, results: DataFrame) -> DataFrame:
-    """One row: ``found, succeeded, failed`` over the scanned images."""
-    ok = results.where(F.col("status") == "ok").select("article_id", F.lit(True).alias("_ok"))
-    counts = scanned.select("article_id").join(ok, "article_id", "left").agg(
-        F.count(F.lit(1)).alias("found"), F.count_if(F.col("_ok").isNotNull()).alias("succeeded")
-    )
-    return counts.select("found", "succeeded", (F.col("found") - F.col("succeeded")).alias("failed"))
-
-
-def resize_article_images(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Image job: 224x224 RGB JPEG thumbnails of every scanned image, with
-    failures recorded; resumes from the results of earlier runs in ``out_dir``."""
-    out = out_dir or job_dir(spark, "resize_article_images")
-    return run_resize(spark, _listing(spark, tables_dir), f"{out}/resized")
-
-
 def image_decode_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scanned images whose bytes are empty or not a decodable image."""
     checked = write_decode_check(spark, _listing(spark, tables_dir), job_dir(spark, "image_decode_failures"))
@@ -167,10 +100,14 @@ def image_decode_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def image_job_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Images found, resized and failed by the image job."""
-    files = _listing(spark, tables_dir)
-    results = run_resize(spark, files, f"{job_dir(spark, 'image_job_summary')}/resized")
-    return image_summary(im.scan_images(files), results)
+    """One row: images found, those that are valid and those that are not."""
+    files = _require_images(_listing(spark, tables_dir))
+    checked = write_decode_check(spark, files, job_dir(spark, "image_job_summary"))
+    return checked.agg(
+        F.count(F.lit(1)).alias("found"),
+        F.count_if(F.col("error").isNull()).alias("succeeded"),
+        F.count_if(F.col("error").isNotNull()).alias("failed"),
+    )
 
 
 def articles_missing_images(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -192,22 +129,6 @@ def articles_missing_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def articles_with_images(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Prepared sold articles joined to their resized image; written and read back."""
-    raw, articles = tables(spark, tables_dir, "fashion_transactions", "fashion_articles")
-    out = job_dir(spark, "articles_with_images")
-    sold_path = f"{out}/sold_articles"
-    write_csv(t.sold_article_ids(t.normalize_transactions(raw)), sold_path)
-    prepared = prepare_articles_from_list(spark, articles, sold_path, f"{out}/articles")
-    resized = run_resize(spark, _listing(spark, tables_dir), f"{out}/resized")
-    ok = resized.where(F.col("status") == "ok").select("article_id", F.col("content").alias("image"))
-    joined = prepared.join(ok, "article_id", "left").select(
-        *prepared.columns, F.col("image").isNotNull().alias("has_image"), "image"
-    )
-    write_parquet(joined, f"{out}/catalogue")
-    return spark.read.parquet(f"{out}/catalogue")
-
-
 def article_image_coverage_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of sold articles with a usable image per product group, by count
     and weighted by units sold, to direct photography where it sells most.

@@ -57,6 +57,20 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_b
     writer.parquet(path)
 
 
+def write_parts(df: DataFrame, path: str, column: str, values: list[str]) -> None:
+    """Write ``df`` in one pass as the parts ``column=value`` of one table.  A
+    value without rows gets an empty part, so every part can be read."""
+    from retailflow.sources.tables import path_exists
+
+    spark = df.sparkSession
+    write_parquet(df, path, partition_by=[column])
+    empty = spark.createDataFrame([], df.drop(column).schema)
+    for value in values:
+        part = f"{path}/{column}={value}"
+        if not path_exists(spark, part):
+            write_parquet(empty, part)
+
+
 _CSV_OPTIONS = {
     "header": "true",
     "quote": '"',

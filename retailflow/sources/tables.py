@@ -90,6 +90,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and is a folder, on any Hadoop file system."""
+    fs, hpath = _hadoop_path(spark, path)
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
 def require_path(spark: SparkSession, path: str, what: str = "input") -> str:
     """Raise ``FileNotFoundError`` when a job input is missing, instead of
     printing a message and carrying on."""

@@ -34,9 +34,10 @@ def image_listing_stream(
 def start_image_pack(
     files: DataFrame, table: str, checkpoint: str, available_now: bool = True, interval: str | None = None
 ) -> StreamingQuery:
-    """Append ``article_id, content`` for every newly seen file."""
+    """Append ``article_id, content`` for every newly seen file.  A path that a
+    later listing names again is not packed again; the state holds paths only."""
     writer = (
-        pack_images(files)
+        pack_images(files.dropDuplicates(["path"]))
         .writeStream.format("parquet")
         .outputMode("append")
         .option("checkpointLocation", checkpoint)

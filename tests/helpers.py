@@ -69,23 +69,5 @@ def to_pandas(df) -> pd.DataFrame:
     return pd.DataFrame([r.asDict() for r in df.collect()])
 
 
-def decode_jpeg_with_spark(spark, folder: str, images: dict[str, bytes]) -> dict[str, np.ndarray]:
-    """Decode JPEG bytes with Spark's image source (Java ImageIO) into RGB arrays."""
-    os.makedirs(folder, exist_ok=True)
-    for name, data in images.items():
-        with open(os.path.join(folder, f"{name}.jpg"), "wb") as fh:
-            fh.write(data)
-    out = {}
-    for row in spark.read.format("image").option("dropInvalid", False).load(folder).collect():
-        img = row.image
-        name = os.path.basename(img.origin)[: -len(".jpg")]
-        if img.width <= 0:
-            out[name] = None
-            continue
-        arr = np.frombuffer(img.data, dtype=np.uint8).reshape(img.height, img.width, img.nChannels)
-        out[name] = arr[:, :, ::-1][:, :, :3]
-    return out
-
-
 def buffer(data: bytes) -> io.BytesIO:
     return io.BytesIO(data)

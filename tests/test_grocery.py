@@ -1,5 +1,7 @@
 """Grocery operators on small made-up tables with known answers."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -131,7 +133,10 @@ def test_cleaning_export_round_trips_quotes_and_spaces(spark, scratch_dir):
     got = jobs.clean_grocery_order_lines(spark, folder, out_dir=out)
     names = sorted((r.product_name or "<null>") for r in got.collect())
     assert '  "Crème", brûlée  ' in names and "<null>" in names
-    assert len([f for f in __import__("os").listdir(out) if f.endswith(".csv")]) == 1
+    files = lambda folder: [f for f in os.listdir(folder) if f.endswith(".csv")]
+    assert len(files(out)) > 1
+    single = jobs.clean_grocery_order_lines(spark, folder, out_dir=f"{out}_single", single_file=True)
+    assert len(files(f"{out}_single")) == 1 and single.count() == got.count()
 
 
 def test_missing_input_fails(spark, scratch_dir):

@@ -1,4 +1,7 @@
-"""Image scan, pack, resize and resume on generated images."""
+"""Image scan, pack and validity check on generated images."""
+
+import struct
+import zlib
 
 import numpy as np
 import pytest
@@ -6,7 +9,7 @@ import pytest
 from retailflow.functions import imaging
 from retailflow.operators import images as im
 from retailflow.plans import images as jobs
-from tests.helpers import decode_jpeg_with_spark, frame, listing_rows, png_bytes
+from tests.helpers import frame, listing_rows, png_bytes
 
 
 def gradient(h, w):
@@ -44,42 +47,20 @@ def test_pack_keeps_every_file(spark, files):
     assert {bytes(r.content) for r in packed} == set(files.values())
 
 
-def test_decoder_handles_colour_types():
-    grey = imaging.decode_rgb(png_bytes(np.full((5, 6), 90, dtype=np.uint8)))
-    assert grey.shape == (5, 6, 3) and (grey == 90).all()
-    rgba = imaging.decode_rgb(png_bytes(np.dstack([gradient(4, 4), np.zeros((4, 4), dtype=np.uint8)])))
-    assert (rgba == gradient(4, 4)).all()
-    with pytest.raises(imaging.ImageError):
-        imaging.decode_rgb(b"plain text")
-    with pytest.raises(imaging.ImageError):
-        imaging.decode_rgb(png_bytes(gradient(4, 4))[:-20])
-
+def test_image_error():
+    """The JPEG below is only markers, made up for this test; so are the broken files."""
+    jpeg = b"\xff\xd8\xff\xe0\x00\x04ab\xff\xc0\x00\x04cd\xff\xda\x00\x04efpixels\xff\xd9"
+    png = png_bytes(gradient(20, 30))
 
-def test_resize_job_isolates_failures_and_resumes(spark, files, scratch_dir):
-    listing = frame(spark, "article_images", listing_rows(files))
-    out = f"{scratch_dir}/resized"
-    first = {r.article_id: r for r in jobs.run_resize(spark, listing, out).collect()}
-    assert {k for k, r in first.items() if r.status == "ok"} == {"0100000001", "0100000002", "0110000001"}
-    assert {k for k, r in first.items() if r.status == "failed"} == {"0110000002", "0110000003"}
-    assert all(r.width == 224 and r.height == 224 for r in first.values() if r.status == "ok")
-    assert all(r.content is None and r.error for r in first.values() if r.status == "failed")
-
-    decoded = decode_jpeg_with_spark(
-        spark, f"{scratch_dir}/jpeg", {k: bytes(r.content) for k, r in first.items() if r.status == "ok"}
-    )
-    assert all(v is not None and v.shape == (224, 224, 3) for v in decoded.values())
-    grey = decoded["0100000002"].astype(int)
-    assert abs(grey - 90).max() <= 3
-    expected = imaging.resize_lanczos(imaging.decode_rgb(files["file:/img/010/0100000001.jpg"]))
-    assert np.abs(decoded["0100000001"].astype(int) - expected.astype(int)).mean() < 3
+    def chunk(kind, body):
+        return struct.pack(">I", len(body)) + kind + body + struct.pack(">I", zlib.crc32(kind + body))
 
-    jobs.run_resize(spark, listing, out)
-    log = spark.read.parquet(out)
-    tries = {r.article_id: r["count"] for r in log.groupBy("article_id").count().collect()}
-    # Successes are not redone; the two failures are retried.
-    assert tries == {"0100000001": 1, "0100000002": 1, "0110000001": 1, "0110000002": 2, "0110000003": 2}
-    summary = jobs.image_summary(im.scan_images(listing), im.latest_results(log)).first()
-    assert tuple(summary) == (5, 3, 2)
+    # A 1 x 1 interlaced image has its pixel in the first pass and the other passes empty.
+    interlaced = png[:8] + chunk(b"IHDR", struct.pack(">IIBBBBB", 1, 1, 8, 2, 0, 0, 1)) + chunk(b"IDAT", zlib.compress(b"\0abc")) + chunk(b"IEND", b"")
+    assert [imaging.image_error(x) for x in (jpeg, png, interlaced)] == [None] * 3
+    bad_header = png[:8] + chunk(b"IHDR", b"short") + png[33:]
+    for broken in (None, b"", b"text", jpeg[:-9], jpeg[:12], png[:-20], png[:60] + b"x" + png[61:], bad_header, png[:8]):
+        assert imaging.image_error(broken)
 
 
 def test_decode_failures(spark, files):
@@ -91,7 +72,7 @@ def test_decode_failures(spark, files):
 def test_no_image_fails(spark, scratch_dir):
     listing = frame(spark, "article_images", listing_rows({"file:/img/a.txt": b"x"}))
     with pytest.raises(FileNotFoundError):
-        jobs.run_resize(spark, listing, f"{scratch_dir}/resized")
+        jobs._require_images(listing)
 
 
 def test_missing_and_catalogue_views(spark, files, scratch_dir):
@@ -115,49 +96,6 @@ def test_missing_and_catalogue_views(spark, files, scratch_dir):
     )
     missing = {r.article_id: (r.units, r.reason) for r in jobs.articles_missing_images(spark, folder).collect()}
     assert missing == {"0110000002": (2, "undecodable"), "0199999999": (1, "no_file")}
-    catalogue = {r.article_id: r for r in jobs.articles_with_images(spark, folder).collect()}
-    assert set(catalogue) == {"0100000001", "0110000002"}
-    assert catalogue["0100000001"].has_image and bytes(catalogue["0100000001"].image)[:2] == b"\xff\xd8"
-    assert not catalogue["0110000002"].has_image and catalogue["0110000002"].image is None
-    assert catalogue["0110000002"].prod_name == "Unknown"
-
-
-def test_tree_job_decodes_jpeg_and_png_with_spark(spark, scratch_dir):
-    import os
-
-    root = os.path.join(scratch_dir, "tree")
-    os.makedirs(os.path.join(root, "010"))
-    os.makedirs(os.path.join(root, "reshoot"))
-    jpeg = imaging.encode_jpeg(gradient(120, 90), 90)
-    files = {
-        "010/0100000001.jpg": jpeg,
-        "010/0100000002.jpg": png_bytes(np.full((30, 20), 200, dtype=np.uint8)),
-        # Made-up corrupt file named as an image.
-        "010/0100000003.jpg": b"not an image at all",
-        "010/0100000004.JPG": jpeg,
-        "reshoot/0100000001.jpg": png_bytes(gradient(5, 5)),
-    }
-    for name, data in files.items():
-        with open(os.path.join(root, name), "wb") as fh:
-            fh.write(data)
-    out = os.path.join(scratch_dir, "resized")
-    got = {r.article_id: r for r in jobs.resize_image_tree(spark, root, out).collect()}
-    assert {k: r.status for k, r in got.items()} == {"0100000001": "ok", "0100000002": "ok", "0100000003": "failed"}
-    decoded = decode_jpeg_with_spark(spark, os.path.join(scratch_dir, "check"), {k: bytes(r.content) for k, r in got.items() if r.status == "ok"})
-    expected = imaging.resize_lanczos(gradient(120, 90))
-    assert np.abs(decoded["0100000001"].astype(int) - expected.astype(int)).mean() < 4
-    assert abs(decoded["0100000002"].astype(int) - 200).max() <= 3
-    jobs.resize_image_tree(spark, root, out)
-    tries = {r.article_id: r["count"] for r in spark.read.parquet(out).groupBy("article_id").count().collect()}
-    assert tries == {"0100000001": 1, "0100000002": 1, "0100000003": 2}
-
-
-def test_png_decoder_is_exact_for_random_pixels():
-    rng = np.random.default_rng(3)
-    for shape in [(7, 5, 3), (9, 4, 4), (6, 11), (40, 33, 3)]:
-        pixels = rng.integers(0, 256, shape, dtype=np.uint8)
-        want = pixels[:, :, :3] if pixels.ndim == 3 else np.repeat(pixels[:, :, None], 3, axis=2)
-        assert (imaging.decode_rgb(png_bytes(pixels)) == want).all()
 
 
 def test_image_coverage_by_group(spark, files, scratch_dir):

@@ -86,10 +86,10 @@ def test_recommend_from_rules_matches_brute_force(spark):
     assert got == {"c1": ["c", "d"], "c2": ["d"], "c3": ["a", "e"], "c4": []}
 
 
-def test_recommend_from_rules_shuffle_path(spark):
+def test_recommend_from_rules_small(spark):
     baskets = spark.createDataFrame([("c1", "d", ["a", "b"])], "customer_id string, t_dat_date string, items array<string>")
     rules = spark.createDataFrame([(["a"], ["z"])], "antecedent array<string>, consequent array<string>")
-    got = m.recommend_from_rules(baskets, rules, broadcast_rule_items=0).collect()
+    got = m.recommend_from_rules(baskets, rules).collect()
     assert got[0].prediction == ["z"]
 
 
@@ -110,3 +110,13 @@ def test_co_purchase_edges_match_pair_counting(spark):
     assert got.keys() == want.keys()
     for k, (cnt, lift) in want.items():
         assert got[k][0] == cnt and got[k][1] == pytest.approx(lift)
+
+
+@pytest.mark.parametrize("block", [7, 1000])
+def test_co_purchase_edges_of_large_baskets(spark, block):
+    """Ten equal baskets of 40 items have 780 pairs, whether or not they are split into blocks."""
+    baskets = spark.createDataFrame([([f"{i:03d}" for i in range(40)] + [f"only{b}"],) for b in range(10)], "items array<string>")
+    edges = m.co_purchase_edges(baskets, 10, block).collect()
+    assert len({(r.item_a, r.item_b) for r in edges}) == len(edges) == 780
+    assert all(r.n_baskets == 10 and r.lift == 1.0 and r.item_a < r.item_b for r in edges)
+    assert m.co_purchase_edges(baskets.limit(0)).count() == 0

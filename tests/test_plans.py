@@ -81,12 +81,3 @@ def test_hot_key_steps_are_partial_aggregates_not_windows(spark):
     products = spark.read.parquet(f"{folder}/grocery_products.parquet")
     quarantine = plan_text(g.quarantine_order_lines(lines, orders, products))
     assert "partial_min" in quarantine and "Window" not in quarantine
-
-
-def test_image_work_is_spread_by_row_count(spark):
-    from retailflow.operators import images as im
-
-    listing = spark.read.parquet(os.path.join(data_root(), "sf0.001", "article_images.parquet"))
-    text = plan_text(im.resize_images(im.scanned_with_content(listing), partitions=13))
-    assert "MapInPandas" in text
-    assert "hashpartitioning(article_id" in text and ", 13)" in text

@@ -2,8 +2,8 @@
 
 import os
 
-from retailflow.operators import images as im
 from retailflow.operators import transactions as t
+from retailflow.plans import streams
 from retailflow.streaming import images as si
 from retailflow.streaming import transactions as st
 from tests.helpers import frame, listing_rows
@@ -80,4 +80,21 @@ def test_image_pack_stream_never_packs_twice(spark, scratch_dir):
     si.start_image_pack(si.image_listing_stream(spark, f"{source}/one"), out, cp).awaitTermination()
     got = sorted((r.article_id, bytes(r.content)) for r in spark.read.parquet(out).collect())
     assert got == [("0010000001", b"a"), ("0010000002", b"b")]
-    assert im.pack_images(frame(spark, "article_images", listing_rows(batch2))).count() == 2
+    # A listing published again, with two new files, adds only those.
+    frame(spark, "article_images", listing_rows(batch1 | batch2)).coalesce(1).write.mode("append").parquet(f"{source}/one")
+    si.start_image_pack(si.image_listing_stream(spark, f"{source}/one"), out, cp).awaitTermination()
+    assert sorted(r.article_id for r in spark.read.parquet(out).collect()) == ["0010000001", "0010000002", "0020000001", "x.JPG"]
+
+
+def test_stream_jobs_read_folder_tables_whole_and_resume(spark, scratch_dir):
+    """Files land newest day first; a second call neither loses nor doubles rows."""
+    table = f"{scratch_dir}/tables/fashion_transactions.parquet"
+    days = ["2021-09-01", "2021-06-01", "2021-03-01"]
+    for day in days:
+        frame(spark, "fashion_transactions", [(day, "c1", "0100000001", 0.5, 1)] * 2).coalesce(1).write.mode("append").parquet(table)
+    for job, key in ((streams.stream_daily_article_sales, "day"), (streams.stream_customer_day_baskets, "t_dat_date")):
+        out = f"{scratch_dir}/{job.__name__}"
+        for _ in range(2):
+            rows = job(spark, f"{scratch_dir}/tables", out).collect()
+            assert sorted(str(r[key]) for r in rows) == sorted(days)
+    assert streams.stream_clean_transactions(spark, f"{scratch_dir}/tables").count() == 6
