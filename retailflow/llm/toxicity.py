@@ -171,14 +171,18 @@ def fit_toxicity(
     text_col: str = "text",
     label_col: str = "toxic",
     sample_rows: int = 40_000,
-    prior_tokens: float = 1000.0,
+    prior_share: float = 0.05,
     background: float = -0.5,
-    z: float = 1.645,
+    z: float = 2.5,
+    least_weight: float = 0.7,
     max_tokens: int = 50_000,
 ) -> ToxicityModel:
     """Learn from about ``sample_rows`` labelled documents at most.
 
-    ``prior_tokens`` is the weight of the Dirichlet prior.  The model keeps the
+    ``prior_share`` is the weight of the Dirichlet prior against the counts, and
+    ``z`` how many standard deviations of its log-odds a token must stand above
+    zero; both keep rare words out that only chance made toxic.  Tokens with a
+    weight below ``least_weight`` say too little to count.  The model keeps the
     ``max_tokens`` strongest tokens, so its size has a bound.  Without labels
     of both kinds every document scores the share of toxic labels, or 0.
     """
@@ -188,12 +192,13 @@ def fit_toxicity(
     n_toxic, n_clean = (float(x or 0) for x in counts.agg(F.sum(F.least("toxic", F.col("contexts").cast("long"))), F.sum("clean")).first())
     # Copies count once for each set of neighbours; beyond 40 of 61 bits the set says no more.
     toxic = F.when(F.col("contexts") < 40, F.least("toxic", F.col("contexts").cast("long"))).otherwise(F.col("toxic")).cast("double")
-    prior = (toxic + F.col("clean")) / F.lit(max(n_toxic + n_clean, 1.0)) * prior_tokens
+    prior = (toxic + F.col("clean")) * prior_share
+    prior_tokens = (n_toxic + n_clean) * prior_share
     odds = lambda n, total: F.log((n + prior) / F.greatest(F.lit(total + prior_tokens) - n - prior, F.lit(1.0)))
     low = odds(toxic, n_toxic) - odds(F.col("clean"), n_clean) - z * F.sqrt(1 / (toxic + prior) + 1 / (F.col("clean") + prior))
     strong = (
         counts.select("token", "clean", low.alias("weight"))
-        .where((F.col("weight") > 0) & (F.lit(n_toxic > 0) & F.lit(n_clean > 0)))
+        .where((F.col("weight") >= least_weight) & (F.lit(n_toxic > 0) & F.lit(n_clean > 0)))
         .orderBy(F.desc("weight"), "token")
         .limit(max_tokens)
         .toPandas()
