@@ -31,7 +31,7 @@ STEP = 16
 MISS = 1e-3
 PIVOTS = 2
 #: Entries of the table that says how common shingles are.
-ORDER_SLOTS = 1 << 20
+ORDER_SLOTS = 1 << 16
 #: From how many members on a shingle's documents are compared in blocks, and the size of those.
 CROWD, CROWD_BLOCK = 40, 500
 _SEEDS = np.random.default_rng(1).integers(0, 1 << 63, (2, PERMUTATIONS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
