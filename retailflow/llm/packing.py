@@ -11,8 +11,8 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from collections import deque
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -30,7 +30,7 @@ SEQUENCE = 4
 #: Tokens laid out before cuts are chosen; bounds the memory of a task.
 BLOCK = 1 << 17
 #: Words whose ids a worker remembers.
-CACHE = 300_000
+CACHE = 600_000
 
 _PIECE = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
 #: Line breaks that a byte-level vocabulary may join into one token.
@@ -67,8 +67,9 @@ class WordEncoder:
         self.letters = {b: c for b, c in letters.items()}
         self.by_word = self.tokenizer.encode("\na b\nc.", add_special_tokens=False).tokens == [letters[10], "a", letters[32] + "b", letters[10], "c", "."]
         self.line = self.tokenizer.token_to_id(letters[10])
-        self.known: dict[str, tuple[int, ...]] = {}
-        self.words: dict[str, tuple[int, ...]] = {}
+        # Ids as bytes: they take a third of the memory of numbers, and join faster.
+        self.known: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
         self.sentence_end, self.word_start = self._bounds()
 
     def _bounds(self) -> tuple[np.ndarray, np.ndarray]:
@@ -82,21 +83,22 @@ class WordEncoder:
             starts[i] = text[:1].isspace()
         return ends, starts
 
-    def _piece(self, piece: str) -> tuple[int, ...]:
+    def _piece(self, piece: str) -> bytes:
         ids = self.known.get(piece)
         if ids is None:
             if len(self.known) >= CACHE:
                 self.known.clear()
-            ids = self.known[piece] = tuple(t.id for t in self.tokenizer.model.tokenize("".join(map(self.letters.__getitem__, piece.encode()))))
+            found = self.tokenizer.model.tokenize("".join(map(self.letters.__getitem__, piece.encode())))
+            ids = self.known[piece] = array("I", [t.id for t in found]).tobytes()
         return ids
 
-    def _word(self, word: str) -> tuple[int, ...]:
-        if not word or any(map(str.isspace, word[word[0] == "\n" :])):
+    def _word(self, word: str) -> bytes:
+        if not word or len(f".{word[word[0] == '\n' :]}.".split()) > 1:
             raise _OtherSpace
         if len(self.words) >= CACHE:
             self.words.clear()
         found = _PIECE.findall(word if word[:1] == "\n" else " " + word)
-        ids = self.words[word] = tuple(chain.from_iterable(map(self._piece, found)))
+        ids = self.words[word] = b"".join(map(self._piece, found))
         return ids
 
     def encode(self, text: str) -> np.ndarray:
@@ -108,7 +110,7 @@ class WordEncoder:
             # Every line begins a word of its own; the first one's line break goes again.
             try:
                 words = [get(w) or new(w) for w in lined.replace("\n", " \n")[1:].split(" ")]
-                return np.fromiter(chain.from_iterable(words), np.uint32)[1:]
+                return np.frombuffer(b"".join(words), np.uint32)[1:]
             except _OtherSpace:
                 pass
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
