@@ -2,15 +2,17 @@
 
 The most frequent words have outputs of their own, found in two steps: their
 class, then the word within it.  All other words fall into classes by their
-ending; within those they have the share that their count gives them.  Counts
-cover every training document.  The network learns on a bounded sample, dealt
-out to tasks whose weights are averaged after each round.  Scoring carries the
-hidden state from window to window, so a document is scored as a whole.
+ending; within those they have the share that their count gives them.  Both the
+counts and the network learn from every training document.  The documents are
+dealt out to tasks, more of them for more text, whose weights are averaged
+after each round.  Scoring carries the hidden state from window to window, so a
+document is scored as a whole.
 """
 
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterable
 
 import numpy as np
 import pandas as pd
@@ -18,15 +20,19 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailflow.llm.common import bounded_sample, ready, stored
+from retailflow.llm.common import ready, stored
 
-HIDDEN = 24
+HIDDEN = 32
 #: Words with an output of their own: WORD_CLASSES classes of CLASS_WORDS; and classes of the others.
-WORD_CLASSES, CLASS_WORDS, TAIL_CLASSES = 32, 32, 64
+WORD_CLASSES, CLASS_WORDS, TAIL_CLASSES = 64, 32, 64
 WORDS = WORD_CLASSES * CLASS_WORDS
 #: Words whose counts go to every task; those of the others are joined.
 FREQUENT = 100_000
 WINDOW = 32
+#: Tokens that a task learns from in a round, and the rows they are laid out in.
+TASK_TOKENS, WIDTH = 1_000_000, 128
+#: Tasks that add up the weights of all others, so few reach the driver.
+SUMS = 16
 #: The token after the last word. It holds a space, so no word equals it.
 END = b" "
 
@@ -120,18 +126,21 @@ def gradients(w: dict, inputs: np.ndarray, targets: np.ndarray, h: np.ndarray, r
         g["word"][c], g["word_bias"][c] = flat[at].T @ d, d.sum(0)
         back[at] += d @ w["word"][c].T
     back = back.reshape(states.shape)
-    dh = np.zeros_like(h)
+    dh, into = np.zeros_like(h), np.empty((*inputs.shape, 3 * k), h.dtype)
     for t in range(len(inputs) - 1, -1, -1):
         before, z, r, new, b = kept[t]
         dh = dh + back[t]
         dn = dh * (1 - z) * (1 - new * new)
         dz = dh * (before - new) * z * (1 - z)
         dr = dn * b * r * (1 - r)
-        da = np.concatenate([dz, dr, dn], 1)
+        into[t] = np.concatenate([dz, dr, dn], 1)
         db = np.concatenate([dz, dr, dn * r], 1)
-        np.add.at(g["input"], inputs[t], da)
         g["hidden"] += before.T @ db
         dh = dh * z + db @ w["hidden"].T
+    order = np.argsort(inputs, axis=None, kind="stable")
+    ids = inputs.ravel()[order]
+    starts = np.flatnonzero(np.r_[True, np.diff(ids) != 0])
+    g["input"][ids[starts]] = np.add.reduceat(into.reshape(-1, 3 * k)[order], starts)
     return float(loss) / total, g, states[-1]
 
 
@@ -145,19 +154,21 @@ def _by_class(classes: np.ndarray, wanted: np.ndarray):
             yield int(classes[part[0]]), part
 
 
-def train(w: dict, texts: list[np.ndarray], rate: float = 0.01, width: int = 32) -> dict:
-    """One pass of truncated backpropagation over texts laid end to end in ``width`` rows."""
+def train(w: dict, texts: list[np.ndarray], rate: float = 0.01, width: int = WIDTH) -> dict:
+    """One pass of truncated backpropagation over texts laid end to end in
+    ``width`` rows, or down to 8 where a short text would make fewer than 64 steps."""
     w = {k: v.copy() for k, v in w.items()}
     line = np.concatenate(texts)
-    steps = max(1, len(line) // width)
+    width = min(width, max(8, len(line) // (64 * WINDOW)))
+    steps = -(-len(line) // width)
     line = np.resize(line, steps * width).reshape(width, steps).T
-    inputs = np.vstack([np.full((1, width), WORDS + TAIL_CLASSES), line[:-1]])
+    inputs = np.vstack([np.full((1, width), WORDS + TAIL_CLASSES, line.dtype), line[:-1]])
     h = np.zeros((width, HIDDEN), np.float32)
     mean, square = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))
     for i, a in enumerate(range(0, steps, WINDOW), 1):
         part = slice(a, a + WINDOW)
         _, g, h = gradients(w, inputs[part], line[part], h, np.ones_like(line[part], bool))
-        norm = np.sqrt(sum(float((x * x).sum()) for x in g.values()))
+        norm = sum(float((x * x).sum()) for x in g.values()) ** 0.5
         now = rate * min(1.0, i / 20) * (1 - 0.9 * a / steps)
         for k in w:
             x = g[k] * min(1.0, 1.0 / max(norm, 1e-9))
@@ -167,6 +178,15 @@ def train(w: dict, texts: list[np.ndarray], rate: float = 0.01, width: int = 32)
     return w
 
 
+def mean_change(parts: Iterable[tuple[int, bytes]]) -> tuple[int, bytes]:
+    """All tokens and the mean change of ``(tokens, change)``, each counting by its tokens."""
+    total, mean = 0, np.zeros(1)
+    for n, change in parts:
+        total += n
+        mean = mean + (np.frombuffer(change, np.float16) - mean) * (n / total)
+    return total, mean.astype(np.float16).tobytes()
+
+
 def log_likelihoods(w: dict, texts: list[np.ndarray], width: int = 512) -> np.ndarray:
     """Natural log probability of each text's targets, all of a text's windows in a row."""
     out = np.zeros(len(texts))
@@ -215,13 +235,53 @@ def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     )
 
 
+def learn_weights(weights: dict, texts: DataFrame, number: dict[bytes, int], tasks: int, rounds: int) -> dict:
+    """The weights after every row of ``id, text`` was learned from once: each
+    round deals its share of the rows out to ``tasks`` and averages what they learned."""
+    row = [F.col("id"), F.col("text")]
+    schema = "n long, change binary"
+
+    def add(batches):
+        n, mean = mean_change(part for batch in batches for part in zip(batch["n"], batch["change"]))
+        if n:
+            yield pd.DataFrame({"n": [n], "change": [mean]})
+
+    for i in range(rounds):
+        now = weights
+
+        def learn(batches):
+            lines = [
+                np.array([i if (i := number.get(w)) is not None else WORDS + tail_class(w) for w in split(text)], np.int16)
+                for batch in batches
+                for text in batch["text"]
+            ]
+            if lines:
+                trained = train(now, lines)
+                # Changes are small, so half precision is enough for them.
+                change = np.concatenate([(trained[k] - v).ravel() for k, v in now.items()]).astype(np.float16)
+                yield pd.DataFrame({"n": [sum(map(len, lines))], "change": [change.tobytes()]})
+
+        learned = (
+            texts.where(F.pmod(F.xxhash64(F.lit("round"), *row), F.lit(rounds)) == i)
+            .repartition(tasks, *row)
+            .sortWithinPartitions(F.xxhash64(F.lit("order"), *row), "id")
+            .mapInPandas(learn, schema)
+            .repartition(SUMS)
+            .mapInPandas(add, schema)
+        )
+        n, mean = mean_change((r.n, r.change) for r in learned.collect())
+        if n:
+            ends = np.cumsum([v.size for v in now.values()])[:-1]
+            weights = {k: v + part.reshape(v.shape) for (k, v), part in zip(now.items(), np.split(np.frombuffer(mean, np.float16), ends))}
+    return weights
+
+
 def score_documents(
     docs: DataFrame,
     training: DataFrame,
     id_col: str = "doc_id",
     text_col: str = "text",
-    sample_rows: int = 2400,
-    tasks: int = 6,
+    task_tokens: int = TASK_TOKENS,
     rounds: int = 2,
 ) -> DataFrame:
     """``<id_col>, n_tokens, n_known, train_tokens, base_score, score`` for every row.
@@ -254,34 +314,9 @@ def score_documents(
     weights = new_weights(share / max(tokens, 1), tails[:, 0] / max(tokens, 1))
     number = {w: i for i, w in enumerate(own)}
 
-    def targets(words: list[bytes]) -> np.ndarray:
-        return np.array([i if (i := number.get(w)) is not None else WORDS + tail_class(w) for w in words], np.int64)
-
     if tokens:
-        sample = stored(
-            bounded_sample(training.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "id", sample_rows)
-            .withColumn("task", F.pmod(F.xxhash64(F.lit("task"), "id"), F.lit(tasks)))
-            .withColumn("round", F.pmod(F.xxhash64(F.lit("round"), "id"), F.lit(rounds)))
-            .repartition(tasks, "task"),
-            "model-sample",
-        )
-        for i in range(rounds):
-            now = weights
-
-            def learn(rows: pd.DataFrame) -> pd.DataFrame:
-                texts = [targets(split(t)) for t in rows.sort_values("id")["text"]]
-                trained = train(now, texts)
-                return pd.DataFrame({"n": [sum(map(len, texts))], **{k: [v.tobytes()] for k, v in trained.items()}})
-
-            parts = (
-                sample.where(F.col("round") == i)
-                .groupBy("task")
-                .applyInPandas(learn, "n long, " + ", ".join(f"`{k}` binary" for k in weights))
-                .collect()
-            )
-            total = sum(r.n for r in parts)
-            if total:
-                weights = {k: sum(np.frombuffer(r[k], np.float32) * np.float32(r.n / total) for r in parts).reshape(v.shape) for k, v in weights.items()}
+        texts = training.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+        weights = learn_weights(weights, texts, number, -(-tokens // (task_tokens * rounds)), rounds)
 
     known = spark.sparkContext.broadcast((frequent["word"].tolist(), frequent["tail"].to_numpy(np.int16), np.log10(frequent["c"].to_numpy() + 1.0)))
     log_tail = np.log10(tails.sum(1) + 1)

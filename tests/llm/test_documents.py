@@ -218,7 +218,7 @@ def test_likelihoods(spark, corpus):
     docs, _ = corpus
     docs = docs.where("doc_id is null or doc_id <> 903")
     training = docs.where("doc_id % 7 <> 2")
-    got = recurrent.score_documents(docs, training, sample_rows=200).collect()
+    got = recurrent.score_documents(docs, training, task_tokens=2000).collect()
     assert len(got) == docs.count()
     counts, texts = {}, {r.doc_id: r.text for r in docs.collect()}
     for r in training.collect():
@@ -235,6 +235,24 @@ def test_likelihoods(spark, corpus):
     assert {r.score for r in recurrent.score_documents(docs, docs.limit(0)).collect()} == {0.0}
 
 
+def test_every_document_is_learned_from(spark):
+    """The word order of one document in thousands changes the scores, but not the counts."""
+    rng = random.Random(8)
+    rows = [(i, prose(rng, ["the", "river", "stone", "walks", "under"], 8)) for i in range(6000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    backwards = F.when(F.col("doc_id") == 30, F.array_join(F.reverse(F.split("text", " ")), " ")).otherwise(F.col("text"))
+    few = docs.where("doc_id < 5")
+    a, b = (recurrent.score_documents(few, x).orderBy("doc_id").collect() for x in (docs, docs.withColumn("text", backwards)))
+    assert [r.base_score for r in a] == [r.base_score for r in b]
+    assert [r.score for r in a] != [r.score for r in b]
+
+
+def test_mean_change_counts_by_tokens():
+    parts = [(n, np.full(3, v, np.float16).tobytes()) for n, v in ((1, 4.0), (3, 8.0))]
+    n, mean = recurrent.mean_change(parts)
+    assert n == 4 and np.frombuffer(mean, np.float16).tolist() == [7.0] * 3
+
+
 def test_windows_carry_the_state():
     w = recurrent.new_weights(np.full(recurrent.WORDS, 1e-4), np.full(recurrent.TAIL_CLASSES, 1e-3))
     w["hidden"] *= 5
