@@ -2,9 +2,9 @@
 
 Texts become templates: numbers, names and units turn into typed
 placeholders.  Windows of benchmark templates are hashed and joined with the
-windows of every document.  Windows in a row make a match, whose placeholders
+windows of every document.  Windows in a row make a match.  Its placeholders
 must be filled consistently: one value of the question always becomes the same
-value in the document.
+value in the document.  Where they are not, the longest parts that are count.
 """
 
 from __future__ import annotations
@@ -75,12 +75,19 @@ def windows(kinds: np.ndarray, size: int = WINDOW) -> tuple[np.ndarray, np.ndarr
     return value, plain[size:] - plain[:n] >= min(LITERAL, size)
 
 
-def consistent(question: list[str], document: list[str], kinds: np.ndarray) -> tuple[bool, int]:
-    """Whether each placeholder value maps to one value throughout, and how many differ."""
-    seen: dict[str, str] = {}
-    slots = np.flatnonzero((kinds == NUMBER) | (kinds == NAME) | (kinds == UNIT)).tolist()
-    fits = all(seen.setdefault(question[i], document[i]) == document[i] for i in slots)
-    return fits, sum(question[i] != document[i] for i in slots)
+def consistent_parts(question: list[str], document: list[str], kinds: np.ndarray) -> list[tuple[int, int]]:
+    """``(start, end)`` of the longest parts in which each placeholder value maps to one value throughout."""
+    parts, start = [], 0
+    last: dict[str, tuple[str, int, int]] = {}  # its value in the document, where last, and where last another
+    for i in np.flatnonzero((kinds == NUMBER) | (kinds == NAME) | (kinds == UNIT)).tolist():
+        value, at, other = last.get(question[i], (document[i], -1, -1))
+        if value != document[i]:
+            other = at
+        last[question[i]] = document[i], i, other
+        if other >= start:
+            parts.append((start, i))
+            start = other + 1
+    return [*parts, (start, len(question))]
 
 
 class Benchmark:
@@ -105,8 +112,18 @@ class Benchmark:
 
     def matches(self, text: str | None, least_tokens: int, least_share: float) -> list[tuple]:
         """``(item_id, tokens, share, changed, start, end)`` of the best match with each question."""
-        spans = None
         tokens = TOKEN.findall(text or "")
+        best: dict[int, tuple] = {}
+        for found in self._parts(tokens, least_tokens, least_share):
+            if found[1] > best.get(found[0], (0, 0))[1]:
+                best[found[0]] = found
+        if not best:
+            return []
+        spans = [m.span() for m in TOKEN.finditer(text)]
+        return [(*found, spans[j][0], spans[j + found[1] - 1][1]) for *found, j in best.values()]
+
+    def _parts(self, tokens: list[str], least_tokens: int, least_share: float) -> list[tuple]:
+        """``(item_id, tokens, share, changed, place)`` of all consistent matches that are long enough."""
         if len(tokens) < WINDOW or not len(self.hashes):
             return []
         kinds = template(tokens)
@@ -124,7 +141,7 @@ class Benchmark:
         fresh = np.r_[True, (np.diff(item) != 0) | (np.diff(here - there) != 0) | (np.diff(here) > WINDOW)]
         starts = np.flatnonzero(fresh)
         ends = np.r_[starts[1:], len(here)] - 1
-        best: dict[int, tuple] = {}
+        found = []
         for a, b in zip(starts.tolist(), ends.tolist()):
             item_id, question, of = self.items[int(item[a])]
             i, j, length = int(there[a]), int(here[a]), int(here[b] - here[a]) + WINDOW
@@ -132,14 +149,17 @@ class Benchmark:
                 i, j, length = i - 1, j - 1, length + 1
             while i + length < len(question) and j + length < len(tokens) and of[i + length] == kinds[j + length]:
                 length += 1
-            share = length / len(question)
-            if share < least_share and length < least_tokens:
+            if length < least_tokens and length / len(question) < least_share:
                 continue
-            fits, changed = consistent(question[i : i + length], tokens[j : j + length], kinds[j : j + length])
-            if fits and length > best.get(item_id, (0, 0))[1]:
-                spans = spans or [m.span() for m in TOKEN.finditer(text)]
-                best[item_id] = (item_id, length, share, changed, spans[j][0], spans[j + length - 1][1])
-        return list(best.values())
+            for start, end in consistent_parts(question[i : i + length], tokens[j : j + length], kinds[j : j + length]):
+                n, q, d = end - start, i + start, j + start
+                # A part needs a plain window of its own.
+                first = a + int(np.searchsorted(here[a : b + 1], d))
+                if first > b or here[first] + WINDOW > d + n or (n < least_tokens and n / len(question) < least_share):
+                    continue
+                changed = sum(x != y for x, y in zip(question[q : q + n], tokens[d : d + n]))
+                found.append((item_id, n, n / len(question), changed, d))
+        return found
 
 
 def benchmark_blocks(benchmark: DataFrame, item_col: str = "item_id", text_col: str = "text"):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from retailflow.llm import recurrent
 from retailflow.llm.components import connected_components
-from retailflow.llm.decontaminate import find_contamination, without_contamination
+from retailflow.llm.decontaminate import NAME, consistent_parts, find_contamination, without_contamination
 from retailflow.llm.jobs import tokenizer_content
 from retailflow.llm.language import fit_language, identify_language
 from retailflow.llm.packing import WordEncoder, choose_cuts, pack_documents
@@ -180,6 +180,25 @@ def test_decontamination(spark):
     assert find_contamination(docs, benchmark.limit(0)).count() == find_contamination(docs.limit(0), benchmark).count() == 0
 
 
+def test_partly_copied_question(spark):
+    """The first sentence is copied; what follows it starts with another capitalised word."""
+    first = "The old miller carries some heavy sacks of grain up to the village every single morning."
+    question = f"{first} The baker pays him for each sack that arrives dry and in good order, but not for any wet ones. How much does he earn?"
+    docs = spark.createDataFrame([(1, f"{first} Our family liked to watch."), (2, "The dog sleeps. Our family liked to watch.")], "doc_id long, text string")
+    (row,) = find_contamination(docs, spark.createDataFrame([(1, question)], "item_id long, text string")).collect()
+    assert row.doc_id == 1 and row.matched_tokens >= 15 and row.changed_slots <= 1
+
+
+def test_consistent_parts_match_brute_force():
+    rng = random.Random(9)
+    for _ in range(300):
+        a, b = ([rng.choice("ABC") for _ in range(9)] for _ in range(2))
+        fits = lambda i, j: all(b[x] == b[y] for x in range(i, j) for y in range(i, j) if a[x] == a[y])
+        every = [(i, j) for i in range(9) for j in range(i + 1, 10) if fits(i, j)]
+        longest = [(i, j) for i, j in every if not any(x <= i and j <= y and (x, y) != (i, j) for x, y in every)]
+        assert consistent_parts(a, b, np.full(9, NAME)) == longest
+
+
 def test_components(spark):
     rng = random.Random(4)
     links = [(rng.randint(0, 400), rng.randint(0, 400)) for _ in range(220)] + [(i, i + 1) for i in range(500, 560)] + [(600, i) for i in range(601, 700)]
