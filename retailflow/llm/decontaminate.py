@@ -5,6 +5,7 @@ placeholders.  Windows of benchmark templates are hashed and joined with the
 windows of every document.  Windows in a row make a match.  Its placeholders
 must be filled consistently: one value of the question always becomes the same
 value in the document.  Where they are not, the longest parts that are count.
+Questions without a window that means something are searched for word for word.
 """
 
 from __future__ import annotations
@@ -51,7 +52,17 @@ class _Kinds(dict):
         return value
 
 
-_KINDS = _Kinds()
+class _Words(dict):
+    """Hash of each token itself."""
+
+    def __missing__(self, token: str) -> int:
+        if len(self) >= CACHE:
+            self.clear()
+        self[token] = value = xxhash.xxh3_64_intdigest(token.encode())
+        return value
+
+
+_KINDS, _WORDS = _Kinds(), _Words()
 _UNIT_HASHES = np.array(sorted(xxhash.xxh3_64_intdigest(u.encode()) for u in UNITS), np.uint64)
 
 
@@ -75,6 +86,11 @@ def windows(kinds: np.ndarray, size: int = WINDOW) -> tuple[np.ndarray, np.ndarr
     return value, plain[size:] - plain[:n] >= min(LITERAL, size)
 
 
+def exact_windows(tokens: list[str], size: int) -> np.ndarray:
+    """Hashes of all windows of ``size`` tokens, placeholders by their values."""
+    return windows(np.fromiter(map(_WORDS.__getitem__, tokens), np.uint64, len(tokens)), size)[0]
+
+
 def consistent_parts(question: list[str], document: list[str], kinds: np.ndarray) -> list[tuple[int, int]]:
     """``(start, end)`` of the longest parts in which each placeholder value maps to one value throughout."""
     parts, start = [], 0
@@ -95,6 +111,8 @@ class Benchmark:
 
     def __init__(self, items: list[tuple[int, str]]):
         self.items = []
+        #: By size: questions without a plain window, by their first tokens.
+        self.exact: dict[int, dict[tuple, list[int]]] = {}
         hashes, item, place = [], [], []
         for i, (item_id, text) in enumerate(items):
             tokens = TOKEN.findall(text or "")
@@ -103,10 +121,13 @@ class Benchmark:
             self.items.append((item_id, tokens, kinds))
             value, plain = windows(kinds) if size == WINDOW else (np.zeros(0, np.uint64), np.zeros(0, bool))
             at = np.flatnonzero(plain)
+            if size and not len(at):
+                self.exact.setdefault(size, {}).setdefault(tuple(tokens[:size]), []).append(i)
             hashes.append(value[at]), place.append(at), item.append(np.full(len(at), i))
         hashes, item, place = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (hashes, item, place))
         order = np.argsort(hashes, kind="stable")
         self.hashes, self.item, self.place = hashes[order], item[order], place[order]
+        self.exact_hashes = {size: np.array([exact_windows(list(x), size)[0] for x in found], np.uint64) for size, found in self.exact.items()}
         self.filter = np.zeros(1 << 22, bool)
         self.filter[self.hashes.astype(np.uint64) & np.uint64((1 << 22) - 1)] = True
 
@@ -114,7 +135,7 @@ class Benchmark:
         """``(item_id, tokens, share, changed, start, end)`` of the best match with each question."""
         tokens = TOKEN.findall(text or "")
         best: dict[int, tuple] = {}
-        for found in self._parts(tokens, least_tokens, least_share):
+        for found in (*self._copies(tokens), *self._parts(tokens, least_tokens, least_share)):
             if found[1] > best.get(found[0], (0, 0))[1]:
                 best[found[0]] = found
         if not best:
@@ -122,6 +143,15 @@ class Benchmark:
         spans = [m.span() for m in TOKEN.finditer(text)]
         return [(*found, spans[j][0], spans[j + found[1] - 1][1]) for *found, j in best.values()]
 
+    def _copies(self, tokens: list[str]):
+        """``(item_id, tokens, share, changed, place)`` of questions that are only searched for word for word."""
+        for size, hashes in self.exact_hashes.items():
+            for j in np.flatnonzero(np.isin(exact_windows(tokens, size), hashes)).tolist():
+                for i in self.exact[size].get(tuple(tokens[j : j + size]), ()):
+                    item_id, question, _ = self.items[i]
+                    if tokens[j : j + len(question)] == question:
+                        yield item_id, len(question), 1.0, 0, j
+
     def _parts(self, tokens: list[str], least_tokens: int, least_share: float) -> list[tuple]:
         """``(item_id, tokens, share, changed, place)`` of all consistent matches that are long enough."""
         if len(tokens) < WINDOW or not len(self.hashes):
@@ -197,8 +227,9 @@ def find_contamination(
     ``least_tokens`` tokens of, and where.
 
     The documents are read once for each block of the benchmark and never
-    shuffled, so a benchmark of any size is covered.  Null texts match nothing,
-    nor do questions of fewer than ``WINDOW`` tokens.
+    shuffled, so a benchmark of any size is covered.  Null texts match nothing.
+    Questions of fewer than ``WINDOW`` tokens, or of hardly any plain words,
+    match only where all their tokens are equal.
     """
     ready(docs.sparkSession)
     kind = docs.schema[id_col].dataType.simpleString()

@@ -199,6 +199,16 @@ def test_consistent_parts_match_brute_force():
         assert consistent_parts(a, b, np.full(9, NAME)) == longest
 
 
+def test_short_and_numeric_questions(spark):
+    """Copies are found, the same pattern with other values is not."""
+    questions = [(1, "What is 17 times 23?"), (2, "12 4 88 Anna 7 19 Bruno 5 61 20"), (3, "minutes in a day")]
+    texts = ["So, What is 17 times 23? Nobody knew.", "What is 18 times 23?", "Row 12 4 88 Anna 7 19 Bruno 5 61 20 end", "Row 12 4 88 Anna 7 19 Bruno 5 61 21 end", "All 1440 minutes in a day", "17"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = find_contamination(docs, spark.createDataFrame(questions, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(0, 1), (2, 2), (4, 3)}
+    assert all(r.matched_share == 1 and r.changed_slots == 0 for r in found)
+
+
 def test_components(spark):
     rng = random.Random(4)
     links = [(rng.randint(0, 400), rng.randint(0, 400)) for _ in range(220)] + [(i, i + 1) for i in range(500, 560)] + [(600, i) for i in range(601, 700)]
