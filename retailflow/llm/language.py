@@ -1,7 +1,7 @@
 """Language identification by sparse multinomial logistic regression.
 
 Texts become TF-IDF vectors of hashed character 1- to 3-grams.  Training deals
-a bounded sample out to several tasks; each follows the regularised leader
+a bounded sample of each language out to several tasks; each follows the regularised leader
 (per-coordinate steps, elastic-net penalty) over its share, and their weights
 are averaged.  A share that none of them saw sets the temperature of the
 probabilities.
@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retailflow.llm.common import bounded_sample, ready, stored
+from retailflow.llm.common import ready, stored
 
 BITS = 15
 SIZE = 1 << BITS
@@ -118,17 +118,21 @@ def fit_language(
     id_col: str = "doc_id",
     text_col: str = "text",
     lang_col: str = "lang",
-    sample_rows: int = 12_000,
+    sample_rows: int = 3_000,
     shares: int = 6,
 ) -> LanguageModel:
-    """Learn from about ``sample_rows`` documents with a known language at most.
-    Without any the model knows no language."""
+    """Learn from about ``sample_rows`` documents of each language at most, and
+    from all of a language with fewer.  Without any the model knows no language."""
     ready(docs.sparkSession)
     known = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")
     )
+    sizes = known.groupBy("lang").agg(F.count(F.lit(1)).alias("rows"))
+    place = F.pmod(F.xxhash64(F.lit("sample"), "id", "text"), F.lit(1 << 52)) / (1 << 52)
     sample = stored(
-        bounded_sample(known, "id", sample_rows)
+        known.join(F.broadcast(sizes), "lang")
+        .where(place * F.col("rows") < sample_rows)
+        .drop("rows")
         .withColumn("share", F.pmod(F.xxhash64(F.lit("share"), "id", "text"), F.lit(shares + 1)).cast("int"))
         .repartition(shares + 1, "share"),
         "language-sample",

@@ -111,6 +111,17 @@ def test_language(spark, corpus):
     assert {r.lang_pred for r in identify_language(docs, nothing).collect()} == {"und"}
 
 
+def test_rare_language_is_learned_in_full(spark):
+    """A dozen documents among thousands; the words are made up."""
+    rng = random.Random(6)
+    words = {"xx": ["the", "river", "stone", "walks"], "yy": ["das", "über", "schön", "wald"], "zz": ["kivo", "żmuq", "qopaj", "ikko"]}
+    rows = [(i, prose(rng, words[lang], 12), lang) for i in range(4000) for lang in ["zz" if i % 333 == 0 else "xx" if i % 2 else "yy"]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = fit_language(docs, sample_rows=60)
+    assert model.languages == ["xx", "yy", "zz"]
+    assert {r.lang_pred for r in identify_language(docs.where("lang = 'zz'"), model).collect()} == {"zz"}
+
+
 def test_word_encoder_equals_tokenizer():
     from tokenizers import Tokenizer
 
