@@ -28,6 +28,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def one_row_each(df: DataFrame, id_col: str, *by: str) -> DataFrame:
+    """``df`` without rows that lack an id; of rows that share one, that with
+    the greatest values of ``by``.  Rows move only if an id occurs twice."""
+    df = df.where(F.col(id_col).isNotNull())
+    if df.groupBy(id_col).count().where("count > 1").isEmpty():
+        return df
+    return df.groupBy(id_col).agg(F.max(F.struct(*by)).alias("_row")).select(id_col, *[F.col("_row")[c].alias(c) for c in by])
+
+
 def bounded_sample(df: DataFrame, id_col: str, rows: int) -> DataFrame:
     """About ``rows`` rows of ``df`` at most, chosen by a hash of the id, so the
     choice depends neither on partitioning nor on row order."""

@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailflow.llm.common import fold, in_fold
+from retailflow.llm.credentials import KINDS, find_credentials
 from retailflow.llm.decontaminate import find_contamination
 from retailflow.llm.language import fit_language, identify_language
 from retailflow.llm.minhash import near_duplicates
 from retailflow.llm.packing import pack_documents
 from retailflow.llm.quality import fit_quality, score_quality
 from retailflow.llm.recurrent import score_documents
+from retailflow.llm.search import ranked_documents
 from retailflow.llm.toxicity import fit_toxicity, score_toxicity
 from retailflow.llm.vectors import near_duplicate_vectors
 from retailflow.llm.warc import read_records, write_archives
@@ -109,3 +111,22 @@ def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.withColumn("held_out", in_fold("doc_id", 7, 2)).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def documents_with_credentials(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the number of credentials that each rule finds, a
+    digest of their places, and the places of all, those of the network included."""
+    found = find_credentials(_read(spark, tables_dir, "documents"))
+    listed = lambda spans: F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)))
+    of = lambda kind: F.filter("findings", lambda s: s.kind == kind)
+    return found.select(
+        "doc_id",
+        *[F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in KINDS[:3]],
+        F.sha2(listed(F.filter("findings", lambda s: s.kind != KINDS[3])), 256).alias("base_sha256"),
+        listed(F.col("findings")).alias("spans"),
+    )
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_documents(_read(spark, tables_dir, "documents"), _read(spark, tables_dir, "benchmark"))
