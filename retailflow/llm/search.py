@@ -23,6 +23,8 @@ from retailflow.llm.common import one_row_each, ready, stored
 
 #: Documents in a shard, queries searched with one copy of the postings, and intervals opened at once.
 SHARD, QUERIES, OPENED = 16_384, 1_000, 64
+#: Texts whose terms a task holds at once.
+READ = 256
 #: ASCII letters in lower case and digits make terms, as do all bytes beyond ASCII.
 _TERM_BYTES = bytes(b if b > 127 else ord(chr(b).lower()) if chr(b).isalnum() else 32 for b in range(256))
 
@@ -36,15 +38,13 @@ def term_counts(rows: DataFrame) -> DataFrame:
     """``id, n, terms, counts`` for ``id, text`` rows: all terms, the distinct ones and how often each occurs."""
 
     def count(batches):
-        for batch in batches:
-            ids, texts = batch.column("id"), batch.column("text").to_pylist()
-            found = [terms(t) for t in texts]
-            counts = [Counter(x) for x in found]
+        for part in (batch.slice(a, READ) for batch in batches for a in range(0, len(batch), READ)):
+            counts = [Counter(terms(text.as_py())) for text in part.column("text")]
             ends = np.r_[0, np.cumsum([len(c) for c in counts])].astype(np.int32)
             words = pa.array([w for c in counts for w in c], pa.binary())
             times = pa.array([x for c in counts for x in c.values()], pa.int64())
             lists = [pa.ListArray.from_arrays(pa.array(ends), x) for x in (words, times)]
-            yield pa.RecordBatch.from_arrays([ids, pa.array([len(x) for x in found], pa.int64()), *lists], ["id", "n", "terms", "counts"])
+            yield pa.RecordBatch.from_arrays([part.column("id"), pa.array([c.total() for c in counts], pa.int64()), *lists], ["id", "n", "terms", "counts"])
 
     return rows.mapInArrow(count, "id long, n long, terms array<binary>, counts array<long>")
 
