@@ -5,8 +5,6 @@ from __future__ import annotations
 import struct
 import zlib
 
-#: Files whose pixels would take more bytes than this count as broken.
-MAX_PIXEL_BYTES = 1 << 30
 _PNG = b"\x89PNG\r\n\x1a\n"
 #: Samples per pixel of each PNG colour type.
 _SAMPLES = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
@@ -33,8 +31,6 @@ def _png_error(data: bytes) -> str | None:
             for x, y, dx, dy in _PASSES if interlaced else ((0, 0, 1, 1),):
                 w, h = (width - x + dx - 1) // dx, (height - y + dy - 1) // dy
                 expected += h * (1 + (w * bits + 7) // 8) if w > 0 and h > 0 else 0
-            if expected > MAX_PIXEL_BYTES:
-                return "too large"
         elif kind == b"IDAT":
             while body and got <= expected:
                 got += len(inflate.decompress(body, 1 << 20))

@@ -10,7 +10,7 @@ single items it collects are bounded by ``average basket size / min_support``.
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth, FPGrowthModel
+from pyspark.ml.fpm import FPGrowth, FPGrowthModel, PrefixSpan
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -90,28 +90,58 @@ def recommend_from_rules(baskets: DataFrame, rules: DataFrame, keys=("customer_i
     return out.select(*keys, "items", F.coalesce(fresh, F.array().cast("array<string>")).alias("prediction"))
 
 
-def co_purchase_edges(item_sets: DataFrame, min_count: int = 10, block: int = 1000) -> DataFrame:
+def purchase_sequences(sales: DataFrame, one_in: int = 10) -> DataFrame:
+    """``items, n_customers, support, confidence``: sequences of two or more
+    articles that at least one in ``one_in`` customers buys on later and later days.
+
+    ``sales`` has ``customer_id, day, article_id``.  Confidence compares with
+    the customers who follow the sequence without its last article.  Articles
+    that too few customers buy are in no such sequence and go first, so what is
+    gathered of a customer is the days with one of the few popular articles.
+    """
+    bought = checkpointed(sales.select("customer_id", "day", "article_id").distinct())
+    n = bought.select("customer_id").distinct().count()
+    popular = bought.select("customer_id", "article_id").distinct().groupBy("article_id").agg(F.count(F.lit(1)).alias("_n"))
+    days = (
+        bought.join(popular.where(F.col("_n") * one_in >= n).select("article_id"), "article_id", "left_semi")
+        .groupBy("customer_id", "day")
+        .agg(F.collect_set("article_id").alias("_items"))
+        .groupBy("customer_id")
+        .agg(F.array_sort(F.collect_list(F.struct("day", "_items"))).alias("_days"))
+        .select(F.col("_days._items").alias("sequence"))
+    )
+    # The share that PrefixSpan tests is of customers with a popular article, so the exact test follows.
+    shown = max(days.count(), 1)
+    span = PrefixSpan(minSupport=max((n / one_in - 0.5) / shown, 0.0), maxPatternLength=1_000)
+    found = span.findFrequentSequentialPatterns(days).where(F.forall("sequence", lambda s: F.size(s) == 1) & (F.col("freq") * one_in >= n))
+    found = checkpointed(found.select(F.flatten("sequence").alias("items"), "freq"))
+    shorter = found.select(F.col("items").alias("_start"), F.col("freq").alias("_before"))
+    return (
+        found.where(F.size("items") > 1)
+        .join(shorter, F.slice("items", F.lit(1), F.size("items") - 1) == F.col("_start"))
+        .select("items", F.col("freq").alias("n_customers"), (F.col("freq") / F.lit(max(n, 1))).alias("support"), (F.col("freq") / F.col("_before")).alias("confidence"))
+    )
+
+
+def co_purchase_edges(bought: DataFrame, min_count: int = 10, block: int = 1000) -> DataFrame:
     """``item_a, item_b, n_baskets, lift`` for item pairs in at least
     ``min_count`` baskets; ``item_a < item_b``.
 
-    ``item_sets`` has one ``items`` array per basket; lift is
+    ``bought`` has distinct ``basket, item`` rows; lift is
     ``n_ab * N / (n_a * n_b)``.  Items in fewer than ``min_count`` baskets are
     in no such pair and go first.  The pairs of each basket are then counted
     directly, and a basket of more than about ``block`` items is joined block
     by block, so that no task holds all of it.
     """
-    rows = checkpointed(
-        item_sets.withColumn("_basket", F.monotonically_increasing_id()).select(
-            "_basket", F.array_distinct("items").alias("items")
-        )
-    )
-    n_baskets = rows.count()
-    items = rows.select("_basket", F.ceil(F.size("items") / block).cast("int").alias("_blocks"), F.explode("items").alias("item"))
-    counts = checkpointed(items.groupBy("item").agg(F.count(F.lit(1)).alias("n_item")).where(F.col("n_item") >= min_count))
+    bought = checkpointed(bought)
+    sizes = checkpointed(bought.groupBy("basket").agg(F.count(F.lit(1)).alias("_size")).withColumn("_basket", F.monotonically_increasing_id()))
+    n_baskets = sizes.count()
+    counts = checkpointed(bought.groupBy("item").agg(F.count(F.lit(1)).alias("n_item")).where(F.col("n_item") >= min_count))
+    blocks = sizes.select("basket", "_basket", F.ceil(F.col("_size") / block).cast("int").alias("_blocks"))
+    items = checkpointed(bought.join(counts.select("item"), "item", "left_semi").join(blocks, "basket").select("_basket", "_blocks", "item"))
     own, other = F.pmod(F.xxhash64("item"), F.col("_blocks")), F.col("_other")
     dealt = (
-        items.join(counts.select("item"), "item", "left_semi")
-        .withColumn("_own", own)
+        items.withColumn("_own", own)
         .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
         .select("_basket", F.least("_own", other).alias("_i"), F.greatest("_own", other).alias("_j"), "_own", "item")
     )

@@ -252,3 +252,32 @@ def channel_sales_mix(raw: DataFrame) -> DataFrame:
     return sales.groupBy("month", "sales_channel_id").agg(
         F.count(F.lit(1)).alias("units"), F.coalesce(F.sum("price"), F.lit(0.0)).alias("revenue")
     )
+
+
+def cohort_retention(raw: DataFrame) -> DataFrame:
+    """``cohort_month, months_since, n_customers, n_active, retention``.
+
+    A customer's cohort is the month of their first purchase.  Every cohort has
+    a row for each month up to the latest of the whole table, also for months in
+    which none of them buys.
+    """
+    active = dated_sales(raw).select("customer_id", F.trunc("day", "month").alias("month")).distinct()
+    first = active.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    months = F.months_between("month", "cohort_month").cast("int")
+    counts = (
+        active.join(first, "customer_id")
+        .groupBy("cohort_month", months.alias("months_since"))
+        .agg(F.count(F.lit(1)).alias("n_active"))
+    )
+    # A row for each cohort and month of business at most from here on.
+    last = F.max(F.add_months("cohort_month", F.col("months_since"))).over(Window.partitionBy())
+    span = F.months_between("_last", "cohort_month").cast("int")
+    grid = (
+        counts.withColumn("_last", last)
+        .where("months_since = 0")
+        .select("cohort_month", F.col("n_active").alias("n_customers"), F.explode(F.sequence(F.lit(0), span)).alias("months_since"))
+    )
+    active_n = F.coalesce("n_active", F.lit(0))
+    return grid.join(counts, ["cohort_month", "months_since"], "left").select(
+        "cohort_month", "months_since", "n_customers", active_n.alias("n_active"), (active_n / F.col("n_customers")).alias("retention")
+    )

@@ -94,7 +94,7 @@ def sold_article_ids(spark: SparkSession, tables_dir: str, out_dir: str | None =
     out = out_dir or job_dir(spark, "sold_article_ids")
     clean = t.normalize_transactions(_raw_transactions(spark, tables_dir))
     write_csv(t.sold_article_ids(clean), out)
-    return read_csv(spark, out, SOLD_ARTICLES_SCHEMA)
+    return read_csv(spark, out, SOLD_ARTICLES_SCHEMA, multiline=True)
 
 
 VALIDATE_FASHION_TRANSACTIONS_SQL = f"""
@@ -375,7 +375,7 @@ def prepare_articles_from_list(spark: SparkSession, articles: DataFrame, sold_pa
     """Article step: read the sold-article list (it must exist), keep sold
     articles, fill text gaps and write the article table."""
     require_path(spark, sold_path, "sold-article list")
-    sold = read_csv(spark, sold_path, SOLD_ARTICLES_SCHEMA)
+    sold = read_csv(spark, sold_path, SOLD_ARTICLES_SCHEMA, multiline=True)
     write_parquet(a.prepare_articles(articles, sold), out)
     return spark.read.parquet(out)
 
@@ -449,3 +449,25 @@ FROM days WHERE day IS NOT NULL GROUP BY 1, 2
 def channel_sales_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly units and revenue per sales channel (1 store, 2 online)."""
     return t.channel_sales_mix(_raw_transactions(spark, tables_dir))
+
+
+CUSTOMER_COHORT_RETENTION_SQL = f"""
+WITH {_SALES_SQL},
+active AS (SELECT DISTINCT customer_id, date_trunc('month', day)::DATE AS month FROM sales),
+joined AS (SELECT customer_id, month, min(month) OVER (PARTITION BY customer_id) AS cohort_month FROM active),
+cohorts AS (SELECT cohort_month, count(DISTINCT customer_id) AS n_customers FROM joined GROUP BY 1),
+grid AS (
+  SELECT c.*, m.i::INTEGER AS months_since
+  FROM cohorts c, range(0, 100000) m(i) WHERE m.i <= datediff('month', c.cohort_month, (SELECT max(month) FROM active))
+)
+SELECT g.cohort_month, g.months_since, g.n_customers, count(j.customer_id) AS n_active,
+       count(j.customer_id)::DOUBLE / g.n_customers AS retention
+FROM grid g LEFT JOIN joined j
+  ON j.cohort_month = g.cohort_month AND datediff('month', j.cohort_month, j.month) = g.months_since
+GROUP BY g.cohort_month, g.months_since, g.n_customers
+"""
+
+
+def customer_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of customers who buy again in each month after their first purchase."""
+    return t.cohort_retention(_raw_transactions(spark, tables_dir))

@@ -1,5 +1,9 @@
 """Basket mining jobs: grocery and fashion frequent itemsets, association
-rules, rule-based suggestions and co-purchase edges."""
+rules, rule-based suggestions, purchase sequences and co-purchase edges.
+
+Jobs given the same ``out_dir`` share baskets and the mined model: jobs that
+report sets or rules mine and save it, suggestions use it if it is there.
+"""
 
 from __future__ import annotations
 
@@ -13,13 +17,15 @@ from retailflow.operators import transactions as t
 from retailflow.plans.common import tables
 from retailflow.plans.fashion import write_transaction_outputs
 from retailflow.sources.sinks import job_dir
-from retailflow.sources.tables import require_path
+from retailflow.sources.tables import is_complete
 
 GROCERY_MIN_SUPPORT = 0.01
 GROCERY_MIN_CONFIDENCE = 0.2
 BASKET_MIN_SUPPORT = 0.005
 BASKET_MIN_CONFIDENCE = 0.1
 CO_PURCHASE_MIN_COUNT = 10
+#: One in so many customers must follow a purchase sequence.
+SEQUENCE_SHARE = 10
 
 
 def _grocery_model(spark: SparkSession, tables_dir: str, out: str) -> FPGrowthModel:
@@ -30,24 +36,24 @@ def _grocery_model(spark: SparkSession, tables_dir: str, out: str) -> FPGrowthMo
     return FPGrowthModel.load(out)
 
 
-def grocery_frequent_itemsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+def grocery_frequent_itemsets(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Product sets in at least one percent of grocery order baskets."""
-    model = _grocery_model(spark, tables_dir, job_dir(spark, "grocery_frequent_itemsets"))
+    model = _grocery_model(spark, tables_dir, f"{out_dir or job_dir(spark, 'grocery_frequent_itemsets')}/model")
     return m.frequent_itemsets(model)
 
 
-def grocery_association_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+def grocery_association_rules(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Single-consequent rules between grocery products (confidence >= 0.2)."""
-    model = _grocery_model(spark, tables_dir, job_dir(spark, "grocery_association_rules"))
+    model = _grocery_model(spark, tables_dir, f"{out_dir or job_dir(spark, 'grocery_association_rules')}/model")
     return m.association_rules(model)
 
 
 def _written_baskets(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
-    """Run the transaction job into ``out`` and read its basket table back."""
+    """The basket table of the transaction job in ``out``, which runs if it hasn't yet."""
     (raw,) = tables(spark, tables_dir, "fashion_transactions")
-    paths = write_transaction_outputs(spark, raw, out)
-    require_path(spark, paths["baskets"], "basket table")
-    return spark.read.parquet(paths["baskets"])
+    if not is_complete(spark, f"{out}/baskets"):
+        write_transaction_outputs(spark, raw, out)
+    return spark.read.parquet(f"{out}/baskets")
 
 
 def _basket_model(spark: SparkSession, baskets: DataFrame, out: str) -> FPGrowthModel:
@@ -56,40 +62,44 @@ def _basket_model(spark: SparkSession, baskets: DataFrame, out: str) -> FPGrowth
     return FPGrowthModel.load(out)
 
 
-def basket_frequent_itemsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+def basket_frequent_itemsets(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Article sets in at least half a percent of customer-day baskets, mined
     from the basket table the transaction job writes."""
-    out = job_dir(spark, "basket_frequent_itemsets")
+    out = out_dir or job_dir(spark, "basket_frequent_itemsets")
     model = _basket_model(spark, _written_baskets(spark, tables_dir, out), f"{out}/model")
     return m.frequent_itemsets(model)
 
 
-def basket_association_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+def basket_association_rules(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Co-purchase rules between articles (confidence >= 0.1); the mined model
     is saved for reuse."""
-    out = job_dir(spark, "basket_association_rules")
+    out = out_dir or job_dir(spark, "basket_association_rules")
     model = _basket_model(spark, _written_baskets(spark, tables_dir, out), f"{out}/model")
     return m.association_rules(model)
 
 
-def recommend_from_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+def recommend_from_rules(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every customer-day basket with the articles its matching rules suggest."""
-    out = job_dir(spark, "recommend_from_rules")
+    out = out_dir or job_dir(spark, "recommend_from_rules")
     baskets = _written_baskets(spark, tables_dir, out)
-    model = _basket_model(spark, baskets, f"{out}/model")
+    saved = is_complete(spark, f"{out}/model/data")
+    model = FPGrowthModel.load(f"{out}/model") if saved else _basket_model(spark, baskets, f"{out}/model")
     return m.recommend_from_rules(baskets, m.association_rules(model))
 
 
+def purchase_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Articles that at least a tenth of all customers buy one after another on
+    different days, to time follow-up offers."""
+    (raw,) = tables(spark, tables_dir, "fashion_transactions")
+    return m.purchase_sequences(t.dated_sales(raw), SEQUENCE_SHARE)
+
+
 def co_purchase_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Article pairs bought by one customer on one day in at least ten baskets,
     with lift."""
     (raw,) = tables(spark, tables_dir, "fashion_transactions")
-    sets = (
-        t.dated_sales(raw)
-        .groupBy("customer_id", "day")
-        .agg(F.collect_set("article_id").alias("items"))
-    )
-    return m.co_purchase_edges(sets, CO_PURCHASE_MIN_COUNT)
+    bought = t.dated_sales(raw).select(F.struct("customer_id", "day").alias("basket"), F.col("article_id").alias("item"))
+    return m.co_purchase_edges(bought.distinct(), CO_PURCHASE_MIN_COUNT)
 
 
 CO_PURCHASE_EDGES_SQL = """

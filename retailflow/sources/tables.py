@@ -90,6 +90,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """True if a finished job wrote the folder ``path``."""
+    return path_exists(spark, f"{path}/_SUCCESS")
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists and is a folder, on any Hadoop file system."""
     fs, hpath = _hadoop_path(spark, path)

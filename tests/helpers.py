@@ -9,6 +9,7 @@ import zlib
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
 from retailflow.sources.tables import SCHEMAS
 
@@ -57,6 +58,12 @@ def png_bytes(pixels: np.ndarray) -> bytes:
     return b"\x89PNG\r\n\x1a\n" + chunk(b"IHDR", header) + chunk(b"IDAT", zlib.compress(bytes(raw))) + chunk(b"IEND", b"")
 
 
+def basket_rows(item_sets):
+    """Distinct ``basket, item`` rows of a table with an ``items`` array for each basket."""
+    rows = item_sets.withColumn("basket", F.monotonically_increasing_id())
+    return rows.select("basket", F.explode("items").alias("item")).distinct()
+
+
 def listing_rows(files: dict[str, bytes]) -> list[tuple]:
     """Rows shaped like the binary file reader's output for ``{path: bytes}``."""
     import datetime

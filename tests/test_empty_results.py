@@ -1,6 +1,6 @@
 """Jobs over tables in which a part of the result has no rows."""
 
-from retailflow.plans import fashion, recommender
+from retailflow.plans import fashion, recommender, segments
 from tests.helpers import frame, write_tables
 
 CUSTOMER = ("c1", None, None, "ACTIVE", "NONE", 30, "p")
@@ -30,3 +30,26 @@ def test_every_row_in_the_hold_out_week(spark, scratch_dir):
 def test_no_valid_day(spark, scratch_dir):
     tables = folder(spark, scratch_dir, [("someday", "c1", "0100000001", 0.1, 1)])
     assert recommender.split_train_validation(spark, tables).count() == 0
+
+
+def test_recommender_without_training_rows(spark, scratch_dir):
+    tables = folder(spark, scratch_dir, [("2021-03-01", "c1", "0100000001", 0.1, 1)])
+    assert recommender.train_implicit_als(spark, tables).columns == ["side", "id", "features"]
+    assert recommender.score_validation_pairs(spark, tables).count() == 0
+    assert recommender.recommend_top12(spark, tables).count() == 0
+    got = recommender.evaluate_recommender_map12(spark, tables).first()
+    assert got.users_evaluated == 0 and got.users_dropped == 1
+    tried = recommender.tune_implicit_als(spark, tables).collect()
+    assert len(tried) == 8 and not any(r.best or r.map_at_12 is not None for r in tried)
+
+
+def test_segments_without_a_valid_day(spark, scratch_dir):
+    tables = folder(spark, scratch_dir, [("someday", "c1", "0100000001", 0.1, 1)])
+    assert segments.customer_segments_kmeans(spark, tables).count() == 0
+    assert segments.segment_profiles(spark, tables).count() == 0
+    assert fashion.customer_cohort_retention(spark, tables).count() == 0
+
+
+def test_sold_id_with_a_line_break_comes_back_whole(spark, scratch_dir):
+    tables = folder(spark, scratch_dir, [("2021-03-01", "c1", "100000001\n", 0.1, 1)])
+    assert [r.article_id for r in fashion.sold_article_ids(spark, tables).collect()] == ["100000001\n"]

@@ -1,7 +1,9 @@
 """Basket mining against brute force."""
 
+import datetime
 import itertools
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from retailflow.operators import grocery as g
 from retailflow.operators import mining as m
 from retailflow.operators import transactions as t
 from tests.conftest import data_root
+from tests.helpers import basket_rows
 
 
 def brute_itemsets(baskets: list[list], min_support: float) -> dict[tuple, int]:
@@ -106,7 +109,7 @@ def test_co_purchase_edges_match_pair_counting(spark):
         for x, y in itertools.combinations(b, 2):
             pair[(x, y)] = pair.get((x, y), 0) + 1
     want = {k: (v, v * n / (single[k[0]] * single[k[1]])) for k, v in pair.items() if v >= 3}
-    got = {(r.item_a, r.item_b): (r.n_baskets, r.lift) for r in m.co_purchase_edges(sets, 3).collect()}
+    got = {(r.item_a, r.item_b): (r.n_baskets, r.lift) for r in m.co_purchase_edges(basket_rows(sets), 3).collect()}
     assert got.keys() == want.keys()
     for k, (cnt, lift) in want.items():
         assert got[k][0] == cnt and got[k][1] == pytest.approx(lift)
@@ -116,7 +119,36 @@ def test_co_purchase_edges_match_pair_counting(spark):
 def test_co_purchase_edges_of_large_baskets(spark, block):
     """Ten equal baskets of 40 items have 780 pairs, whether or not they are split into blocks."""
     baskets = spark.createDataFrame([([f"{i:03d}" for i in range(40)] + [f"only{b}"],) for b in range(10)], "items array<string>")
-    edges = m.co_purchase_edges(baskets, 10, block).collect()
+    edges = m.co_purchase_edges(basket_rows(baskets), 10, block).collect()
     assert len({(r.item_a, r.item_b) for r in edges}) == len(edges) == 780
     assert all(r.n_baskets == 10 and r.lift == 1.0 and r.item_a < r.item_b for r in edges)
-    assert m.co_purchase_edges(baskets.limit(0)).count() == 0
+    assert m.co_purchase_edges(basket_rows(baskets.limit(0))).count() == 0
+
+
+def test_purchase_sequences_equal_brute_force(spark):
+    rng = random.Random(5)
+    day = lambda n: datetime.date(2022, 1, 1) + datetime.timedelta(n)
+    rows = [(f"c{c}", day(rng.randrange(12)), rng.choice("aaabbcd")) for c in range(40) for _ in range(rng.randint(1, 9))]
+    rows += [(f"c{c}", day(0), f"rare{c}") for c in range(40, 50)]
+    bought = {}
+    for customer, when, article in rows:
+        bought.setdefault(customer, {}).setdefault(when, set()).add(article)
+
+    def follows(days, items):
+        at = 0
+        for when in sorted(days):
+            if at < len(items) and items[at] in days[when]:
+                at += 1
+        return at == len(items)
+
+    count = lambda items: sum(follows(days, items) for days in bought.values())
+    want, longer = {}, [(x,) for x in "abcd"]
+    while longer:
+        kept = [s for s in longer if 10 * count(s) >= len(bought)]
+        want |= {s: (count(s), count(s) / len(bought), count(s) / count(s[:-1])) for s in kept if len(s) > 1}
+        longer = [(*s, x) for s in kept for x in "abcd"]
+    sales = spark.createDataFrame(rows + rows[:20], "customer_id string, day date, article_id string")
+    got = {tuple(r["items"]): (r.n_customers, r.support, r.confidence) for r in m.purchase_sequences(sales).collect()}
+    assert got.keys() == want.keys() and len(want) > 10
+    assert all(got[s] == pytest.approx(want[s]) for s in want)
+    assert m.purchase_sequences(sales.limit(0)).count() == 0

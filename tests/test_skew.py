@@ -8,7 +8,7 @@ from retailflow.operators import customers as c
 from retailflow.operators import grocery as g
 from retailflow.operators import mining as m
 from retailflow.operators import transactions as t
-from tests.helpers import frame
+from tests.helpers import basket_rows, frame
 
 HOT = 3000
 
@@ -46,7 +46,7 @@ def test_co_purchase_with_a_huge_basket(spark):
     small = [["a000", "a001"], ["a000", "a001", "a002"], ["a001", "a002"], ["a000", "a002"], ["b1", "b2"], ["b1", "b2"]]
     baskets = [big] + small
     sets = spark.createDataFrame([(b,) for b in baskets], "items array<string>").repartition(3)
-    got = {(r.item_a, r.item_b): r.n_baskets for r in m.co_purchase_edges(sets, 3).collect()}
+    got = {(r.item_a, r.item_b): r.n_baskets for r in m.co_purchase_edges(basket_rows(sets), 3).collect()}
     counts = {}
     for b in baskets:
         for pair in itertools.combinations(sorted(set(b)), 2):
