@@ -1,7 +1,9 @@
 """Web archives with an index that is written along with them.
 
 Each task writes its records to archive files of its own and returns one index
-row for each: file, offset, length, URL and digest.  Reading starts from the
+row for each: file, offset, length, URL and digest.  A record is a gzip member
+of its own, so one can be read without those before it; offset and length are
+those of the compressed bytes.  Reading starts from the
 index: the wanted rows are sorted by place, neighbouring byte ranges become
 one read, and each record is parsed from its range.  A task that runs again
 writes new files, and only the files of finished tasks are in the index.
@@ -10,6 +12,7 @@ writes new files, and only the files of finished tasks are in the index.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import uuid
 from datetime import datetime, timezone
@@ -25,6 +28,8 @@ PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 INDEX = "page_id long, path string, offset long, length long, url string, digest string, payload_bytes long, record_type string, refers_to long"
 #: An archive file is closed once it has this many bytes.
 FILE_BYTES = 256 << 20
+#: Effort of the compression.
+LEVEL = 4
 #: Ranges with smaller gaps are read at once, up to this many bytes.
 GAP_BYTES = 64 << 10
 READ_BYTES = 8 << 20
@@ -81,7 +86,7 @@ def _open(path: str, write: bool = False):
     system, at = fs.FileSystem.from_uri(path)
     if write:
         system.create_dir(at.rsplit("/", 1)[0], recursive=True)
-    return system.open_output_stream(at) if write else system.open_input_file(at)
+    return system.open_output_stream(at, compression=None) if write else system.open_input_file(at)
 
 
 def write_archives(
@@ -135,11 +140,11 @@ def write_archives(
                     if out is None or offset >= FILE_BYTES:
                         if out:
                             out.close()
-                        path, offset = f"{folder}/{uuid.uuid4().hex}.warc", 0
+                        path, offset = f"{folder}/{uuid.uuid4().hex}.warc.gz", 0
                         out = _open(path, write=True)
                     refers = None if pd.isna(refers) else int(refers)
                     sha1 = digest(body)
-                    raw = record(page, url, body, refers, sha1, when)
+                    raw = gzip.compress(record(page, url, body, refers, sha1, when), LEVEL, mtime=0)
                     out.write(raw)
                     rows.append((page, path, offset, len(raw), url, sha1, len(body), "response" if refers is None else "revisit", refers))
                     offset += len(raw)
@@ -185,7 +190,7 @@ def read_records(index: DataFrame) -> DataFrame:
                 part = batch[a : a + 500]
                 rows = []
                 for raw in read_ranges(zip(part["path"], part["offset"].astype(int), part["length"].astype(int))):
-                    row = parse(raw)
+                    row = parse(gzip.decompress(raw))
                     if row["payload"] is not None and (digest(row["payload"]) != row["digest"] or len(row["payload"]) != row["payload_bytes"]):
                         raise ValueError(f"page {row['page_id']}: the payload doesn't match its digest")
                     rows.append(row)

@@ -1,5 +1,6 @@
 """Near duplicates, archives and preference pairs, on rows made up here."""
 
+import gzip
 import random
 
 import numpy as np
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from retailflow.llm import minhash
 from retailflow.llm.preferences import CLOSE, OPEN, preference_pairs
 from retailflow.llm.vectors import near_duplicate_vectors
-from retailflow.llm.warc import digest, read_records, write_archives
+from retailflow.llm.warc import digest, parse, read_ranges, read_records, write_archives
 
 
 def brute_components(items, linked):
@@ -88,6 +89,10 @@ def test_archives_round_trip(spark):
     assert {p: r.refers_to for p, r in got.items()} == {1: None, 2: 1, 3: None, 4: 3, 5: None}
     only = read_records(index.where("page_id = 5")).collect()
     assert len(only) == 1 and bytes(only[0].payload).decode() == pages[4][2]
+    # The record is read from its own range: a whole gzip member.
+    place = index.where("page_id = 5").first()
+    (member,) = read_ranges([(place.path, place.offset, place.length)])
+    assert parse(gzip.decompress(member))["payload"].decode() == pages[4][2] and place.length < len(pages[4][2]) / 5
     assert {r.record_type for r in read_records(write_archives(table, least_bytes=9)).where("page_id < 5").collect()} == {"response", "revisit"}
     assert read_records(write_archives(table.limit(0))).count() == 0
 
