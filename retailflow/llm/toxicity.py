@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -106,40 +107,49 @@ def toxicity(text: Column | str, model: ToxicityModel) -> Column:
 
 
 def _token_counts(examples: DataFrame) -> DataFrame:
-    """``token, toxic, clean, contexts``: documents of either label that hold a
-    token, and a bit set of the neighbours it has in toxic ones.  Copies of a
-    passage repeat its neighbours, so they don't pass for separate evidence."""
+    """``token, context, toxic, clean``: documents of either label that hold
+    a token, and the pairs of neighbours it has in toxic ones as rows of their own."""
 
     def count(batches):
         for batch in batches:
-            toxic: dict[str, list[int]] = {}
-            clean: dict[str, int] = {}
+            toxic: Counter = Counter()
+            clean: Counter = Counter()
+            contexts = set()
             for text, label in zip(batch["text"], batch["label"]):
                 tokens = TOKEN.findall(text.lower())
-                if not label:
-                    for t in set(tokens):
-                        clean[t] = clean.get(t, 0) + 1
-                    continue
-                seen = set()
-                for before, t, after in zip(["", *tokens[:-1]], tokens, [*tokens[1:], ""]):
-                    row = toxic.setdefault(t, [0, 0])
-                    row[1] |= 1 << (sum((before + "\n" + after).encode()) * 37 % 61)
-                    if t not in seen:
-                        seen.add(t)
-                        row[0] += 1
-            yield pd.DataFrame(
-                [(t, n, 0, bits) for t, (n, bits) in toxic.items()] + [(t, 0, n, 0) for t, n in clean.items()],
-                columns=["token", "toxic", "clean", "contexts"],
-            )
+                (toxic if label else clean).update(set(tokens))
+                if label:
+                    contexts.update((t, f"{a} {b}") for a, t, b in zip(["", *tokens[:-1]], tokens, [*tokens[1:], ""]))
+            rows = [(t, None, n, 0) for t, n in toxic.items()] + [(t, None, 0, n) for t, n in clean.items()] + [(*k, 0, 0) for k in contexts]
+            yield pd.DataFrame(rows, columns=["token", "context", "toxic", "clean"])
 
     return (
         examples.select("text", "label")
-        .mapInPandas(count, "token string, toxic long, clean long, contexts long")
-        .groupBy("token")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.bit_count(F.bit_or("contexts")).alias("contexts"))
+        .mapInPandas(count, "token string, context string, toxic long, clean long")
+        .groupBy("token", "context")
+        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     )
 
 
+def _strong_tokens(counts: DataFrame, prior_share: float, z: float, least_weight: float) -> tuple[pd.DataFrame, float]:
+    """``token, clean, weight`` of the tokens that speak for a toxic text, and the clean total.
+
+    A token counts once for each pair of neighbours at most, so copies of a
+    passage don't pass for separate evidence.
+    """
+    tokens = counts.groupBy("token").agg(
+        F.least(F.sum("toxic"), F.count_distinct("context")).cast("double").alias("toxic"), F.sum("clean").cast("double").alias("clean")
+    )
+    n_toxic, n_clean = (float(x or 0) for x in tokens.agg(F.sum("toxic"), F.sum("clean")).first())
+    prior = (F.col("toxic") + F.col("clean")) * prior_share
+    prior_tokens = (n_toxic + n_clean) * prior_share
+    odds = lambda n, total: F.log((n + prior) / F.greatest(F.lit(total + prior_tokens) - n - prior, F.lit(1.0)))
+    spread = F.sqrt(1 / (F.col("toxic") + prior) + 1 / (F.col("clean") + prior))
+    low = odds(F.col("toxic"), n_toxic) - odds(F.col("clean"), n_clean) - z * spread
+    strong = tokens.select("token", "clean", low.alias("weight")).where((F.col("weight") >= least_weight) & F.lit(n_toxic > 0 and n_clean > 0))
+    return strong.toPandas().sort_values("token"), n_clean
+
+
 def _chance_rate(weights: np.ndarray, chance: np.ndarray, background: float) -> float:
     """The positive root of ``sum(chance * exp(rate * score)) = 1``."""
     rest = 1 - chance.sum()
@@ -175,34 +185,19 @@ def fit_toxicity(
     background: float = -0.5,
     z: float = 2.5,
     least_weight: float = 0.7,
-    max_tokens: int = 50_000,
 ) -> ToxicityModel:
-    """Learn from about ``sample_rows`` labelled documents at most.
+    """Learn from about ``sample_rows`` labelled documents at most, which also
+    bounds the words of the model.
 
     ``prior_share`` is the weight of the Dirichlet prior against the counts, and
     ``z`` how many standard deviations of its log-odds a token must stand above
     zero; both keep rare words out that only chance made toxic.  Tokens with a
-    weight below ``least_weight`` say too little to count.  The model keeps the
-    ``max_tokens`` strongest tokens, so its size has a bound.  Without labels
-    of both kinds every document scores the share of toxic labels, or 0.
+    weight below ``least_weight`` say too little to count.  Without labels of
+    both kinds every document scores the share of toxic labels, or 0.
     """
     ready(docs.sparkSession)
     examples = stored(labelled_sample(docs, labels, id_col, text_col, label_col, sample_rows), "toxic-examples")
-    counts = stored(_token_counts(examples), "toxic-tokens")
-    n_toxic, n_clean = (float(x or 0) for x in counts.agg(F.sum(F.least("toxic", F.col("contexts").cast("long"))), F.sum("clean")).first())
-    # Copies count once for each set of neighbours; beyond 40 of 61 bits the set says no more.
-    toxic = F.when(F.col("contexts") < 40, F.least("toxic", F.col("contexts").cast("long"))).otherwise(F.col("toxic")).cast("double")
-    prior = (toxic + F.col("clean")) * prior_share
-    prior_tokens = (n_toxic + n_clean) * prior_share
-    odds = lambda n, total: F.log((n + prior) / F.greatest(F.lit(total + prior_tokens) - n - prior, F.lit(1.0)))
-    low = odds(toxic, n_toxic) - odds(F.col("clean"), n_clean) - z * F.sqrt(1 / (toxic + prior) + 1 / (F.col("clean") + prior))
-    strong = (
-        counts.select("token", "clean", low.alias("weight"))
-        .where((F.col("weight") >= least_weight) & (F.lit(n_toxic > 0) & F.lit(n_clean > 0)))
-        .orderBy(F.desc("weight"), "token")
-        .limit(max_tokens)
-        .toPandas()
-    )
+    strong, n_clean = _strong_tokens(stored(_token_counts(examples), "toxic-tokens"), prior_share, z, least_weight)
     weights = dict(zip(strong["token"], strong["weight"].astype(float)))
     chance = (strong["clean"].to_numpy(float) + 0.5) / max(n_clean, 1.0) / 2
     rate = _chance_rate(strong["weight"].to_numpy(float), chance, background) if weights else 1.0
