@@ -1,17 +1,18 @@
 """Find benchmark questions in documents, also with other numbers and names.
 
 Texts become templates: numbers, names and units turn into typed
-placeholders.  Windows of benchmark templates are hashed and joined with the
-windows of every document.  Windows in a row make a match.  Its placeholders
-must be filled consistently: one value of the question always becomes the same
-value in the document.  Where they are not, the longest parts that are count.
-Questions without a window that means something are searched for word for word.
+placeholders.  A second template keeps names as words in lower case, so that
+copies in another letter case are found too.  The hashed windows of documents
+are joined with those of the questions, and where a text shares a window its
+match with the question is measured.  Placeholders must be filled consistently:
+one value of the question always becomes the same value in the document.  Where
+they are not, the longest parts that are count.  Questions without a window
+that means something are searched for word for word.
 """
 
 from __future__ import annotations
 
 import re
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -19,15 +20,17 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailflow.llm.common import ready
+from retailflow.llm.common import ready, stored
 
 #: Template tokens in a window; at least LITERAL of them must be plain words.
 WINDOW, LITERAL = 8, 3
-#: Windows joined in one pass over the documents; larger benchmarks take several.
-BLOCK = 1_000_000
+#: Windows of documents that no question can have are dropped by a table of 2**FILTER_BITS bits.
+FILTER_BITS = 24
+#: Questions that a document is compared with in one task.
+QUESTIONS = 1_000
 #: A match is a leak from so many tokens on, or from this share of the question.
 LEAST_TOKENS, LEAST_SHARE = 13, 0.5
-#: Tokens whose kind a worker remembers.
+#: Tokens whose hashes a worker remembers from text to text.
 CACHE = 500_000
 
 TOKEN = re.compile(r"\d[\d.,:/]*|[^\W\d_]+")
@@ -40,38 +43,43 @@ NUMBER, NAME, UNIT = (np.uint64(xxhash.xxh3_64_intdigest(x)) for x in (b"<number
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-class _Kinds(dict):
-    """Template hash of each token: a placeholder's, or that of the word itself."""
+#: Rows of hashes: with names as placeholders, with names as words, and every token by its value.
+NAMELESS, FOLDED, EXACT = range(3)
 
-    def __missing__(self, token: str) -> int:
-        if len(self) >= CACHE:
-            self.clear()
-        first = token[0]
-        value = int(NUMBER if first.isdigit() else NAME if first.isupper() else np.uint64(xxhash.xxh3_64_intdigest(token.encode())))
-        self[token] = value
-        return value
 
+class _Hashes(dict):
+    """The place of each token in a table of its hashes; case counts only where it marks a name."""
 
-class _Words(dict):
-    """Hash of each token itself."""
+    rows = np.zeros((3, 1024), np.uint64)
 
     def __missing__(self, token: str) -> int:
-        if len(self) >= CACHE:
+        at = len(self)
+        if at == self.rows.shape[1]:
+            self.rows = np.hstack([self.rows, np.zeros_like(self.rows)])
+        value = np.uint64(xxhash.xxh3_64_intdigest(token.lower().encode()))
+        folded = NUMBER if token[0].isdigit() else value
+        self.rows[:, at] = NAME if token[0].isupper() else folded, folded, value
+        self[token] = at
+        return at
+
+    def of(self, tokens: list[str]) -> np.ndarray:
+        if len(self) > CACHE:
             self.clear()
-        self[token] = value = xxhash.xxh3_64_intdigest(token.encode())
-        return value
+        at = np.fromiter(map(self.__getitem__, tokens), np.int64, len(tokens))
+        return self.rows[:, at]
 
 
-_KINDS, _WORDS = _Kinds(), _Words()
+_HASHES = _Hashes()
 _UNIT_HASHES = np.array(sorted(xxhash.xxh3_64_intdigest(u.encode()) for u in UNITS), np.uint64)
 
 
-def template(tokens: list[str]) -> np.ndarray:
-    """The template hash of each token; a word for a unit counts as one after a number."""
-    kinds = np.fromiter(map(_KINDS.__getitem__, tokens), np.uint64, len(tokens))
-    after = np.flatnonzero(kinds[:-1] == NUMBER) + 1
-    kinds[after[np.isin(kinds[after], _UNIT_HASHES)]] = UNIT
-    return kinds
+def templates(tokens: list[str]) -> np.ndarray:
+    """Hashes of each token in all three forms; a word for a unit counts as one after a number."""
+    found = _HASHES.of(tokens)
+    for kinds in found[:EXACT]:
+        after = np.flatnonzero(kinds[:-1] == NUMBER) + 1
+        kinds[after[np.isin(kinds[after], _UNIT_HASHES)]] = UNIT
+    return found
 
 
 def windows(kinds: np.ndarray, size: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:
@@ -86,9 +94,14 @@ def windows(kinds: np.ndarray, size: int = WINDOW) -> tuple[np.ndarray, np.ndarr
     return value, plain[size:] - plain[:n] >= min(LITERAL, size)
 
 
-def exact_windows(tokens: list[str], size: int) -> np.ndarray:
-    """Hashes of all windows of ``size`` tokens, placeholders by their values."""
-    return windows(np.fromiter(map(_WORDS.__getitem__, tokens), np.uint64, len(tokens)), size)[0]
+def question_windows(found: np.ndarray) -> tuple[np.ndarray, int]:
+    """The hashes under which a question is looked up.  Without a window that
+    means something that is its first exact one, whose size comes second."""
+    hashes = [value[plain] for value, plain in (windows(kinds) for kinds in found[:EXACT])]
+    size = min(WINDOW, found.shape[1])
+    if size and not any(map(len, hashes)):
+        return windows(found[EXACT], size)[0][:1], size
+    return np.unique(np.concatenate(hashes)), 0
 
 
 def consistent_parts(question: list[str], document: list[str], kinds: np.ndarray) -> list[tuple[int, int]]:
@@ -106,74 +119,49 @@ def consistent_parts(question: list[str], document: list[str], kinds: np.ndarray
     return [*parts, (start, len(question))]
 
 
-class Benchmark:
-    """The windows of one block of questions, ready to be looked up."""
-
-    def __init__(self, items: list[tuple[int, str]]):
-        self.items = []
-        #: By size: questions without a plain window, by their first tokens.
-        self.exact: dict[int, dict[tuple, list[int]]] = {}
-        hashes, item, place = [], [], []
-        for i, (item_id, text) in enumerate(items):
-            tokens = TOKEN.findall(text or "")
-            kinds = template(tokens)
-            size = min(WINDOW, len(tokens))
-            self.items.append((item_id, tokens, kinds))
-            value, plain = windows(kinds) if size == WINDOW else (np.zeros(0, np.uint64), np.zeros(0, bool))
-            at = np.flatnonzero(plain)
-            if size and not len(at):
-                self.exact.setdefault(size, {}).setdefault(tuple(tokens[:size]), []).append(i)
-            hashes.append(value[at]), place.append(at), item.append(np.full(len(at), i))
-        hashes, item, place = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (hashes, item, place))
-        order = np.argsort(hashes, kind="stable")
-        self.hashes, self.item, self.place = hashes[order], item[order], place[order]
-        self.exact_hashes = {size: np.array([exact_windows(list(x), size)[0] for x in found], np.uint64) for size, found in self.exact.items()}
-        self.filter = np.zeros(1 << 22, bool)
-        self.filter[self.hashes.astype(np.uint64) & np.uint64((1 << 22) - 1)] = True
-
-    def matches(self, text: str | None, least_tokens: int, least_share: float) -> list[tuple]:
-        """``(item_id, tokens, share, changed, start, end)`` of the best match with each question."""
-        tokens = TOKEN.findall(text or "")
-        best: dict[int, tuple] = {}
-        for found in (*self._copies(tokens), *self._parts(tokens, least_tokens, least_share)):
-            if found[1] > best.get(found[0], (0, 0))[1]:
-                best[found[0]] = found
-        if not best:
-            return []
-        spans = [m.span() for m in TOKEN.finditer(text)]
-        return [(*found, spans[j][0], spans[j + found[1] - 1][1]) for *found, j in best.values()]
-
-    def _copies(self, tokens: list[str]):
-        """``(item_id, tokens, share, changed, place)`` of questions that are only searched for word for word."""
-        for size, hashes in self.exact_hashes.items():
-            for j in np.flatnonzero(np.isin(exact_windows(tokens, size), hashes)).tolist():
-                for i in self.exact[size].get(tuple(tokens[j : j + size]), ()):
-                    item_id, question, _ = self.items[i]
-                    if tokens[j : j + len(question)] == question:
-                        yield item_id, len(question), 1.0, 0, j
-
-    def _parts(self, tokens: list[str], least_tokens: int, least_share: float) -> list[tuple]:
-        """``(item_id, tokens, share, changed, place)`` of all consistent matches that are long enough."""
-        if len(tokens) < WINDOW or not len(self.hashes):
-            return []
-        kinds = template(tokens)
-        value, _ = windows(kinds)
-        at = np.flatnonzero(self.filter[value & np.uint64((1 << 22) - 1)])
-        low, high = np.searchsorted(self.hashes, value[at]), np.searchsorted(self.hashes, value[at], "right")
-        at, low, n = at[high > low], low[high > low], (high - low)[high > low]
+class Question:
+    """A question ready to be compared with documents."""
+
+    def __init__(self, text: str):
+        tokens = TOKEN.findall(text)
+        self.tokens = [t.lower() for t in tokens]
+        self.found = templates(tokens)
+        _, self.exact = question_windows(self.found)
+
+    def best_match(self, tokens: list[str], found: np.ndarray, least_tokens: int, least_share: float) -> tuple | None:
+        """``(tokens, share, changed, place)`` of the longest match in a document, or None.
+        ``tokens`` are in lower case, ``found`` their hashes."""
+        if self.exact:
+            return next(self._copies(tokens, found), None)
+        parts = [x for form in (NAMELESS, FOLDED) for x in self._parts(tokens, found[form], self.found[form], least_tokens, least_share)]
+        return max(parts, key=lambda x: (x[0], -x[2], -x[3]), default=None)
+
+    def _copies(self, tokens: list[str], found: np.ndarray):
+        hashes, _ = windows(found[EXACT], self.exact)
+        first, _ = windows(self.found[EXACT], self.exact)
+        for j in np.flatnonzero(hashes == first[0]).tolist():
+            if tokens[j : j + len(self.tokens)] == self.tokens:
+                yield len(self.tokens), 1.0, 0, j
+
+    def _parts(self, tokens: list[str], kinds: np.ndarray, of: np.ndarray, least_tokens: int, least_share: float):
+        """All consistent matches in one form that are long enough."""
+        (here_hash, _), (hashes, plain) = windows(kinds), windows(of)
+        places = np.flatnonzero(plain)
+        places = places[np.argsort(hashes[places], kind="stable")]
+        low, high = (np.searchsorted(hashes[places], here_hash, side) for side in ("left", "right"))
+        at = np.flatnonzero(high > low)
         if not len(at):
-            return []
-        rows = np.repeat(low - np.r_[0, np.cumsum(n)[:-1]], n) + np.arange(n.sum())
-        here, item, there = np.repeat(at, n), self.item[rows], self.place[rows]
-        # Windows of one question at the same shift follow each other.
-        order = np.lexsort((here, here - there, item))
-        here, item, there = here[order], item[order], there[order]
-        fresh = np.r_[True, (np.diff(item) != 0) | (np.diff(here - there) != 0) | (np.diff(here) > WINDOW)]
-        starts = np.flatnonzero(fresh)
+            return
+        n = (high - low)[at]
+        here = np.repeat(at, n)
+        there = places[np.repeat(low[at] - np.r_[0, np.cumsum(n)[:-1]], n) + np.arange(n.sum())]
+        # Windows at the same shift follow each other.
+        order = np.lexsort((here, here - there))
+        here, there = here[order], there[order]
+        starts = np.flatnonzero(np.r_[True, (np.diff(here - there) != 0) | (np.diff(here) > WINDOW)])
         ends = np.r_[starts[1:], len(here)] - 1
-        found = []
+        question = self.tokens
         for a, b in zip(starts.tolist(), ends.tolist()):
-            item_id, question, of = self.items[int(item[a])]
             i, j, length = int(there[a]), int(here[a]), int(here[b] - here[a]) + WINDOW
             while i and j and of[i - 1] == kinds[j - 1]:  # windows of placeholders only are not looked up
                 i, j, length = i - 1, j - 1, length + 1
@@ -187,29 +175,88 @@ class Benchmark:
                 first = a + int(np.searchsorted(here[a : b + 1], d))
                 if first > b or here[first] + WINDOW > d + n or (n < least_tokens and n / len(question) < least_share):
                     continue
-                changed = sum(x != y for x, y in zip(question[q : q + n], tokens[d : d + n]))
-                found.append((item_id, n, n / len(question), changed, d))
-        return found
-
-
-def benchmark_blocks(benchmark: DataFrame, item_col: str = "item_id", text_col: str = "text"):
-    """The questions as broadcast ``Benchmark`` blocks of about ``BLOCK`` tokens at
-    most; one block at least.  Rows without an id or text are left out, repeated ones count once."""
-    spark = benchmark.sparkSession
-    items = (
-        benchmark.where(F.col(text_col).isNotNull() & F.col(item_col).isNotNull())
-        .select(F.col(item_col).cast("long").alias("item"), F.col(text_col).alias("text"))
+                yield n, n / len(question), sum(x != y for x, y in zip(question[q : q + n], tokens[d : d + n])), d
+
+
+def _questions(benchmark: DataFrame, item_col: str, text_col: str) -> DataFrame:
+    """``item, text, hashes, exact`` for each distinct question with an id and a text."""
+
+    def run(batches):
+        for batch in batches:
+            found = [question_windows(templates(TOKEN.findall(text))) for text in batch["text"]]
+            yield batch.assign(hashes=[x.view(np.int64) for x, _ in found], exact=[size for _, size in found])
+
+    rows = benchmark.select(F.col(item_col).cast("long").alias("item"), F.col(text_col).alias("text")).dropna().distinct()
+    return stored(rows.mapInPandas(run, "item long, text string, hashes array<long>, exact int"), "questions")
+
+
+def _matches(texts: DataFrame, benchmark: DataFrame, item_col: str, text_col: str, least_tokens: int, least_share: float) -> DataFrame:
+    """``digest, item_id, matched_tokens, matched_share, changed_slots, start, end``
+    for a ``text`` column; ``digest`` is the MD5 of the text."""
+    questions = _questions(benchmark, item_col, text_col)
+    sizes = sorted(r.exact for r in questions.where("exact > 0").select("exact").distinct().collect())
+    mask = np.uint64((1 << FILTER_BITS) - 1)
+
+    def fill(batches):
+        table = np.zeros(1 << FILTER_BITS, bool)
+        for batch in batches:
+            for hashes in batch["hashes"]:
+                table[np.asarray(hashes, np.int64).view(np.uint64) & mask] = True
+        yield pd.DataFrame({"bits": [np.packbits(table).tobytes()]})
+
+    # A few tables of fixed size, whatever the size of the benchmark.
+    parts = [np.frombuffer(r.bits, np.uint8) for r in questions.select("hashes").coalesce(8).mapInPandas(fill, "bits binary").collect()]
+    held = texts.sparkSession.sparkContext.broadcast(np.bitwise_or.reduce(parts) if parts else np.zeros((1 << FILTER_BITS) // 8, np.uint8))
+
+    def look_up(batches):
+        table = np.unpackbits(held.value).astype(bool)
+        for batch in batches:
+            kept = []
+            for text in batch["text"]:
+                found = templates(TOKEN.findall(text))
+                hashes = np.concatenate([windows(k)[0] for k in found[:EXACT]] + [windows(found[EXACT], size)[0] for size in sizes])
+                kept.append(np.unique(hashes[table[hashes & mask]]).view(np.int64))
+            batch["hashes"] = kept
+            yield batch[[len(x) > 0 for x in kept]]
+
+    open_ = stored(texts.select("text").dropna().mapInPandas(look_up, "text string, hashes array<long>").select(F.md5("text").alias("digest"), "text", "hashes"), "open-texts")
+    # Equal texts are compared once.
+    open_ = open_.groupBy("digest").agg(F.min(F.struct("text", "hashes")).alias("t")).select("digest", "t.*")
+    blocks = max(1, -(-questions.count() // QUESTIONS))
+    block = F.pmod(F.xxhash64("item", "question"), F.lit(blocks)).alias("block")
+    asked = questions.withColumnRenamed("text", "question").select("item", "question", F.explode("hashes").alias("hash"))
+    shared = (
+        open_.select("digest", F.explode("hashes").alias("hash"))
+        .join(asked, "hash")
+        .select("digest", "item", "question")
         .distinct()
+        .groupBy("digest", block)
+        .agg(F.collect_list(F.struct("item", "question")).alias("questions"))
     )
-    block, size, first = [], 0, True
-    for row in items.orderBy("item", "text").toLocalIterator():
-        block.append((row.item, row.text))
-        size += len(row.text.split())
-        if size >= BLOCK:
-            yield spark.sparkContext.broadcast(Benchmark(block))
-            block, size, first = [], 0, False
-    if block or first:
-        yield spark.sparkContext.broadcast(Benchmark(block))
+    names = ["digest", "item_id", "matched_tokens", "matched_share", "changed_slots", "start", "end"]
+
+    def compare(batches):
+        ready_made: dict[str, Question] = {}
+        for batch in batches:
+            rows = []
+            for digest, text, questions in zip(batch["digest"], batch["text"], batch["questions"]):
+                tokens = TOKEN.findall(text)
+                found, lower = templates(tokens), [t.lower() for t in tokens]
+                spans = None
+                for item, question in ((q["item"], q["question"]) for q in questions):
+                    if len(ready_made) > QUESTIONS:
+                        ready_made.clear()
+                    known = ready_made.get(question) or ready_made.setdefault(question, Question(question))
+                    if best := known.best_match(lower, found, least_tokens, least_share):
+                        spans = spans or [m.span() for m in TOKEN.finditer(text)]
+                        rows.append((digest, item, *best[:3], spans[best[3]][0], spans[best[3] + best[0] - 1][1]))
+            yield pd.DataFrame(rows, columns=names)
+
+    schema = "digest string, item_id long, matched_tokens int, matched_share double, changed_slots int, start int, end int"
+    found = open_.select("digest", "text").join(shared, "digest").select("digest", "text", "questions").mapInPandas(compare, schema)
+    # An item with several texts counts by its best match.
+    best = F.max_by(F.struct(*names[2:]), F.struct("matched_tokens", "matched_share", -F.col("start")))
+    return stored(found.groupBy("digest", "item_id").agg(best.alias("m")).select("digest", "item_id", "m.*"), "contaminated-texts")
 
 
 def find_contamination(
@@ -226,27 +273,14 @@ def find_contamination(
     each document with each question it holds at least ``least_share`` or
     ``least_tokens`` tokens of, and where.
 
-    The documents are read once for each block of the benchmark and never
-    shuffled, so a benchmark of any size is covered.  Null texts match nothing.
+    The windows of documents and questions are joined by hash, whatever the size
+    of either table.  Letter case doesn't matter.  Null texts match nothing.
     Questions of fewer than ``WINDOW`` tokens, or of hardly any plain words,
     match only where all their tokens are equal.
     """
     ready(docs.sparkSession)
-    kind = docs.schema[id_col].dataType.simpleString()
-    schema = f"`{id_col}` {kind}, item_id long, matched_tokens int, matched_share double, changed_slots int, start int, end int"
-    names = [id_col, "item_id", "matched_tokens", "matched_share", "changed_slots", "start", "end"]
-
-    def search(held) -> DataFrame:
-        def run(batches):
-            for batch in batches:
-                rows = [(d, *m) for d, t in zip(batch["id"].astype(object), batch["text"]) for m in held.value.matches(t, least_tokens, least_share)]
-                out = pd.DataFrame(rows, columns=names)
-                out[id_col] = pd.array([None if pd.isna(x) else x for x in out[id_col]], dtype=object)
-                yield out
-
-        return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInPandas(run, schema)
-
-    return reduce(DataFrame.union, map(search, benchmark_blocks(benchmark, item_col, item_text_col)))
+    found = _matches(docs.select(F.col(text_col).alias("text")), benchmark, item_col, item_text_col, least_tokens, least_share)
+    return docs.select(id_col, F.md5(text_col).alias("digest")).join(found, "digest").drop("digest")
 
 
 def without_contamination(
@@ -260,14 +294,6 @@ def without_contamination(
 ) -> DataFrame:
     """The rows of ``docs`` whose text holds no question, with all their columns."""
     ready(docs.sparkSession)
-
-    def clean(held):
-        @F.pandas_udf("boolean")
-        def check(texts: pd.Series) -> pd.Series:
-            return pd.Series([not held.value.matches(t, least_tokens, least_share) for t in texts], dtype=bool)
-
-        return check
-
-    for held in benchmark_blocks(benchmark, item_col, item_text_col):
-        docs = docs.where(clean(held)(F.col(text_col)))
-    return docs
+    found = _matches(docs.select(F.col(text_col).alias("text")), benchmark, item_col, item_text_col, least_tokens, least_share)
+    leaks = found.select(F.col("digest").alias("_leak")).distinct()
+    return docs.join(leaks, F.md5(text_col) == F.col("_leak"), "left_anti")

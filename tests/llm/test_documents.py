@@ -210,6 +210,18 @@ def test_consistent_parts_match_brute_force():
         assert consistent_parts(a, b, np.full(9, NAME)) == longest
 
 
+def test_copies_in_any_letter_case(spark):
+    question = "Alice buys 12 apples and sells 5 apples to her friend near the old market. How many apples does Alice keep?"
+    clean = "Bruno Sells Fresh Bread Near The Station And Nobody Asks How Many Loaves He Keeps For Himself At Night."
+    texts = [question.upper(), question.lower(), question.title(), question.lower().replace("12", "40"), clean, clean.upper()]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, question), (2, "WHAT IS 17 TIMES 23?")], "item_id long, text string")
+    found = {r.doc_id: r for r in find_contamination(docs, benchmark).collect()}
+    assert found.keys() == {0, 1, 2, 3} and all(r.matched_share == 1 for r in found.values())
+    assert [found[i].changed_slots for i in range(4)] == [0, 0, 0, 1]
+    assert {r.doc_id for r in without_contamination(docs, benchmark).collect()} == {4, 5}
+
+
 def test_short_and_numeric_questions(spark):
     """Copies are found, the same pattern with other values is not."""
     questions = [(1, "What is 17 times 23?"), (2, "12 4 88 Anna 7 19 Bruno 5 61 20"), (3, "minutes in a day")]
