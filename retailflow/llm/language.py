@@ -27,9 +27,7 @@ _LETTERS: list[np.ndarray] = []
 def _letters() -> np.ndarray:
     """Whether each code point is a letter; built once per worker."""
     if not _LETTERS:
-        table = np.zeros(0x110000, bool)
-        table[: 0x32000] = [chr(i).isalpha() for i in range(0x32000)]  # no letters lie above
-        _LETTERS.append(table)
+        _LETTERS.append(np.fromiter((chr(i).isalpha() for i in range(0x110000)), bool, 0x110000))
     return _LETTERS[0]
 
 
@@ -119,15 +117,20 @@ def fit_language(
     text_col: str = "text",
     lang_col: str = "lang",
     sample_rows: int = 3_000,
-    shares: int = 6,
+    task_rows: int = 2_000,
 ) -> LanguageModel:
     """Learn from about ``sample_rows`` documents of each language at most, and
-    from all of a language with fewer.  Without any the model knows no language."""
+    from all of a language with fewer.  Without any the model knows no language.
+
+    The sample is dealt out to at least six tasks of about ``task_rows``
+    documents each, so more languages make more tasks, not larger ones."""
     ready(docs.sparkSession)
     known = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")
     )
-    sizes = known.groupBy("lang").agg(F.count(F.lit(1)).alias("rows"))
+    sizes = stored(known.groupBy("lang").agg(F.count(F.lit(1)).alias("rows")), "language-sizes")
+    sampled = sizes.agg(F.sum(F.least("rows", F.lit(sample_rows)))).first()[0] or 0
+    shares = max(6, -(-sampled // task_rows))
     place = F.pmod(F.xxhash64(F.lit("sample"), "id", "text"), F.lit(1 << 52)) / (1 << 52)
     sample = stored(
         known.join(F.broadcast(sizes), "lang")

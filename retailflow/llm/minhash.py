@@ -10,7 +10,8 @@ Within a bucket documents are compared with a few pivots at first.  What those
 links join needs no further comparison, so a large group of near copies costs a
 few comparisons for each member.  Between documents that share a bucket but
 still lie in different components, every pair that shares a rare shingle is
-compared at the end, so no link between components is lost.
+compared at the end.  So a link is lost only where its signatures mislead, which
+a pair at the limit does with a chance of at most ``MISS``.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ WORDS = 5
 PERMUTATIONS, BANDS = 128, 32
 #: Signature values compared before each look at the posterior.
 STEP = 16
+#: Chance that a pair just similar enough is dropped, over all looks together.
 MISS = 1e-3
 PIVOTS = 2
 #: Entries of the table that says how common shingles are.
@@ -66,8 +68,9 @@ def signature(values: np.ndarray) -> np.ndarray:
 
 def least_matches(threshold: float, miss: float = MISS, step: int = STEP) -> np.ndarray:
     """How many of the first ``step, 2 * step, ...`` signature values must agree
-    for the posterior chance of ``threshold`` similarity to be ``miss`` or more,
-    with all similarities equally likely beforehand."""
+    for the posterior chance of ``threshold`` similarity to be high enough, with
+    all similarities equally likely beforehand.  Each look has an equal part of ``miss``."""
+    miss *= step / PERMUTATIONS
     s = (np.arange(20_000) + 0.5) / 20_000
     out = []
     for n in range(step, PERMUTATIONS + 1, step):

@@ -1,6 +1,7 @@
 """Near duplicates, archives and preference pairs, on rows made up here."""
 
 import gzip
+import math
 import random
 
 import numpy as np
@@ -58,6 +59,22 @@ def test_shingles_by_hand():
     assert len(minhash.shingles("x " * 50)) == 1
 
 
+def test_pruning_keeps_its_promise():
+    """The exact chance that a pair at the limit fails one of the looks, and that a dissimilar one passes all."""
+    least = minhash.least_matches(0.75)
+    step = minhash.STEP
+
+    def survives(similarity):
+        one = np.array([math.comb(step, k) * similarity**k * (1 - similarity) ** (step - k) for k in range(step + 1)])
+        agreed = np.ones(1)
+        for need in least:
+            agreed = np.convolve(agreed, one)
+            agreed[:need] = 0
+        return agreed.sum()
+
+    assert 1 - survives(0.75) <= minhash.MISS and survives(0.5) < 0.01
+
+
 def test_near_duplicate_vectors(spark):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(60, 16))

@@ -11,7 +11,7 @@ from retailflow.llm import recurrent
 from retailflow.llm.components import connected_components
 from retailflow.llm.decontaminate import NAME, consistent_parts, find_contamination, without_contamination
 from retailflow.llm.jobs import tokenizer_content
-from retailflow.llm.language import fit_language, identify_language
+from retailflow.llm.language import fit_language, gram_counts, identify_language
 from retailflow.llm.packing import WordEncoder, choose_cuts, pack_documents
 from retailflow.llm.quality import FEATURES, fit_additive, fit_quality, score_quality, text_features
 from retailflow.llm.toxicity import fit_toxicity, maximal_segments, score_toxicity
@@ -111,6 +111,11 @@ def test_language(spark, corpus):
     assert {r.lang_pred for r in identify_language(docs, nothing).collect()} == {"und"}
 
 
+def test_every_letter_counts():
+    assert all(gram_counts(text) is not None for text in ("a", "\u0905", "\U00020000", "\U000323af"))
+    assert gram_counts("12 \U0001f600 !") is None
+
+
 def test_rare_language_is_learned_in_full(spark):
     """A dozen documents among thousands; the words are made up."""
     rng = random.Random(6)
