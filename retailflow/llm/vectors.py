@@ -4,10 +4,13 @@ Vectors of a label are assigned to the nearest of its pivots and to all others
 that are nearly as near, so that shards overlap.  Each shard builds a flat
 graph in which a vector links to near ones that no chosen neighbour already
 covers.  Adjacency lists of a vector are united over its shards.  Every vector
-is then searched once: greedily from the medoids of its home shard, and on
+is then searched in all of its shards: greedily from their medoids, and on
 through all that lies in range.  Each shard audits its search against brute
 force on a few queries and searches longer if too much was missed.  Links are
 confirmed in double precision.
+
+Two near vectors meet if either is in the home shard of the other, and then
+each counts the other once.  A label that fits into one shard needs no pivots.
 """
 
 from __future__ import annotations
@@ -136,12 +139,12 @@ def near_duplicate_vectors(
     distinct = stored(usable.groupBy("of", "x").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")), "distinct-vectors")
     copies = usable.join(distinct.where("copies > 1").select("of", "x", F.col("id").alias("first")), ["of", "x"]).where("id != first").select("id", "first")
 
-    sizes = {(r["of"].label, r["of"].size): r["n"] for r in distinct.groupBy("of").agg(F.count(F.lit(1)).alias("n")).collect()}
-    total = max(sum(sizes.values()), 1)
-    shard = max(SHARD, total / PIVOTS)
+    sizes = stored(distinct.groupBy("of").agg(F.count(F.lit(1)).alias("n"), F.min_by("x", "id").alias("x")), "label-sizes")
+    shard = max(SHARD, (sizes.agg(F.sum("n")).first()[0] or 0) / PIVOTS)
+    large = sizes.where(F.col("n") > shard)  # so there are fewer of them than PIVOTS
     chance = F.pmod(F.xxhash64(F.lit("pivot"), "id"), F.lit(1 << 40)) < int((1 << 40) / shard)
-    # One pivot for each label at least, so every vector has a shard.
-    sampled = distinct.where(chance).select("of", "x").unionByName(distinct.groupBy("of").agg(F.min_by("x", "id").alias("x")))
+    # One pivot for each large label at least, so every vector has a shard.
+    sampled = distinct.where(chance).join(large.select("of"), "of", "left_semi").select("of", "x").unionByName(large.select("of", "x"))
     pivots: dict[tuple, list] = {}
     for r in sampled.orderBy("of", "x").toLocalIterator():
         pivots.setdefault((r["of"].label, r["of"].size), []).append(r.x)
@@ -162,15 +165,14 @@ def near_duplicate_vectors(
                     shards[i] = (o[:n] + first[key]).tolist()
             yield batch[["id", "copies", "x"]].assign(shards=shards)
 
-    assigned = stored(
-        distinct.select("id", "copies", "x", "of.label", "of.size").mapInPandas(assign, "id long, copies long, x array<double>, shards array<int>"),
-        "assigned-vectors",
-    )
-    placed = assigned.select("id", "copies", "x", F.explode("shards").alias("shard"))
-    # Crowded shards are dealt out to several tasks; queries visit each of them.
+    schema = "id long, copies long, x array<double>, shards array<long>"
+    of_large = distinct.join(large.select("of"), "of", "left_semi").select("id", "copies", "x", "of.label", "of.size").mapInPandas(assign, schema)
+    of_small = distinct.join(large.select("of"), "of", "left_anti").select("id", "copies", "x", F.array(F.xxhash64("of")).alias("shards"))
+    assigned = stored(of_large.unionByName(of_small), "assigned-vectors")
+    placed = assigned.select("id", "copies", "x", "shards", F.explode("shards").alias("shard"))
+    # Crowded shards are dealt out to several tasks, vectors and queries alike, and each part of the one meets each of the other.
     counts = placed.groupBy("shard").agg(F.count(F.lit(1)).alias("n")).select("shard", F.ceil(F.col("n") / PART).cast("int").alias("parts"))
-    counts = F.broadcast(counts)  # at most a row for each pivot
-    placed = placed.join(counts, "shard").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")).drop("parts")
+    placed = placed.join(stored(counts, "shard-parts"), "shard").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
 
     def build(part: pd.DataFrame) -> pd.DataFrame:
         part = part.sort_values("id")
@@ -184,13 +186,10 @@ def near_duplicate_vectors(
         .groupBy("id")
         .agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
     )
-    data = placed.join(stored(graph, "vector-graph"), "id")
-    queries = (
-        assigned.select("id", "x", F.element_at("shards", 1).alias("shard"))
-        .join(counts, "shard")
-        .select("id", F.lit(0).cast("long").alias("copies"), "x", "shard", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
-        .withColumn("near", F.lit(None).cast("array<long>"))
-    )
+    every = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    data = placed.withColumn("asked", every).join(stored(graph, "vector-graph"), "id").drop("parts")
+    queries = placed.withColumnRenamed("part", "asked").withColumn("part", every).drop("parts")
+    queries = queries.withColumn("copies", F.lit(0).cast("long")).withColumn("near", F.lit(None).cast("array<long>"))
 
     def search(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("id")
@@ -216,7 +215,13 @@ def near_duplicate_vectors(
             sure[a : a + (1 << 17)] = np.einsum("ij,ij->i", wanted[who[a : a + (1 << 17)]], exact[what[a : a + (1 << 17)]]) >= least
         sure &= asked[who] != ids[what]
         who, what = who[sure], what[sure]
-        n = np.bincount(who, data["copies"].to_numpy()[what], len(asked)).astype(np.int64)
+        # A link counts in the found vector's home, or else in that of the query.
+        here = rows["shard"].iloc[0]
+        home = np.array([s[0] for s in data["shards"]])
+        width = queries["shards"].map(len).max()
+        visits = np.array([[*s, *[s[0]] * (width - len(s))] for s in queries["shards"]])
+        counted = (home[what] == here) | ((visits[who, 0] == here) & (visits[who] != home[what, None]).all(1))
+        n = np.bincount(who[counted], data["copies"].to_numpy()[what[counted]], len(asked)).astype(np.int64)
         # The links of this part as one star for each of its components.
         nodes, place = np.unique(np.r_[asked, ids], return_inverse=True)
         a, b = place[who], place[len(asked) + what]
@@ -232,7 +237,7 @@ def near_duplicate_vectors(
         return pd.DataFrame({"id": np.r_[asked, nodes[others]], "n": np.r_[n, np.zeros(len(others), np.int64)], "root": np.r_[asked, nodes[root[others]]]})
 
     both = data.unionByName(queries)
-    found = stored(both.groupBy("shard", "part").applyInPandas(search, "id long, n long, root long"), "vector-links")
+    found = stored(both.groupBy("shard", "part", "asked").applyInPandas(search, "id long, n long, root long"), "vector-links")
     components = connected_components(found.where("id != root"), "id", "root").toDF("first", "component")
     links = found.groupBy("id").agg(F.sum("n").alias("n")).join(distinct.select("id", "copies"), "id")
     links = links.select(F.col("id").alias("first"), (F.col("n") + F.col("copies") - 1).alias("n_links"))

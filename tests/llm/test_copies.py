@@ -7,7 +7,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from retailflow.llm import minhash
+from retailflow.llm import minhash, vectors
 from retailflow.llm.preferences import CLOSE, OPEN, preference_pairs
 from retailflow.llm.vectors import near_duplicate_vectors
 from retailflow.llm.warc import digest, parse, read_ranges, read_records, write_archives
@@ -93,6 +93,20 @@ def test_near_duplicate_vectors(spark):
     assert near_duplicate_vectors(table.limit(0)).count() == 0
 
 
+def test_links_across_shards_count_on_both_sides(spark, monkeypatch):
+    """Pairs of near vectors over many shards, and one group that fills several parts of its shard."""
+    monkeypatch.setattr(vectors, "SHARD", 100)
+    monkeypatch.setattr(vectors, "PART", 150)
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(900, 24))
+    x = np.vstack([x, x + 0.25 * rng.normal(size=x.shape), x[0] + 0.02 * rng.normal(size=(400, 24))])
+    table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x)], "vec_id long, embedding array<double>, label int")
+    found = np.array([r.n_links for r in near_duplicate_vectors(table).orderBy("vec_id").collect()])
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    near = (x @ x.T >= 0.93).sum(1) - 1
+    assert (found <= near).all() and found.sum() >= 0.99 * near.sum() and (found < near).mean() < 0.02
+
+
 def test_archives_round_trip(spark):
     pages = [(1, "http://a.example/x y", "<p>ä</p>"), (2, None, "<p>ä</p>"), (3, "http://b.example/\r\nWARC: forged", ""), (4, "u", None), (5, "u", "x\r\n\r\nWARC/1.1\r\n" * 500), (5, "u", "x\r\n\r\nWARC/1.1\r\n" * 500), (None, "u", "z")]
     table = spark.createDataFrame(pages, "page_id long, url string, html string").withColumn("digest", F.lit("?"))
