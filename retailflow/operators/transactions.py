@@ -281,3 +281,31 @@ def cohort_retention(raw: DataFrame) -> DataFrame:
     return grid.join(counts, ["cohort_month", "months_since"], "left").select(
         "cohort_month", "months_since", "n_customers", active_n.alias("n_active"), (active_n / F.col("n_customers")).alias("retention")
     )
+
+
+def article_markdowns(raw: DataFrame) -> DataFrame:
+    """``article_id, regular_price, units, markdown_units, discount_value,
+    deepest_discount``: what each article sold below its regular price.
+
+    The regular price is the one charged on most distinct days, the higher one
+    on a tie.  Rows without a valid day or a finite price above 0 don't count.
+    After the first aggregate only one row per article and price is left, so a
+    bestseller is as cheap as any other article.
+    """
+    # NaN counts as larger than infinity in comparisons.
+    priced = dated_sales(raw).where((F.col("price") > 0) & (F.col("price") < float("inf")) & F.col("article_id").isNotNull())
+    prices = priced.groupBy("article_id", "price").agg(
+        F.count(F.lit(1)).alias("units"), F.count_distinct("day").alias("n_days")
+    )
+    regular = prices.groupBy("article_id").agg(F.max(F.struct("n_days", "price"))["price"].alias("regular_price"))
+    below = F.col("price") < F.col("regular_price")
+    return (
+        prices.join(regular, "article_id")
+        .groupBy("article_id", "regular_price")
+        .agg(
+            F.sum("units").alias("units"),
+            F.sum(F.when(below, F.col("units")).otherwise(0)).alias("markdown_units"),
+            F.sum(F.when(below, F.col("units") * (F.col("regular_price") - F.col("price"))).otherwise(0.0)).alias("discount_value"),
+            F.max(F.when(below, 1 - F.col("price") / F.col("regular_price")).otherwise(0.0)).alias("deepest_discount"),
+        )
+    )

@@ -471,3 +471,25 @@ GROUP BY g.cohort_month, g.months_since, g.n_customers
 def customer_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of customers who buy again in each month after their first purchase."""
     return t.cohort_retention(_raw_transactions(spark, tables_dir))
+
+
+ARTICLE_MARKDOWNS_SQL = """
+WITH sales AS (
+  SELECT CASE WHEN regexp_full_match(t_dat, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(t_dat AS DATE) END AS day,
+         lpad(article_id, 10, '0') AS article_id, price
+  FROM fashion_transactions WHERE price > 0 AND isfinite(price)
+),
+regular AS (
+  SELECT article_id, price AS regular_price FROM sales WHERE day IS NOT NULL GROUP BY article_id, price
+  QUALIFY row_number() OVER (PARTITION BY article_id ORDER BY count(DISTINCT day) DESC, price DESC) = 1
+)
+SELECT article_id, regular_price, count(*) AS units, count(*) FILTER (price < regular_price) AS markdown_units,
+       coalesce(sum(regular_price - price) FILTER (price < regular_price), 0.0) AS discount_value,
+       coalesce(max(1 - price / regular_price) FILTER (price < regular_price), 0.0) AS deepest_discount
+FROM sales JOIN regular USING (article_id) WHERE day IS NOT NULL GROUP BY article_id, regular_price
+"""
+
+
+def article_markdowns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each article's regular price, and how much was sold below it at what cost."""
+    return t.article_markdowns(_raw_transactions(spark, tables_dir))
