@@ -14,9 +14,9 @@ import inspect
 import logging
 import sys
 
-from retailflow.plans import fashion, grocery, images, mining, next_basket, recommender, segments, streams
+from retailflow.plans import demand, fashion, grocery, images, mining, next_basket, recommender, segments, streams
 
-_MODULES = [grocery, next_basket, fashion, segments, mining, recommender, images, streams]
+_MODULES = [grocery, next_basket, fashion, demand, segments, mining, recommender, images, streams]
 
 
 def available_jobs() -> dict:

@@ -101,6 +101,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
+def finished_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path`` that a finished job wrote, sorted."""
+    fs, hpath = _hadoop_path(spark, f"{path}/*/_SUCCESS")
+    return sorted(s.getPath().getParent().getName() for s in fs.globStatus(hpath) or [])
+
+
 def require_path(spark: SparkSession, path: str, what: str = "input") -> str:
     """Raise ``FileNotFoundError`` when a job input is missing, instead of
     printing a message and carrying on."""

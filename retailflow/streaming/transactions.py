@@ -82,36 +82,38 @@ def current_rows(spark: SparkSession, log_table: str, keys: list[str]) -> DataFr
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
-def start_customer_day_baskets(
-    stream: DataFrame, log_table: str, checkpoint: str, available_now: bool = True, interval: str | None = None
-) -> StreamingQuery:
-    """Keep customer-day baskets (two or more rows) current as rows arrive."""
+def changed_baskets(stream: DataFrame) -> DataFrame:
+    """Customer-day baskets (two or more rows) that arriving rows add or change."""
     clean = normalize_transactions(stream).withColumn("_event", F.col("t_dat_date").cast("timestamp"))
-    baskets = (
+    return (
         clean.withWatermark("_event", LATENESS)
         .groupBy("customer_id", "_event")
         .agg(F.array_sort(F.collect_list("article_id")).alias("items"))
         .where(F.size("items") >= 2)
         .select("customer_id", F.col("_event").cast("date").alias("t_dat_date"), "items")
     )
+
+
+def start_customer_day_baskets(
+    stream: DataFrame, log_table: str, checkpoint: str, available_now: bool = True, interval: str | None = None
+) -> StreamingQuery:
+    """Keep customer-day baskets (two or more rows) current as rows arrive."""
     writer = (
-        baskets.writeStream.outputMode("update")
+        changed_baskets(stream).writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(_upsert_log(log_table))
     )
     return _trigger(writer, available_now, interval).start()
 
 
-def start_daily_article_sales(
-    stream: DataFrame, log_table: str, checkpoint: str, available_now: bool = True, interval: str | None = None
-) -> StreamingQuery:
-    """Keep daily units and revenue per article current as rows arrive."""
+def changed_article_sales(stream: DataFrame) -> DataFrame:
+    """Daily units and revenue of the articles and days that arriving rows touch."""
     clean = (
         normalize_transactions(stream)
         .where(F.col("t_dat_date").isNotNull())
         .withColumn("_event", F.col("t_dat_date").cast("timestamp"))
     )
-    sales = (
+    return (
         clean.withWatermark("_event", LATENESS)
         .groupBy("_event", "article_id")
         .agg(F.count(F.lit(1)).alias("units"), F.sum("price").alias("revenue"))
@@ -122,8 +124,14 @@ def start_daily_article_sales(
             F.coalesce(F.col("revenue"), F.lit(0.0)).alias("revenue"),
         )
     )
+
+
+def start_daily_article_sales(
+    stream: DataFrame, log_table: str, checkpoint: str, available_now: bool = True, interval: str | None = None
+) -> StreamingQuery:
+    """Keep daily units and revenue per article current as rows arrive."""
     writer = (
-        sales.writeStream.outputMode("update")
+        changed_article_sales(stream).writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(_upsert_log(log_table))
     )
