@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailflow.sources.sinks import job_dir, ship_package
+from retailflow.sources import sinks
+from retailflow.sources.sinks import ship_package
 
 
 def fold(id_col: str | Column, folds: int) -> Column:
@@ -22,10 +23,7 @@ def in_fold(id_col: str | Column, folds: int, held: int) -> Column:
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the shared folder and read back, so that later
     steps neither recompute it nor depend on one executor's disk."""
-    spark = df.sparkSession
-    path = job_dir(spark, f"llm-{name}")
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return sinks.stored(df, f"llm-{name}")
 
 
 def one_row_each(df: DataFrame, id_col: str, *by: str) -> DataFrame:

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from retailflow.sources.sinks import checkpointed
 
+#: Id tables of up to this many keys are sent to every task.
+SENT_IDS = 2_000_000
+
 
 def dense_index(keys: DataFrame, key: str, id_col: str, num_partitions: int | None = None) -> DataFrame:
     """``key, id_col``: 0-based positions of the distinct non-null ``key`` values
@@ -49,3 +52,9 @@ def dense_index(keys: DataFrame, key: str, id_col: str, num_partitions: int | No
     return numbered.join(F.broadcast(offsets), "_part").select(
         F.col(key), (F.col("_offset") + F.col("_pos")).cast("int").alias(id_col)
     )
+
+
+def join_ids(rows: DataFrame, ids: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """``rows`` with the ids of their ``key``.  An id table of moderate length
+    goes to the rows, so that a large table with hot keys stays where it is."""
+    return rows.join(F.broadcast(ids) if ids.count() <= SENT_IDS else ids, key, how)

@@ -14,7 +14,11 @@ from pyspark.ml.fpm import FPGrowth, FPGrowthModel, PrefixSpan
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailflow.sources.sinks import checkpointed
+from retailflow.operators.indexing import dense_index, join_ids
+from retailflow.sources.sinks import checkpointed, stored
+
+#: Item pairs that one task counts, so that its table of counts fits in memory.
+PAIRS_PER_TASK = 2_000_000
 
 
 def fit_fpgrowth(
@@ -127,37 +131,39 @@ def co_purchase_edges(bought: DataFrame, min_count: int = 10, block: int = 1000)
     """``item_a, item_b, n_baskets, lift`` for item pairs in at least
     ``min_count`` baskets; ``item_a < item_b``.
 
-    ``bought`` has distinct ``basket, item`` rows; lift is
-    ``n_ab * N / (n_a * n_b)``.  Items in fewer than ``min_count`` baskets are
-    in no such pair and go first.  The pairs of each basket are then counted
-    directly, and a basket of more than about ``block`` items is joined block
-    by block, so that no task holds all of it.
+    ``bought`` has ``basket, item`` rows, of which repeats count once; lift is
+    ``n_ab * N / (n_a * n_b)``.  Items in fewer than ``min_count`` rows are in no
+    such pair and go first.  The others are numbered from the most frequent on.
+    Each item of a basket then travels with the more frequent ones beside it, at
+    most ``block`` at a time, to the task that counts all pairs of that item.  So
+    pairs are never shuffled themselves, and no item gathers too many of them.
     """
-    bought = checkpointed(bought)
-    sizes = checkpointed(bought.groupBy("basket").agg(F.count(F.lit(1)).alias("_size")).withColumn("_basket", F.monotonically_increasing_id()))
-    n_baskets = sizes.count()
-    counts = checkpointed(bought.groupBy("item").agg(F.count(F.lit(1)).alias("n_item")).where(F.col("n_item") >= min_count))
-    blocks = sizes.select("basket", "_basket", F.ceil(F.col("_size") / block).cast("int").alias("_blocks"))
-    items = checkpointed(bought.join(counts.select("item"), "item", "left_semi").join(blocks, "basket").select("_basket", "_blocks", "item"))
-    own, other = F.pmod(F.xxhash64("item"), F.col("_blocks")), F.col("_other")
-    dealt = (
-        items.withColumn("_own", own)
-        .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
-        .select("_basket", F.least("_own", other).alias("_i"), F.greatest("_own", other).alias("_j"), "_own", "item")
-    )
-    a = dealt.withColumnsRenamed({"item": "item_a", "_own": "_own_a"})
-    b = dealt.withColumnsRenamed({"item": "item_b", "_own": "_own_b"})
-    # Two items of one block meet in that block's own pairing only.
+    spark = bought.sparkSession
+    sold = bought.groupBy("item").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_count)
+    numbered = dense_index(sold.select(F.struct(-F.col("_n"), "item").alias("_key")), "_key", "_id")
+    ids = stored(numbered.select(F.col("_key.item").alias("item"), "_id"), "co_purchase_items")
+    found = join_ids(bought.select("basket", "item"), ids, "item", "left").groupBy("basket").agg(F.array_sort(F.collect_set("_id")).alias("_ids"))
+    baskets = stored(found.select("_ids"), "co_purchase_baskets")
+    size = F.size("_ids").cast("long")
+    n_baskets, n_pairs = baskets.agg(F.count(F.lit(1)), F.coalesce(F.sum(size * (size - 1) / 2), F.lit(0.0))).first()
+    tasks = max(spark.sparkContext.defaultParallelism, int(n_pairs / PAIRS_PER_TASK))
+    start = F.col("_block") * block
     pairs = (
-        a.join(b, ["_basket", "_i", "_j"])
-        .where((F.col("item_a") < F.col("item_b")) & ((F.col("_i") == F.col("_j")) | (F.col("_own_a") != F.col("_own_b"))))
-        .groupBy("item_a", "item_b")
+        baskets.select("_ids", F.posexplode("_ids").alias("_pos", "_b"))
+        .where(F.col("_pos") > 0)
+        .select("_ids", "_pos", "_b", F.explode(F.sequence(F.lit(0), F.floor((F.col("_pos") - 1) / block).cast("int"))).alias("_block"))
+        .select("_b", F.slice("_ids", start + 1, F.least(F.lit(block), F.col("_pos") - start)).alias("_before"))
+        .repartition(tasks, "_b")
+        .select("_b", F.explode("_before").alias("_a"))
+        .groupBy("_b", "_a")
         .agg(F.count(F.lit(1)).alias("n_baskets"))
         .where(F.col("n_baskets") >= min_count)
     )
-    lift = F.col("n_baskets") * F.lit(float(n_baskets)) / (F.col("n_a") * F.col("n_b"))
-    return (
-        pairs.join(counts.toDF("item_a", "n_a"), "item_a")
-        .join(counts.toDF("item_b", "n_b"), "item_b")
-        .select("item_a", "item_b", "n_baskets", lift.alias("lift"))
+    counts = stored(baskets.select(F.explode("_ids").alias("_id")).groupBy("_id").agg(F.count(F.lit(1)).alias("_n")).join(ids, "_id"), "co_purchase_counts")
+    a, b = (counts.select(F.col("_id").alias(f"_{x}"), F.col("item").alias(f"_item_{x}"), F.col("_n").alias(f"_n_{x}")) for x in "ab")
+    return join_ids(join_ids(pairs, a, "_a"), b, "_b").select(
+        F.least("_item_a", "_item_b").alias("item_a"),
+        F.greatest("_item_a", "_item_b").alias("item_b"),
+        "n_baskets",
+        (F.col("n_baskets") * F.lit(float(n_baskets)) / (F.col("_n_a") * F.col("_n_b"))).alias("lift"),
     )

@@ -99,7 +99,7 @@ def co_purchase_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     with lift."""
     (raw,) = tables(spark, tables_dir, "fashion_transactions")
     bought = t.dated_sales(raw).select(F.struct("customer_id", "day").alias("basket"), F.col("article_id").alias("item"))
-    return m.co_purchase_edges(bought.distinct(), CO_PURCHASE_MIN_COUNT)
+    return m.co_purchase_edges(bought, CO_PURCHASE_MIN_COUNT)
 
 
 CO_PURCHASE_EDGES_SQL = """

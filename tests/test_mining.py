@@ -125,6 +125,13 @@ def test_co_purchase_edges_of_large_baskets(spark, block):
     assert m.co_purchase_edges(basket_rows(baskets.limit(0))).count() == 0
 
 
+def test_co_purchase_edges_count_repeats_once_and_shuffle_no_pairs(spark):
+    rows = [(b, item) for b in range(4) for item in "xyz"] + [(9, "x"), (9, "y")]
+    edges = m.co_purchase_edges(spark.createDataFrame(rows * 3, "basket int, item string"), 5)
+    assert edges._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert [tuple(r) for r in edges.collect()] == [("x", "y", 5, 1.0)]
+
+
 def test_purchase_sequences_equal_brute_force(spark):
     rng = random.Random(5)
     day = lambda n: datetime.date(2022, 1, 1) + datetime.timedelta(n)
