@@ -191,3 +191,11 @@ def test_validation_job_writes_both_tables(spark, scratch_dir):
     assert quarantined.count() + passing.count() == len(TX)
     assert quarantined.count() == 3
     assert passing.where(F.size("reasons") > 0).count() == 0
+
+
+def test_hexadecimal_customer_ids_are_grouped_as_bytes(spark):
+    ids = ["ab12", "AB12", "abc", "0abc", "", "zz", "ab 12"]
+    clean = spark.createDataFrame([(c, None, x) for c in ids for x in "ba"], "customer_id string, t_dat_date date, article_id string")
+    baskets = t.build_baskets(clean)
+    assert "unhex(" in baskets._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.customer_id, r["items"]) for r in baskets.collect()) == [(c, ["a", "b"]) for c in sorted(ids)]
