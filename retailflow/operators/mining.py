@@ -100,13 +100,16 @@ def purchase_sequences(sales: DataFrame, one_in: int = 10) -> DataFrame:
 
     ``sales`` has ``customer_id, day, article_id``.  Confidence compares with
     the customers who follow the sequence without its last article.  Articles
-    that too few customers buy are in no such sequence and go first, so what is
-    gathered of a customer is the days with one of the few popular articles.
+    that too few customers buy are in no such sequence and go first, those with
+    too few rows before anything is shuffled, so what is gathered of a customer
+    is the days with one of the few popular articles.
     """
-    bought = checkpointed(sales.select("customer_id", "day", "article_id").distinct())
-    n = bought.select("customer_id").distinct().count()
+    n = sales.select("customer_id").distinct().count()
+    rows = sales.groupBy("article_id").agg(F.count(F.lit(1)).alias("_n"))
+    often = [r["article_id"] for r in rows.where(F.col("_n") * one_in >= n).collect()]
+    bought = stored(sales.where(F.col("article_id").isin(often)).select("customer_id", "day", "article_id").distinct(), "popular_purchases")
     popular = bought.select("customer_id", "article_id").distinct().groupBy("article_id").agg(F.count(F.lit(1)).alias("_n"))
-    days = (
+    days = checkpointed(
         bought.join(popular.where(F.col("_n") * one_in >= n).select("article_id"), "article_id", "left_semi")
         .groupBy("customer_id", "day")
         .agg(F.collect_set("article_id").alias("_items"))

@@ -96,6 +96,15 @@ def test_recommend_from_rules_small(spark):
     assert got[0].prediction == ["z"]
 
 
+def test_purchase_sequences_keep_purchases_of_popular_articles_only(spark, monkeypatch):
+    kept, keep = [], m.stored
+    monkeypatch.setattr(m, "stored", lambda df, job: kept.append(keep(df, job)) or kept[-1])
+    rows = [(f"c{c}", datetime.date(2022, 1, 1 + d), x) for c in range(30) for d, x in enumerate(["a", f"rare{c}", "b"])]
+    found = m.purchase_sequences(spark.createDataFrame(rows, "customer_id string, day date, article_id string")).collect()
+    assert [(r["items"], r.n_customers) for r in found] == [(["a", "b"], 30)]
+    assert {r.article_id for r in kept[0].collect()} == {"a", "b"}
+
+
 def test_co_purchase_edges_match_pair_counting(spark):
     folder = os.path.join(data_root(), "sf0.001")
     raw = spark.read.parquet(f"{folder}/fashion_transactions.parquet")
