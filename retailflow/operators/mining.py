@@ -66,32 +66,35 @@ def recommend_from_rules(baskets: DataFrame, rules: DataFrame, keys=("customer_i
     """Each basket with ``prediction``: the distinct consequents of the rules
     whose whole antecedent is in the basket, minus the basket's own items.
 
-    A rule matches when every antecedent item joins one of the basket's
-    distinct items, i.e. when the number of joined items equals the
-    antecedent size.  Suggestions are gathered per basket and joined back
-    once.  Keys may be null (a basket of rows without a valid day), so they
-    are matched null-safely.
+    Only the items that some antecedent holds decide which rules match, and they
+    are as few as the frequent items that rules come from.  So the rules are
+    matched once for each different set of them, and the baskets stay in place.
+    A rule matches when every antecedent item joins one of the set's items, i.e.
+    when the number of joined items equals the antecedent size.
     """
-    keys = list(keys)
+    rules = checkpointed(rules.select("antecedent", "consequent"))
+    deciding = [r["item"] for r in rules.select(F.explode("antecedent").alias("item")).distinct().collect()]
+    known = baskets.withColumn("_set", F.array_sort(F.filter(F.array_distinct("items"), lambda x: x.isin(deciding))))
     rule_items = rules.select(
         F.col("antecedent").alias("_rule"),
         F.size("antecedent").alias("_need"),
         F.element_at("consequent", 1).alias("_suggest"),
         F.explode("antecedent").alias("_item"),
     )
-    basket_items = baskets.select(*keys, F.explode(F.array_distinct("items")).alias("_item"))
     suggestions = (
-        basket_items.join(rule_items, "_item", "inner")
-        .groupBy(*keys, "_rule", "_need", "_suggest")
+        known.select("_set").distinct()
+        .select("_set", F.explode("_set").alias("_item"))
+        .join(rule_items, "_item", "inner")
+        .groupBy("_set", "_rule", "_need", "_suggest")
         .agg(F.count(F.lit(1)).alias("_hit"))
         .where(F.col("_hit") == F.col("_need"))
-        .groupBy(*keys)
+        .groupBy("_set")
         .agg(F.collect_set("_suggest").alias("_suggested"))
     )
-    renamed = suggestions.select(*[F.col(k).alias(f"_p_{k}") for k in keys], "_suggested")
-    out = baskets.join(renamed, [F.col(k).eqNullSafe(F.col(f"_p_{k}")) for k in keys], "left")
     fresh = F.array_sort(F.array_except("_suggested", "items"))
-    return out.select(*keys, "items", F.coalesce(fresh, F.array().cast("array<string>")).alias("prediction"))
+    return join_ids(known, stored(suggestions, "rule_suggestions"), "_set", "left").select(
+        *keys, "items", F.coalesce(fresh, F.array().cast("array<string>")).alias("prediction")
+    )
 
 
 def purchase_sequences(sales: DataFrame, one_in: int = 10) -> DataFrame:

@@ -105,6 +105,14 @@ def test_purchase_sequences_keep_purchases_of_popular_articles_only(spark, monke
     assert {r.article_id for r in kept[0].collect()} == {"a", "b"}
 
 
+def test_rules_are_matched_without_moving_baskets(spark):
+    rules = spark.createDataFrame([(["a", "b"], ["c"]), (["a"], ["d"]), (["b"], ["a"])], "antecedent array<string>, consequent array<string>")
+    rows = [("p", None, ["a", "b", "x"]), ("q", None, ["a", "a", "d"]), ("r", None, ["x", "y"]), ("r", None, ["x", "b"])]
+    found = m.recommend_from_rules(spark.createDataFrame(rows, "customer_id string, t_dat_date date, items array<string>"), rules)
+    assert "Exchange hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.customer_id, r.prediction) for r in found.collect()) == [("p", ["c", "d"]), ("q", []), ("r", []), ("r", ["a"])]
+
+
 def test_co_purchase_edges_match_pair_counting(spark):
     folder = os.path.join(data_root(), "sf0.001")
     raw = spark.read.parquet(f"{folder}/fashion_transactions.parquet")
