@@ -10,6 +10,8 @@ single items it collects are bounded by ``average basket size / min_support``.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.fpm import FPGrowth, FPGrowthModel, PrefixSpan
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,9 +35,15 @@ def fit_fpgrowth(
     A set is frequent when its basket count is at least
     ``min_support * number of baskets``.  The conditional FP-trees are grown
     in ``num_partitions`` groups; by default one per partition of the basket
-    table, which adaptive execution sizes to the data.
+    table, which adaptive execution sizes to the data.  Items that are too rare
+    for any set go first, as the fit keeps all baskets as objects; a basket
+    left without items still counts.
     """
     distinct = baskets.select(F.array_distinct(items_col).alias("items"))
+    least = math.ceil(min_support * distinct.where(F.col("items").isNotNull()).count())
+    counts = distinct.select(F.explode("items").alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("n"))
+    frequent = [r["item"] for r in counts.where(F.col("n") >= least).collect()]
+    distinct = distinct.select(F.filter("items", lambda x: x.isin(frequent)).alias("items"))
     fp = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence)
     if num_partitions:
         fp = fp.setNumPartitions(num_partitions)

@@ -113,6 +113,13 @@ def test_rules_are_matched_without_moving_baskets(spark):
     assert sorted((r.customer_id, r.prediction) for r in found.collect()) == [("p", ["c", "d"]), ("q", []), ("r", []), ("r", ["a"])]
 
 
+def test_fpgrowth_reads_frequent_items_only(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(m.FPGrowth, "fit", lambda self, baskets: seen.extend(sorted(r["items"]) for r in baskets.collect()))
+    m.fit_fpgrowth(spark.createDataFrame([(["a", "b"],), (["a", "a"],), (["c"],), (["d", "b"],)], "items array<string>"), 0.5)
+    assert sorted(seen) == [[], ["a"], ["a", "b"], ["b"]]
+
+
 def test_co_purchase_edges_match_pair_counting(spark):
     folder = os.path.join(data_root(), "sf0.001")
     raw = spark.read.parquet(f"{folder}/fashion_transactions.parquet")
