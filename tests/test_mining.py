@@ -120,6 +120,13 @@ def test_fpgrowth_reads_frequent_items_only(spark, monkeypatch):
     assert sorted(seen) == [[], ["a"], ["a", "b"], ["b"]]
 
 
+def test_baskets_of_rare_items_count_for_support(spark):
+    baskets = spark.createDataFrame([(["a", "b"],), (["a", "b", "x"],), (["a"],), (["c"],), (["d"],)], "items array<string>")
+    found = lambda support: {tuple(r["items"]): r.freq for r in m.frequent_itemsets(m.fit_fpgrowth(baskets, support)).collect()}
+    assert found(0.4) == {("a",): 3, ("b",): 2, ("a", "b"): 2}
+    assert found(0.41) == {("a",): 3} and found(0.9) == {}
+
+
 def test_co_purchase_edges_match_pair_counting(spark):
     folder = os.path.join(data_root(), "sf0.001")
     raw = spark.read.parquet(f"{folder}/fashion_transactions.parquet")
