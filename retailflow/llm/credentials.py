@@ -6,14 +6,16 @@ characters that credentials are made of is a candidate.  A small convolutional
 network reads each candidate with the text around it and finds those that look
 like known findings.  It learns from labelled findings, by default those of the
 rules, often without the text before them, so that it can tell a credential
-that nothing announces.  On findings it did not learn from, its probabilities
-are calibrated and the threshold is set so that it misses few.
+that nothing announces.  All findings take part: tasks learn from most of them
+and average what they learned; on the others the probabilities are calibrated
+and the threshold is set so that the network misses few.
 """
 
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -21,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailflow.llm.common import ready, stored
+from retailflow.llm.recurrent import SUMS, mean_change
 
 #: Names of findings in their order; the last are those of the network alone.
 KINDS = ("assign", "access", "hex", "learned")
@@ -35,6 +38,14 @@ BEFORE, AFTER = 24, 8
 WIDTH, FILTERS, HIDDEN, PIECE = 5, 32, 16, 1024
 #: 0 pads; then each ASCII character and one for all others, once for the surroundings and once for the candidate.
 CODES = 1 + 2 * 129
+#: Findings that a task learns from in a round, and how many it goes through at least, repeats included.
+TASK_ROWS, LEARNED_ROWS = 50_000, 100_000
+#: Rounds after which the networks of all tasks are averaged.
+ROUNDS = 4
+#: Steps in which outputs are counted for the threshold, to a unit.
+STEPS = 256
+#: What the network learns.
+WEIGHTS = ("filters", "filter_bias", "hidden", "hidden_bias", "out", "out_bias")
 
 Span = tuple[int, int, int]
 
@@ -110,22 +121,36 @@ def padded(texts: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-def gradients(net: Network, codes: np.ndarray, label: np.ndarray) -> dict[str, np.ndarray]:
-    """Gradients of the mean cross-entropy of a batch."""
-    response = net.responses(codes)
-    place = response.argmax(1)
-    pooled = np.take_along_axis(response, place[:, None], 1)[:, 0]
+def strongest(net: Network, texts: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The strongest response of each filter to each text, and the codes that it read there."""
+    lengths = np.array([len(x) for x in texts])
+    best = np.zeros((len(texts), FILTERS), net.filters.dtype)
+    codes_there = np.zeros((WIDTH, len(texts), FILTERS), np.int64)
+    for a in range(0, max(int(lengths.max()) - WIDTH + 1, 1), PIECE - WIDTH + 1):
+        at = np.flatnonzero(lengths >= a + WIDTH)
+        codes = padded([texts[i][a : a + PIECE] for i in at])
+        response = net.responses(codes)
+        place = response.argmax(1)
+        value = np.take_along_axis(response, place[:, None], 1)[:, 0]
+        better = value > best[at]
+        best[at] = np.where(better, value, best[at])
+        for k in range(WIDTH):
+            codes_there[k, at] = np.where(better, np.take_along_axis(codes, place + k, 1), codes_there[k, at])
+    return best, codes_there
+
+
+def gradients(net: Network, texts: Sequence[np.ndarray], label: np.ndarray) -> dict[str, np.ndarray]:
+    """Gradients of the mean cross-entropy of a batch of encoded candidates."""
+    pooled, codes = strongest(net, texts)
     hidden = np.maximum(pooled @ net.hidden + net.hidden_bias, 0)
     z = hidden @ net.out + net.out_bias
     dz = ((1 / (1 + np.exp(-np.clip(z, -50, 50))) - label) / len(label)).astype(np.float32)
     dh = dz[:, None] * net.out * (hidden > 0)
     dp = (dh @ net.hidden.T) * (pooled > 0)
-    filters = np.zeros_like(net.filters)
-    each = np.broadcast_to(np.arange(FILTERS), place.shape)
-    for k in range(WIDTH):
-        np.add.at(filters[k], (np.take_along_axis(codes, place + k, 1), each), dp)
+    place = (np.arange(WIDTH)[:, None, None] * CODES + codes) * FILTERS + np.arange(FILTERS)
+    filters = np.bincount(place.ravel(), np.broadcast_to(dp, place.shape).ravel(), net.filters.size)
     return {
-        "filters": filters,
+        "filters": filters.reshape(net.filters.shape).astype(np.float32),
         "filter_bias": dp.sum(0),
         "hidden": pooled.T @ dh,
         "hidden_bias": dh.sum(0),
@@ -141,42 +166,54 @@ def new_network(seed: int = 5) -> Network:
     return Network(normal(0.2, WIDTH, CODES, FILTERS), zeros(FILTERS), normal(0.25, FILTERS, HIDDEN), zeros(HIDDEN), normal(0.25, HIDDEN), zeros(1))
 
 
-def train_network(texts: list[np.ndarray], labels: np.ndarray, passes: int = 6, batch: int = 64, rate: float = 0.01) -> Network:
-    """Learn by Adam steps; in half of the batches without the text around the candidates."""
-    net, rng = new_network(), np.random.default_rng(11)
+def train_network(net: Network, texts: list[np.ndarray], labels: np.ndarray, rate: float = 0.01, batch: int = 64) -> Network:
+    """Learn from every text by Adam steps; in half of the batches without the
+    text around the candidates.  Few texts are gone through several times, and
+    known findings are repeated until they are a fifth of all."""
+    net, rng = replace(net), np.random.default_rng(11)
+    known, others = np.flatnonzero(labels > 0), np.flatnonzero(labels == 0)
+    rows = np.r_[others, np.tile(known, max(1, len(others) // (4 * max(len(known), 1))))]
+    lengths = np.array([len(x) for x in texts])
+    passes = min(max(LEARNED_ROWS // len(rows), 1), 6)
     mean, square, step = {}, {}, 0
     for _ in range(passes):
-        order = rng.permutation(len(texts))
-        for a in range(0, len(order), batch):
+        order = rng.permutation(rows)
+        # Texts of like length share a batch, which is padded to the longest.
+        order = np.concatenate([part[np.argsort(lengths[part], kind="stable")] for part in np.split(order, range(32 * batch, len(order), 32 * batch))])
+        starts = rng.permutation(np.arange(0, len(order), batch))
+        for a in starts:
             part = order[a : a + batch]
-            codes = padded([texts[i] for i in part])
+            found = [texts[i] for i in part]
             if step % 2:
-                codes[codes < 130] = 0
+                found = [np.where(x < 130, 0, x) for x in found]
             step += 1
-            for name, g in gradients(net, codes, labels[part]).items():
+            now = rate * (1 - 0.9 * step / (passes * len(starts)))
+            for name, g in gradients(net, found, labels[part]).items():
                 mean[name] = 0.9 * mean.get(name, 0) + 0.1 * g
                 square[name] = 0.99 * square.get(name, 0) + 0.01 * g * g
-                change = rate * (mean[name] / (1 - 0.9**step)) / (np.sqrt(square[name] / (1 - 0.99**step)) + 1e-6)
+                change = now * (mean[name] / (1 - 0.9**step)) / (np.sqrt(square[name] / (1 - 0.99**step)) + 1e-6)
                 setattr(net, name, (getattr(net, name) - change).astype(np.float32))
     return net
 
 
-def calibrate(net: Network, texts: list[np.ndarray], labels: np.ndarray, recall: float) -> None:
-    """Fit slope and shift on unseen findings.  The threshold finds at least the
-    share ``recall`` of them with as few false alarms as that allows, and lies
-    halfway between the findings and the other candidates that it parts."""
-    z = net.logits(texts)
+def calibrate(net: Network, z: np.ndarray, labels: np.ndarray, n: np.ndarray, recall: float) -> None:
+    """Fit slope and shift on the outputs ``z`` for unseen findings, each of which
+    occurs ``n`` times.  The threshold finds at least the share ``recall`` of them
+    with as few false alarms as that allows, and lies halfway between the
+    findings and the other candidates that it parts."""
     beta, x = np.array([1.0, 0.0]), np.stack([z, np.ones_like(z)], 1)
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ beta, -30, 30)))
         # A prior around (1, 0) keeps the curve finite where the labels are fully apart.
-        slope = x.T @ (p - labels) + (beta - [1, 0])
-        beta -= np.linalg.solve(x.T @ (x * (p * (1 - p))[:, None]) + np.eye(2), slope)
+        slope = x.T @ (n * (p - labels)) + (beta - [1, 0])
+        beta -= np.linalg.solve(x.T @ (x * (n * p * (1 - p))[:, None]) + np.eye(2), slope)
     net.slope, net.shift = max(float(beta[0]), 1e-3), float(beta[1])
     z = net.slope * z + net.shift
-    found = np.sort(z[labels > 0])
-    if len(found):
-        lowest = found[int((1 - recall) * len(found))]
+    order = np.argsort(z)
+    order = order[labels[order] > 0]
+    if len(order):
+        passed = np.cumsum(n[order])
+        lowest = z[order[np.searchsorted(passed, int((1 - recall) * passed[-1]), "right")]]
         middle = (lowest + z[(labels == 0) & (z < lowest)].max(initial=lowest - 20)) / 2
         net.threshold = float(1 / (1 + np.exp(-np.clip(middle, -50, 50))))
 
@@ -208,26 +245,71 @@ def read_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
 
 
-def fit_network(findings: DataFrame, sample_rows: int = 4_000, recall: float = 0.99) -> Network:
-    """Learn from ``before, secret, after, known`` rows: about ``sample_rows``
-    known findings at most and four times as many others, of up to ``PIECE``
-    characters each.  Without rows of both kinds the network finds nothing."""
-    sizes = {r.known: r.n for r in findings.groupBy("known").agg(F.count(F.lit(1)).alias("n")).collect()}
-    if not (sizes.get(True) and sizes.get(False)):
-        return new_network()
+def fit_network(findings: DataFrame, recall: float = 0.99, task_rows: int = TASK_ROWS) -> Network:
+    """Learn from all ``before, secret, after, known`` rows.
+
+    Equal rows are learned from once.  A quarter of the different ones sets the
+    threshold, in which each counts as often as it occurs.  The others are dealt
+    out to tasks of about ``task_rows`` rows, whose networks are averaged after each
+    of up to ``ROUNDS`` rounds.  Without rows of both kinds the network finds nothing.
+    """
+    ready(findings.sparkSession)
+    row = ["before", "secret", "after"]
+    place = lambda name: F.pmod(F.xxhash64(F.lit(name), *row), F.lit(1 << 40)) / (1 << 40)
     # Findings with the same text around them fall into the same part.
-    place = lambda name: F.pmod(F.xxhash64(F.lit(name), "before", "secret", "after"), F.lit(1 << 40)) / (1 << 40)
-    share = F.when(F.col("known"), sample_rows / sizes[True]).otherwise(4 * sample_rows / sizes[False])
-    short = F.length("secret") <= PIECE - BEFORE - AFTER - 2 * WIDTH
-    sample = findings.where(short & (place("sample") < share)).select("before", "secret", "after", "known", (place("part") < 0.25).alias("held")).toPandas()
-    sample = sample.sort_values(["secret", "before", "after"])
-    texts = [encode(*row) for row in zip(sample["before"], sample["secret"], sample["after"])]
-    labels, held = sample["known"].to_numpy(np.float32), sample["held"].to_numpy(bool)
-    pick = lambda mask: ([texts[i] for i in np.flatnonzero(mask)], labels[mask])
-    if labels[~held].min(initial=1) == labels[~held].max(initial=0):
-        return new_network()
-    net = train_network(*pick(~held))
-    calibrate(net, *pick(held), recall)
+    different = findings.groupBy(*row, "known").agg(F.count(F.lit(1)).alias("n")).withColumn("held", place("part") < 0.25)
+    different = stored(different, "credential-findings")
+    sizes = {r.known: r.n for r in different.where(~F.col("held")).groupBy("known").agg(F.count(F.lit(1)).alias("n")).collect()}
+    net = new_network()
+    if not (sizes.get(True) and sizes.get(False)):
+        return net
+    shares = -(-sum(sizes.values()) // task_rows)
+    rounds = min(shares, ROUNDS)
+    encoded = lambda batch: [encode(*x) for x in zip(batch["before"], batch["secret"], batch["after"])]
+    schema = "n long, change binary"
+
+    def add(batches):
+        n, mean = mean_change(part for batch in batches for part in zip(batch["n"], batch["change"]))
+        if n:
+            yield pd.DataFrame({"n": [n], "change": [mean]})
+
+    for i in range(rounds):
+        now = net
+
+        def learn(batches):
+            texts, labels = [], []
+            for batch in batches:
+                texts += encoded(batch)
+                labels += batch["known"].tolist()
+            if texts:
+                trained = train_network(now, texts, np.array(labels, np.float32))
+                change = np.concatenate([(getattr(trained, k) - getattr(now, k)).ravel() for k in WEIGHTS]).astype(np.float16)
+                yield pd.DataFrame({"n": [len(texts)], "change": [change.tobytes()]})
+
+        learned = (
+            different.where(~F.col("held") & (F.floor(place("round") * rounds) == i))
+            .select(*row, "known")
+            .repartition(-(-shares // rounds), *row)
+            .sortWithinPartitions(*row, "known")
+            .mapInPandas(learn, schema)
+            .repartition(SUMS)
+            .mapInPandas(add, schema)
+        )
+        n, mean = mean_change((r.n, r.change) for r in learned.collect())
+        if n:
+            old = [getattr(now, k) for k in WEIGHTS]
+            parts = np.split(np.frombuffer(mean, np.float16), np.cumsum([v.size for v in old])[:-1])
+            net = replace(now, **{k: v + part.reshape(v.shape) for k, v, part in zip(WEIGHTS, old, parts)})
+
+    def judge(batches):
+        for batch in batches:
+            steps = np.round(np.clip(net.logits(encoded(batch)), -50, 50) * STEPS)
+            yield pd.DataFrame({"z": steps.astype(int), "known": batch["known"], "n": batch["n"]})
+
+    # How many findings have each output takes little space, however many there are.
+    unseen = different.where("held").select(*row, "known", "n").mapInPandas(judge, "z int, known boolean, n long")
+    unseen = unseen.groupBy("z", "known").agg(F.sum("n").alias("n")).toPandas().sort_values(["z", "known"])
+    calibrate(net, unseen["z"].to_numpy(float) / STEPS, unseen["known"].to_numpy(float), unseen["n"].to_numpy(float), recall)
     return net
 
 

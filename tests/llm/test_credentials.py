@@ -91,6 +91,18 @@ def test_network_finds_what_nothing_announces(spark):
         assert [(f.start, f.end) for f in got[i] if f.kind != "learned"] == spans(i)
 
 
+def test_learns_from_all_findings_in_many_tasks(spark):
+    rng = random.Random(4)
+    run = lambda letters, n: "".join(rng.choice(letters) for _ in range(n))
+    # Only keys of more than a thousand characters are known here, and the tasks are many.
+    rows = [("", run("0123456789abcdef", rng.randint(1100, 1300)), "", True) for _ in range(150)]
+    rows += [("a ", run("aeioulnrst", rng.randint(12, 20)), " b", False) for _ in range(3000)]
+    findings = spark.createDataFrame(rows, "before string, secret string, after string, known boolean")
+    net = credentials.fit_network(findings, task_rows=300)
+    read = lambda letters: net.probabilities([credentials.encode("", run(letters, 1200), "") for _ in range(40)]) >= net.threshold
+    assert read("0123456789abcdef").all() and not read("aeioulnrst").any()
+
+
 def test_nothing_to_learn_from(spark):
     table = spark.createDataFrame([(1, "token=abcdefgh1"), (2, "plain")], "doc_id long, text string")
     assert {r.doc_id: len(r.findings) for r in credentials.find_credentials(table).collect()} == {1: 1, 2: 0}
