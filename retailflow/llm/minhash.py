@@ -34,6 +34,8 @@ MISS = 1e-3
 PIVOTS = 2
 #: Entries of the table that says how common shingles are.
 ORDER_SLOTS = 1 << 16
+#: Bits of the map that says which texts are needed again.
+ID_BITS = 1 << 26
 #: From how many members on a shingle's documents are compared in blocks, and the size of those.
 CROWD, CROWD_BLOCK = 40, 500
 _SEEDS = np.random.default_rng(1).integers(0, 1 << 63, (2, PERMUTATIONS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -310,11 +312,28 @@ def near_duplicates(
 
 
 def _sets(docs: DataFrame, id_col: str, text_col: str, wanted: DataFrame) -> DataFrame:
-    """``id, shingles`` of the wanted documents."""
+    """``id, shingles`` of the wanted documents, and of a few others.
+
+    Texts stay where they are: each task looks the hash of an id up in a bit map
+    of fixed size.  Others whose hash is there too are in no pair and do no harm.
+    """
+    slot = lambda c: F.pmod(F.xxhash64(c), F.lit(ID_BITS))
+    marked = wanted.select(slot(F.col("id")).alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("part"))
+    marked = marked.agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).toPandas()
+    # A part holds 2^15 slots; numbers start at 1, except that slot 0 is in a part of its own.
+    table = np.zeros((ID_BITS // (1 << 15) + 1, 1 << 12), np.uint8)
+    for part, bits in zip(marked["part"], marked["bits"]):
+        table[part] = np.frombuffer(bits, np.uint8)
+    bits = docs.sparkSession.sparkContext.broadcast(table)
 
     def run(batches):
         for batch in batches:
-            yield pd.DataFrame({"id": batch["id"], "shingles": [shingles(t).view(np.int64) for t in batch["text"]]})
+            part, at = batch["part"].to_numpy(), batch["at"].to_numpy()
+            found = batch[(bits.value[part, at >> 3] >> (at & 7) & 1).astype(bool)]
+            yield pd.DataFrame({"id": found["id"], "shingles": [shingles(t).view(np.int64) for t in found["text"]]})
 
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).join(wanted, "id", "left_semi")
+    own = F.col(id_col).cast("long")
+    texts = docs.select(
+        own.alias("id"), F.col(text_col).alias("text"), F.bitmap_bucket_number(slot(own)).alias("part"), F.bitmap_bit_position(slot(own)).alias("at")
+    )
     return stored(texts.mapInPandas(run, "id long, shingles array<long>"), "shingles")

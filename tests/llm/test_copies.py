@@ -53,6 +53,15 @@ def test_near_duplicate_documents(spark):
     assert minhash.near_duplicates(table.limit(0)).count() == 0
 
 
+def test_shingles_are_taken_where_the_texts_are(spark):
+    docs = spark.range(400).select((F.col("id") * 7919 - 1000).alias("doc_id"), F.concat_ws(" ", F.lit("one two three four five"), "id").alias("text"))
+    wanted = docs.where("doc_id % 3 = 0").select(F.col("doc_id").alias("id"))
+    found = {r.id: r.shingles for r in minhash._sets(docs, "doc_id", "text", wanted).collect()}
+    texts = {r.doc_id: r.text for r in docs.collect()}
+    assert {r.id for r in wanted.collect()} <= set(found) and len(found) < 200
+    assert all(s == minhash.shingles(texts[i]).view("int64").tolist() for i, s in found.items())
+
+
 def test_shingles_by_hand():
     assert len(minhash.shingles("a b c d e f")) == 2 and len(minhash.shingles("a b")) == 1
     assert minhash.shingles("A b c").tolist() == minhash.shingles("a b  c").tolist() != minhash.shingles("a b c").tolist()
