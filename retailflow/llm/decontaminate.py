@@ -13,6 +13,7 @@ that means something are searched for word for word.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 
 import numpy as np
 import pandas as pd
@@ -32,6 +33,8 @@ QUESTIONS = 1_000
 LEAST_TOKENS, LEAST_SHARE = 13, 0.5
 #: Tokens whose hashes a worker remembers from text to text.
 CACHE = 500_000
+#: Tokens of documents that are looked up at a time, and what stands between two texts.
+TOKENS, GAP = 8_192, "\n"
 
 TOKEN = re.compile(r"\d[\d.,:/]*|[^\W\d_]+")
 UNITS = frozenset(
@@ -82,14 +85,24 @@ def templates(tokens: list[str]) -> np.ndarray:
     return found
 
 
-def windows(kinds: np.ndarray, size: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all windows, and which of them hold enough plain words to mean something."""
-    n = len(kinds) - size + 1
-    if n < 1:
-        return np.zeros(0, np.uint64), np.zeros(0, bool)
+def window_hashes(kinds: np.ndarray, size: int = WINDOW) -> np.ndarray:
+    """Hashes of all windows."""
+    n = max(0, len(kinds) - size + 1)
     value = np.zeros(n, np.uint64)
+    spare = np.empty_like(value)
     for k in range(size):
-        value = (value ^ (value >> np.uint64(29))) * _MIX + kinds[k : k + n]
+        value ^= np.right_shift(value, np.uint64(29), out=spare)
+        value *= _MIX
+        value += kinds[k : k + n]
+    return value
+
+
+def windows(kinds: np.ndarray, size: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all windows, and which of them hold enough plain words to mean something."""
+    value = window_hashes(kinds, size)
+    n = len(value)
+    if not n:
+        return value, np.zeros(0, bool)
     plain = np.r_[0, np.cumsum((kinds != NUMBER) & (kinds != NAME) & (kinds != UNIT))]
     return value, plain[size:] - plain[:n] >= min(LITERAL, size)
 
@@ -119,6 +132,41 @@ def consistent_parts(question: list[str], document: list[str], kinds: np.ndarray
     return [*parts, (start, len(question))]
 
 
+def known_windows(texts: Iterable[str], table: np.ndarray, sizes: list[int]) -> list[np.ndarray]:
+    """The distinct window hashes of each text that ``table`` has: those of
+    both templates, and of exact tokens in windows of ``sizes``.
+
+    Texts are laid end to end, as most are too short to be worked on alone.
+    """
+    out, tokens, ends = [], [], []
+    mask = np.uint64(len(table) - 1)
+
+    def look_up():
+        found = templates(tokens)
+        hits = []
+        for kinds, size in [*((x, WINDOW) for x in found[:EXACT]), *((found[EXACT], n) for n in sizes)]:
+            hashes = window_hashes(kinds, size)
+            at = np.flatnonzero(table[hashes & mask])
+            owner = np.searchsorted(ends, at, "right")
+            whole = at + size <= np.array(ends)[owner] - 1  # the last token of each is the gap to the next text
+            hits.append((owner[whole], hashes[at[whole]]))
+        owner, hashes = (np.concatenate(x) for x in zip(*hits))
+        order = np.argsort(owner, kind="stable")
+        out.extend(map(np.unique, np.split(hashes[order], np.cumsum(np.bincount(owner, minlength=len(ends)))[:-1])))
+        tokens.clear()
+        ends.clear()
+
+    for text in texts:
+        tokens += TOKEN.findall(text)
+        tokens.append(GAP)
+        ends.append(len(tokens))
+        if len(tokens) > TOKENS:
+            look_up()
+    if tokens:
+        look_up()
+    return out
+
+
 class Question:
     """A question ready to be compared with documents."""
 
@@ -211,11 +259,7 @@ def _matches(texts: DataFrame, benchmark: DataFrame, item_col: str, text_col: st
     def look_up(batches):
         table = np.unpackbits(held.value).astype(bool)
         for batch in batches:
-            kept = []
-            for text in batch["text"]:
-                found = templates(TOKEN.findall(text))
-                hashes = np.concatenate([windows(k)[0] for k in found[:EXACT]] + [windows(found[EXACT], size)[0] for size in sizes])
-                kept.append(np.unique(hashes[table[hashes & mask]]).view(np.int64))
+            kept = [x.view(np.int64) for x in known_windows(batch["text"], table, sizes)]
             batch["hashes"] = kept
             yield batch[[len(x) > 0 for x in kept]]
 

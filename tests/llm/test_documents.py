@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from retailflow.llm import recurrent
+from retailflow.llm import decontaminate, recurrent
 from retailflow.llm.components import connected_components
 from retailflow.llm.decontaminate import NAME, consistent_parts, find_contamination, without_contamination
 from retailflow.llm.jobs import tokenizer_content
@@ -237,6 +237,20 @@ def test_short_and_numeric_questions(spark):
     assert all(r.matched_share == 1 and r.changed_slots == 0 for r in found)
 
 
+def test_windows_of_texts_laid_end_to_end():
+    rng = np.random.default_rng(5)
+    words = ["one", "Two", "3", "km", "five", "six", "Seven", "8.5"]
+    texts = [" ".join(rng.choice(words, n)) for n in (0, 3, 7, 8, 9, 40, 0, decontaminate.TOKENS, 30, 8, 1)]
+    table = rng.random(1 << 10) < 0.3
+    got = decontaminate.known_windows(texts, table, [2, 5])
+    assert len(got) == len(texts) and len(got[1]) and len(got[5])
+    for text, hashes in zip(texts, got):
+        found = decontaminate.templates(decontaminate.TOKEN.findall(text))
+        alone = [decontaminate.windows(x)[0] for x in found[:2]] + [decontaminate.windows(found[2], n)[0] for n in (2, 5)]
+        alone = np.unique(np.concatenate(alone))
+        assert hashes.tolist() == alone[table[alone & np.uint64(len(table) - 1)]].tolist()
+
+
 def test_components(spark):
     rng = random.Random(4)
     links = [(rng.randint(0, 400), rng.randint(0, 400)) for _ in range(220)] + [(i, i + 1) for i in range(500, 560)] + [(600, i) for i in range(601, 700)]
