@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -31,6 +32,8 @@ FREQUENT = 100_000
 WINDOW = 32
 #: Tokens that a task learns from in a round, and the rows they are laid out in.
 TASK_TOKENS, WIDTH = 1_000_000, 128
+#: Tokens whose class outputs are worked out at a time, so that they stay in the cache.
+BLOCK = 512
 #: Tasks that add up the weights of all others, so few reach the driver.
 SUMS = 16
 #: The token after the last word. It holds a space, so no word equals it.
@@ -49,22 +52,34 @@ def tail_class(word: bytes) -> int:
     return (int.from_bytes(word[-3:], "little") * 2654435761 >> 20) % TAIL_CLASSES
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 * np.tanh(0.5 * x) + 0.5
+def _exponentials(x: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The log softmax of one entry in each row, and the sums of the
+    exponentials that ``x`` turns into."""
+    if not -80 < x.min(initial=0) <= x.max(initial=0) < 80:  # else no exponential overflows or vanishes
+        x -= x.max(1)[:, None]
+    chosen = x[np.arange(len(x)), at]
+    np.exp(x, out=x)
+    total = x @ np.ones(x.shape[1], x.dtype)
+    return chosen - np.log(total), total
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(-1, keepdims=True)
-    return x - np.log(np.exp(x).sum(-1, keepdims=True))
+class _Numbers(dict):
+    """The number of every word: its own, or that of its class.  Some of the latter are remembered."""
 
+    def __missing__(self, word: bytes) -> int:
+        number = WORDS + tail_class(word)
+        if len(self) < FREQUENT:
+            self[word] = number
+        return number
 
-def _log_chosen(x: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """The log softmax of one entry in each row."""
-    chosen = x[np.arange(len(x)), at]
-    top = x.max(1)
-    x -= top[:, None]
-    np.exp(x, out=x)
-    return chosen - top - np.log(x.sum(1))
+    def of(self, words: list[bytes]) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, words), np.int16, len(words))
+
+
+def keep_memory() -> None:
+    """Freeing one large array makes the C library keep what is freed later.
+    It would else return the arrays of each step and fault in new ones."""
+    np.empty(1 << 24, np.uint8)
 
 
 def new_weights(word_share: np.ndarray, tail_share: np.ndarray) -> dict[str, np.ndarray]:
@@ -83,101 +98,174 @@ def new_weights(word_share: np.ndarray, tail_share: np.ndarray) -> dict[str, np.
     }
 
 
-def _forward(w: dict, ids: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, list]:
-    """Hidden states after each of the input ``ids`` (time, text), and what the way back needs."""
-    states, kept = np.empty((len(ids), *h.shape), np.float32), []
-    k = HIDDEN
-    for t, now in enumerate(ids):
-        a, b = w["input"][now], h @ w["hidden"]
-        gates = _sigmoid(a[:, : 2 * k] + b[:, : 2 * k])
-        z, r = gates[:, :k], gates[:, k:]
-        new = np.tanh(a[:, 2 * k :] + r * b[:, 2 * k :])
-        kept.append((h, z, r, new, b[:, 2 * k :]))
-        h = states[t] = new + z * (h - new)
-    return states, kept
-
+def _forward(w: dict, ids: np.ndarray, h: np.ndarray, keep: bool = False) -> tuple[np.ndarray, tuple]:
+    """Hidden states (time, unit, text) after each of the input ``ids`` (time,
+    text), and with ``keep`` the gates and what the way back needs of each step.
 
-def gradients(w: dict, inputs: np.ndarray, targets: np.ndarray, h: np.ndarray, real: np.ndarray) -> tuple[float, dict, np.ndarray]:
+    ``h`` is (unit, text): with texts last, each gate is one piece of memory.
+    """
+    k = HIDDEN
+    # Sigmoids start from the exponential of their negative input.
+    sign = np.repeat([-1, -1, 1], k).astype(h.dtype)[:, None]
+    hidden = np.ascontiguousarray(w["hidden"].T * sign)
+    gates = np.empty((len(ids), 3 * k, h.shape[1]), h.dtype)
+    np.multiply(np.take(w["input"], ids, 0).swapaxes(1, 2), sign, out=gates)
+    states = np.empty((len(ids), *h.shape), h.dtype)
+    from_h = np.empty((len(ids) if keep else 1, 3 * k, h.shape[1]), h.dtype)
+    for t, gate in enumerate(gates):
+        b = np.matmul(hidden, h, out=from_h[t if keep else 0])
+        both, new = gate[: 2 * k], gate[2 * k :]
+        both += b[: 2 * k]
+        np.exp(both, out=both)
+        both += 1
+        np.reciprocal(both, out=both)
+        now = np.multiply(both[k:], b[2 * k :], out=states[t])
+        new += now
+        np.tanh(new, out=new)
+        np.subtract(h, new, out=now)
+        now *= both[:k]
+        now += new
+        h = now
+    return states, (gates, from_h[:, 2 * k :])
+
+
+def gradients(w: dict, inputs: np.ndarray, targets: np.ndarray, h: np.ndarray, real: np.ndarray, g: dict | None = None) -> tuple[float, dict, np.ndarray]:
     """Loss per token, its gradients through one window, and the last state.
 
     ``inputs`` and ``targets`` are (time, text); targets below ``WORDS`` are
     words, above them classes of other words.  ``real`` marks tokens that count.
+    The gradients are written to ``g`` if given.
     """
     k = HIDDEN
-    states, kept = _forward(w, inputs, h)
-    flat, y, m = states.reshape(-1, k), targets.ravel(), real.ravel().astype(np.float32)
+    first = np.ascontiguousarray(h.T)
+    states, (gates, from_h) = _forward(w, inputs, first, keep=True)
+    flat, y, m = states.swapaxes(1, 2).reshape(-1, k), targets.ravel(), real.ravel().astype(h.dtype)
     total = max(float(m.sum()), 1.0)
-    g = {name: np.zeros_like(v) for name, v in w.items()}
+    g = g or {name: np.empty_like(v) for name, v in w.items()}
+    for v in g.values():
+        v.fill(0)
     classes = np.where(y < WORDS, y // CLASS_WORDS, y - WORDS + WORD_CLASSES)
-    logp = _log_softmax(flat @ w["class"] + w["class_bias"])
-    loss = -(logp[np.arange(len(y)), classes] * m).sum()
-    d = np.exp(logp)
-    d[np.arange(len(y)), classes] -= 1
-    d *= (m / total)[:, None]
-    g["class"], g["class_bias"] = flat.T @ d, d.sum(0)
-    back = d @ w["class"].T
-    for c, at in _by_class(classes, (y < WORDS) & (m > 0)):
+    loss, back = 0.0, np.empty_like(flat)
+    for a in range(0, len(y), BLOCK):
+        part = slice(a, a + BLOCK)
+        d = flat[part] @ w["class"]
+        d += w["class_bias"]
+        logp, sums = _exponentials(d, classes[part])
+        loss -= logp @ m[part]
+        d *= (m[part] / (total * sums))[:, None]
+        d[np.arange(len(d)), classes[part]] -= m[part] / total
+        g["class"] += flat[part].T @ d
+        g["class_bias"] += np.ones(len(d), d.dtype) @ d
+        np.matmul(d, w["class"].T, out=back[part])
+    at, parts = _by_class(classes, (y < WORDS) & (m > 0))
+    if len(at):
+        states_at = flat[at]
+        d = _word_outputs(w, states_at, parts)
         word = y[at] % CLASS_WORDS
-        logp = _log_softmax(flat[at] @ w["word"][c] + w["word_bias"][c])
-        loss -= logp[np.arange(len(at)), word].sum()
-        d = np.exp(logp)
-        d[np.arange(len(at)), word] -= 1
-        d /= total
-        g["word"][c], g["word_bias"][c] = flat[at].T @ d, d.sum(0)
-        back[at] += d @ w["word"][c].T
-    back = back.reshape(states.shape)
-    dh, into = np.zeros_like(h), np.empty((*inputs.shape, 3 * k), h.dtype)
+        logp, sums = _exponentials(d, word)
+        loss -= logp.sum()
+        d /= (total * sums)[:, None]
+        d[np.arange(len(at)), word] -= 1 / total
+        back_at = np.empty_like(states_at)
+        for c, part in parts:
+            g["word"][c], g["word_bias"][c] = states_at[part].T @ d[part], np.ones(part.stop - part.start, d.dtype) @ d[part]
+            np.matmul(d[part], w["word"][c].T, out=back_at[part])
+        back[at] += back_at
+    back = np.ascontiguousarray(back.reshape(len(inputs), -1, k).swapaxes(1, 2))
+
+    # What a change of the state does to each gate's input, for all steps at once.
+    z, r, new = (gates[:, i * k : (i + 1) * k] for i in range(3))
+    before = np.concatenate([first[None], states[:-1]])
+    slopes = np.empty((len(inputs), 3, *first.shape), h.dtype)
+    to_new = (1 - z) * (1 - new * new)
+    slopes[:, 0] = (before - new) * z * (1 - z)
+    slopes[:, 1] = to_new * from_h * r * (1 - r)
+    slopes[:, 2] = to_new * r
+    dh = np.zeros_like(first)
     for t in range(len(inputs) - 1, -1, -1):
-        before, z, r, new, b = kept[t]
-        dh = dh + back[t]
-        dn = dh * (1 - z) * (1 - new * new)
-        dz = dh * (before - new) * z * (1 - z)
-        dr = dn * b * r * (1 - r)
-        into[t] = np.concatenate([dz, dr, dn], 1)
-        db = np.concatenate([dz, dr, dn * r], 1)
-        g["hidden"] += before.T @ db
-        dh = dh * z + db @ w["hidden"].T
-    order = np.argsort(inputs, axis=None, kind="stable")
-    ids = inputs.ravel()[order]
-    starts = np.flatnonzero(np.r_[True, np.diff(ids) != 0])
-    g["input"][ids[starts]] = np.add.reduceat(into.reshape(-1, 3 * k)[order], starts)
-    return float(loss) / total, g, states[-1]
-
-
-def _by_class(classes: np.ndarray, wanted: np.ndarray):
-    """``(class, positions)`` of the wanted tokens."""
+        dh += back[t]
+        slopes[t] *= dh
+        back[t] = dh
+        dh *= z[t]
+        dh += w["hidden"] @ slopes[t].reshape(3 * k, -1)
+    g["hidden"][:] = np.matmul(before, slopes.reshape(len(inputs), 3 * k, -1).swapaxes(1, 2)).sum(0)
+    np.multiply(back, to_new, out=slopes[:, 2])
+    into = slopes.reshape(len(inputs), 3 * k, -1).swapaxes(1, 2).reshape(-1, 3 * k)
+    _add_rows(g["input"], inputs.ravel(), into)
+    return float(loss) / total, g, states[-1].T
+
+
+def _add_rows(out: np.ndarray, ids: np.ndarray, rows: np.ndarray) -> None:
+    """Add each row to that of its id."""
+    order = np.argsort(ids.astype(np.int16), kind="stable")
+    rows = rows[order]
+    counts = np.bincount(ids, minlength=len(out))
+    starts = np.cumsum(counts) - counts
+    often = counts > 16
+    for i in np.flatnonzero(often).tolist():
+        out[i] += np.ones(counts[i], rows.dtype) @ rows[starts[i] : starts[i] + counts[i]]
+    left = np.flatnonzero(~often & (counts > 0))
+    for nth in range(16):
+        left = left[counts[left] > nth]
+        out[left] += rows[starts[left] + nth]
+
+
+def _by_class(classes: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]]]:
+    """Positions of the wanted tokens in the order of their classes, and the part of each class."""
     at = np.flatnonzero(wanted)
-    at = at[np.argsort(classes[at], kind="stable")]
-    cuts = np.flatnonzero(np.diff(classes[at])) + 1
-    for part in np.split(at, cuts):
-        if len(part):
-            yield int(classes[part[0]]), part
+    at = at[np.argsort(classes[at].astype(np.int16), kind="stable")]
+    ends = np.cumsum(np.bincount(classes[at], minlength=WORD_CLASSES)).tolist()
+    return at, [(c, slice(a, b)) for c, (a, b) in enumerate(zip([0, *ends], ends)) if a < b]
+
+
+def _word_outputs(w: dict, states: np.ndarray, parts: list[tuple[int, slice]]) -> np.ndarray:
+    """The outputs of the words of each state's class."""
+    out = np.empty((len(states), CLASS_WORDS), states.dtype)
+    for c, part in parts:
+        np.matmul(states[part], w["word"][c], out=out[part])
+        out[part] += w["word_bias"][c]
+    return out
 
 
 def train(w: dict, texts: list[np.ndarray], rate: float = 0.01, width: int = WIDTH) -> dict:
     """One pass of truncated backpropagation over texts laid end to end in
     ``width`` rows, or down to 8 where a short text would make fewer than 64 steps."""
-    w = {k: v.copy() for k, v in w.items()}
+    # All weights lie in one array, and so do their gradients and both means.
+    now, g, mean, square, spare = np.zeros((5, sum(v.size for v in w.values())), np.float32)
+    np.concatenate([v.ravel() for v in w.values()], out=now)
+    w, by_name = _named(now, w), _named(g, w)
     line = np.concatenate(texts)
     width = min(width, max(8, len(line) // (64 * WINDOW)))
     steps = -(-len(line) // width)
     line = np.resize(line, steps * width).reshape(width, steps).T
     inputs = np.vstack([np.full((1, width), WORDS + TAIL_CLASSES, line.dtype), line[:-1]])
     h = np.zeros((width, HIDDEN), np.float32)
-    mean, square = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))
     for i, a in enumerate(range(0, steps, WINDOW), 1):
         part = slice(a, a + WINDOW)
-        _, g, h = gradients(w, inputs[part], line[part], h, np.ones_like(line[part], bool))
-        norm = sum(float((x * x).sum()) for x in g.values()) ** 0.5
-        now = rate * min(1.0, i / 20) * (1 - 0.9 * a / steps)
-        for k in w:
-            x = g[k] * min(1.0, 1.0 / max(norm, 1e-9))
-            mean[k] += 0.1 * (x - mean[k])
-            square[k] += 0.01 * (x * x - square[k])
-            w[k] -= now * (mean[k] / (1 - 0.9**i)) / (np.sqrt(square[k] / (1 - 0.99**i)) + 1e-7)
+        _, _, h = gradients(w, inputs[part], line[part], h, np.ones_like(line[part], bool), by_name)
+        g *= min(1.0, 1.0 / max(float(g @ g) ** 0.5, 1e-9))
+        mean *= 0.9
+        mean += np.multiply(g, 0.1, out=spare)
+        g *= g
+        g *= 0.01
+        square *= 0.99
+        square += g
+        # The step is that of Adam, with its corrections taken out of the arrays.
+        late = (1 - 0.99**i) ** 0.5
+        np.sqrt(square, out=spare)
+        spare += 1e-7 * late
+        np.divide(mean, spare, out=spare)
+        spare *= rate * min(1.0, i / 20) * (1 - 0.9 * a / steps) * late / (1 - 0.9**i)
+        now -= spare
     return w
 
 
+def _named(flat: np.ndarray, like: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """Views of the parts of ``flat`` with the names and shapes of ``like``."""
+    parts = np.split(flat, np.cumsum([v.size for v in like.values()])[:-1])
+    return {k: part.reshape(v.shape) for (k, v), part in zip(like.items(), parts)}
+
+
 def mean_change(parts: Iterable[tuple[int, bytes]]) -> tuple[int, bytes]:
     """All tokens and the mean change of ``(tokens, change)``, each counting by its tokens."""
     total, mean = 0, np.zeros(1)
@@ -187,33 +275,38 @@ def mean_change(parts: Iterable[tuple[int, bytes]]) -> tuple[int, bytes]:
     return total, mean.astype(np.float16).tobytes()
 
 
-def log_likelihoods(w: dict, texts: list[np.ndarray], width: int = 512) -> np.ndarray:
+def log_likelihoods(w: dict, texts: list[np.ndarray], width: int = 256) -> np.ndarray:
     """Natural log probability of each text's targets, all of a text's windows in a row."""
     out = np.zeros(len(texts))
     order = sorted(range(len(texts)), key=lambda i: -len(texts[i]))
     for a in range(0, len(order), width):
         group = order[a : a + width]
         lengths = np.array([len(texts[i]) for i in group])
-        h = np.zeros((len(group), HIDDEN), np.float32)
+        h = np.zeros((HIDDEN, len(group)), np.float32)
         last = np.full(len(group), WORDS + TAIL_CLASSES)
         for start in range(0, int(lengths.max(initial=0)), WINDOW):
             n = int((lengths > start).sum())  # the longest come first
             span = min(WINDOW, int(lengths[0]) - start)
-            y = np.zeros((span, n), np.int64)
-            for j in range(n):
-                part = texts[group[j]][start : start + span]
-                y[: len(part), j] = part
-            inputs = np.vstack([last[None, :n], y[:-1]])
-            states, _ = _forward(w, inputs, h[:n])
+            y = np.zeros((n, span), np.int64)
+            for row, i in zip(y, group):
+                part = texts[i][start : start + span]
+                row[: len(part)] = part
+            y = y.T
+            states, _ = _forward(w, np.vstack([last[None, :n], y[:-1]]), np.ascontiguousarray(h[:, :n]))
             h, last = states[-1], y[-1]
-            real = (np.arange(span)[:, None] + start < lengths[:n]).ravel()
-            flat, y = states.reshape(-1, HIDDEN)[real], y.ravel()[real]
-            who = np.tile(np.arange(n), span)[real]
+            real = np.flatnonzero(np.arange(span)[:, None] + start < lengths[:n])
+            flat, y = states.swapaxes(1, 2).reshape(-1, HIDDEN)[real], y.ravel()[real]
             classes = np.where(y < WORDS, y // CLASS_WORDS, y - WORDS + WORD_CLASSES)
-            logp = _log_chosen(flat @ w["class"] + w["class_bias"], classes).astype(float)
-            for c, at in _by_class(classes, y < WORDS):
-                logp[at] += _log_chosen(flat[at] @ w["word"][c] + w["word_bias"][c], y[at] % CLASS_WORDS)
-            out[group[:n]] += np.bincount(who, logp, n)
+            logp = np.empty(len(y))
+            for b in range(0, len(y), BLOCK):
+                part = slice(b, b + BLOCK)
+                outputs = flat[part] @ w["class"]
+                outputs += w["class_bias"]
+                logp[part] = _exponentials(outputs, classes[part])[0]
+            at, parts = _by_class(classes, y < WORDS)
+            if len(at):
+                logp[at] += _exponentials(_word_outputs(w, flat[at], parts), y[at] % CLASS_WORDS)[0]
+            out[group[:n]] += np.bincount(real % n, logp, n)
     return out
 
 
@@ -250,11 +343,9 @@ def learn_weights(weights: dict, texts: DataFrame, number: dict[bytes, int], tas
         now = weights
 
         def learn(batches):
-            lines = [
-                np.array([i if (i := number.get(w)) is not None else WORDS + tail_class(w) for w in split(text)], np.int16)
-                for batch in batches
-                for text in batch["text"]
-            ]
+            keep_memory()
+            numbers = _Numbers(number)
+            lines = [numbers.of(split(text)) for batch in batches for text in batch["text"]]
             if lines:
                 trained = train(now, lines)
                 # Changes are small, so half precision is enough for them.
@@ -323,9 +414,11 @@ def score_documents(
     state: dict[str, dict] = {}
 
     def score(batches):
+        keep_memory()
         words, tail, log_c = known.value
         place = state.get("place") or state.setdefault("place", {w: i for i, w in enumerate(words)})
         target = np.r_[np.arange(min(len(words), WORDS)), tail[WORDS:] + WORDS].astype(np.int64)
+        numbers = _Numbers()
         row = TaskContext.get().partitionId() << 36
         for batch in batches:
             for a in range(0, len(batch), 2048):
@@ -333,11 +426,11 @@ def score_documents(
                 texts, rows = [], []
                 for doc, text in zip(part["id"].astype(object), part["text"]):
                     found = split(text)
-                    at = np.fromiter((place.get(w, -1) for w in found), np.int64, len(found))
+                    at = np.fromiter(map(place.get, found, repeat(-1)), np.int64, len(found))
                     new = np.flatnonzero(at < 0)
-                    rare = [found[i] for i in new]
+                    rare = [found[i] for i in new.tolist()]
                     y = target[at] if len(target) else np.zeros(len(at), np.int64)
-                    y[new] = [WORDS + tail_class(w) for w in rare]
+                    y[new] = numbers.of(rare)
                     texts.append(y)
                     own_c = log_c[at[at >= 0]].sum()
                     other = y[y >= WORDS] - WORDS

@@ -324,6 +324,22 @@ def test_mean_change_counts_by_tokens():
     assert n == 4 and np.frombuffer(mean, np.float16).tolist() == [7.0] * 3
 
 
+def test_outputs_far_from_zero():
+    """Exponentials of such outputs would overflow or vanish."""
+    x = np.array([[200, 199, -300], [-200, -201, -250], [1, 2, 3]], np.float32)
+    at = np.array([1, 0, 2])
+    want = [x[i, k] - np.logaddexp.reduce(x[i].astype(float)) for i, k in enumerate(at)]
+    assert np.allclose(recurrent._exponentials(x.copy(), at)[0], want, atol=1e-5)
+
+
+def test_numbers_of_words():
+    """Words without a number have that of their class, remembered or not."""
+    numbers = recurrent._Numbers({b"the": 0})
+    words = [b"the", b"walking", b"talking", b"the", b"walking"]
+    want = [0 if w == b"the" else recurrent.WORDS + recurrent.tail_class(w) for w in words]
+    assert numbers.of(words).tolist() == numbers.of(words).tolist() == want
+
+
 def test_windows_carry_the_state():
     w = recurrent.new_weights(np.full(recurrent.WORDS, 1e-4), np.full(recurrent.TAIL_CLASSES, 1e-3))
     w["hidden"] *= 5
