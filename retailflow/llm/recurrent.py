@@ -34,6 +34,8 @@ WINDOW = 32
 TASK_TOKENS, WIDTH = 1_000_000, 128
 #: Tokens whose class outputs are worked out at a time, so that they stay in the cache.
 BLOCK = 512
+#: Steps whose slopes are worked out at a time, for the same reason.
+STEPS = 4
 #: Tasks that add up the weights of all others, so few reach the driver.
 SUMS = 16
 #: The token after the last word. It holds a space, so no word equals it.
@@ -52,10 +54,15 @@ def tail_class(word: bytes) -> int:
     return (int.from_bytes(word[-3:], "little") * 2654435761 >> 20) % TAIL_CLASSES
 
 
-def _exponentials(x: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _bounded(weights: np.ndarray, bias: np.ndarray) -> bool:
+    """Whether no output can leave the range of exponentials, as states lie between -1 and 1."""
+    return bool((np.abs(weights).sum(-2) + np.abs(bias)).max() < 80)
+
+
+def _exponentials(x: np.ndarray, at: np.ndarray, bounded: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """The log softmax of one entry in each row, and the sums of the
-    exponentials that ``x`` turns into."""
-    if not -80 < x.min(initial=0) <= x.max(initial=0) < 80:  # else no exponential overflows or vanishes
+    exponentials that ``x`` turns into.  Outputs known to be ``bounded`` need no look."""
+    if not bounded and not -80 < x.min(initial=0) <= x.max(initial=0) < 80:  # else no exponential overflows or vanishes
         x -= x.max(1)[:, None]
     chosen = x[np.arange(len(x)), at]
     np.exp(x, out=x)
@@ -63,17 +70,25 @@ def _exponentials(x: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return chosen - np.log(total), total
 
 
-class _Numbers(dict):
-    """The number of every word: its own, or that of its class.  Some of the latter are remembered."""
+def tail_classes(words: list[bytes]) -> np.ndarray:
+    """:func:`tail_class` of each word."""
+    lengths = np.fromiter(map(len, words), np.int64, len(words))
+    letters = np.frombuffer(b"\0\0" + b"".join(words), np.uint8)
+    last = np.cumsum(lengths) + 1
+    endings = letters[last - 2] | letters[last - 1].astype(np.int64) << 8 | letters[last].astype(np.int64) << 16
+    # A word of one or two bytes has no part in those before it.
+    endings >>= 8 * np.maximum(3 - lengths, 0)
+    return (endings * 2654435761 >> 20) % TAIL_CLASSES
 
-    def __missing__(self, word: bytes) -> int:
-        number = WORDS + tail_class(word)
-        if len(self) < FREQUENT:
-            self[word] = number
-        return number
+
+class _Numbers(dict):
+    """The number of every word: its own, or that of its class."""
 
     def of(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.int16, len(words))
+        numbers = np.fromiter(map(self.get, words, repeat(-1)), np.int16, len(words))
+        other = np.flatnonzero(numbers < 0)
+        numbers[other] = WORDS + tail_classes([words[i] for i in other.tolist()])
+        return numbers
 
 
 def keep_memory() -> None:
@@ -86,11 +101,13 @@ def new_weights(word_share: np.ndarray, tail_share: np.ndarray) -> dict[str, np.
     """Weights whose outputs are the shares of the words before any training."""
     rng = np.random.default_rng(7)
     normal = lambda *shape: (rng.normal(size=shape) * 0.08).astype(np.float32)
+    # The weights of both sigmoids give their negative input, whose exponential is what they need.
+    by_gate = lambda x: x.reshape(len(x), 3, HIDDEN).swapaxes(0, 1) * np.array([-1, -1, 1], np.float32)[:, None, None]
     words = np.maximum(word_share, 1e-9).reshape(WORD_CLASSES, CLASS_WORDS)
     classes = np.r_[words.sum(1), np.maximum(tail_share, 1e-9)]
     return {
-        "input": normal(WORDS + TAIL_CLASSES + 1, 3 * HIDDEN),
-        "hidden": normal(HIDDEN, 3 * HIDDEN) * 2,
+        "input": by_gate(normal(WORDS + TAIL_CLASSES + 1, 3 * HIDDEN)),
+        "hidden": by_gate(normal(HIDDEN, 3 * HIDDEN) * 2),
         "class": normal(HIDDEN, WORD_CLASSES + TAIL_CLASSES) * 0.1,
         "class_bias": np.log(classes / classes.sum()).astype(np.float32),
         "word": normal(WORD_CLASSES, HIDDEN, CLASS_WORDS) * 0.1,
@@ -99,34 +116,29 @@ def new_weights(word_share: np.ndarray, tail_share: np.ndarray) -> dict[str, np.
 
 
 def _forward(w: dict, ids: np.ndarray, h: np.ndarray, keep: bool = False) -> tuple[np.ndarray, tuple]:
-    """Hidden states (time, unit, text) after each of the input ``ids`` (time,
+    """Hidden states (time, text, unit) after each of the input ``ids`` (time,
     text), and with ``keep`` the gates and what the way back needs of each step.
 
-    ``h`` is (unit, text): with texts last, each gate is one piece of memory.
+    Gates are (gate, time, text, unit), so that each is one piece of memory.
     """
-    k = HIDDEN
-    # Sigmoids start from the exponential of their negative input.
-    sign = np.repeat([-1, -1, 1], k).astype(h.dtype)[:, None]
-    hidden = np.ascontiguousarray(w["hidden"].T * sign)
-    gates = np.empty((len(ids), 3 * k, h.shape[1]), h.dtype)
-    np.multiply(np.take(w["input"], ids, 0).swapaxes(1, 2), sign, out=gates)
+    gates = np.take(w["input"], ids.ravel(), 1).reshape(3, *ids.shape, HIDDEN)
     states = np.empty((len(ids), *h.shape), h.dtype)
-    from_h = np.empty((len(ids) if keep else 1, 3 * k, h.shape[1]), h.dtype)
-    for t, gate in enumerate(gates):
-        b = np.matmul(hidden, h, out=from_h[t if keep else 0])
-        both, new = gate[: 2 * k], gate[2 * k :]
-        both += b[: 2 * k]
+    from_h = np.empty((len(ids) if keep else 1, 3, *h.shape), h.dtype)
+    for t in range(len(ids)):
+        b = np.matmul(h, w["hidden"], out=from_h[t if keep else 0])
+        both, new = gates[:2, t], gates[2, t]
+        both += b[:2]
         np.exp(both, out=both)
         both += 1
         np.reciprocal(both, out=both)
-        now = np.multiply(both[k:], b[2 * k :], out=states[t])
+        now = np.multiply(both[1], b[2], out=states[t])
         new += now
         np.tanh(new, out=new)
         np.subtract(h, new, out=now)
-        now *= both[:k]
+        now *= both[0]
         now += new
         h = now
-    return states, (gates, from_h[:, 2 * k :])
+    return states, (gates, from_h[:, 2])
 
 
 def gradients(w: dict, inputs: np.ndarray, targets: np.ndarray, h: np.ndarray, real: np.ndarray, g: dict | None = None) -> tuple[float, dict, np.ndarray]:
@@ -137,77 +149,95 @@ def gradients(w: dict, inputs: np.ndarray, targets: np.ndarray, h: np.ndarray, r
     The gradients are written to ``g`` if given.
     """
     k = HIDDEN
-    first = np.ascontiguousarray(h.T)
-    states, (gates, from_h) = _forward(w, inputs, first, keep=True)
-    flat, y, m = states.swapaxes(1, 2).reshape(-1, k), targets.ravel(), real.ravel().astype(h.dtype)
+    states, (gates, from_h) = _forward(w, inputs, h, keep=True)
+    flat, y, m = states.reshape(-1, k), targets.ravel(), real.ravel().astype(h.dtype)
     total = max(float(m.sum()), 1.0)
     g = g or {name: np.empty_like(v) for name, v in w.items()}
     for v in g.values():
         v.fill(0)
     classes = np.where(y < WORDS, y // CLASS_WORDS, y - WORDS + WORD_CLASSES)
     loss, back = 0.0, np.empty_like(flat)
+    bounded = _bounded(w["class"], w["class_bias"])
+    to_state = np.ascontiguousarray(w["class"].T)
     for a in range(0, len(y), BLOCK):
         part = slice(a, a + BLOCK)
         d = flat[part] @ w["class"]
         d += w["class_bias"]
-        logp, sums = _exponentials(d, classes[part])
+        logp, sums = _exponentials(d, classes[part], bounded)
         loss -= logp @ m[part]
-        d *= (m[part] / (total * sums))[:, None]
-        d[np.arange(len(d)), classes[part]] -= m[part] / total
-        g["class"] += flat[part].T @ d
-        g["class_bias"] += np.ones(len(d), d.dtype) @ d
-        np.matmul(d, w["class"].T, out=back[part])
+        # Each row of the slopes is ``d`` times its share, which goes to the narrower factors.
+        d[np.arange(len(d)), classes[part]] -= sums
+        share = m[part] / (total * sums)
+        g["class"] += (flat[part] * share[:, None]).T @ d
+        g["class_bias"] += share @ d
+        np.matmul(d, to_state, out=back[part])
+        back[part] *= share[:, None]
     at, parts = _by_class(classes, (y < WORDS) & (m > 0))
     if len(at):
         states_at = flat[at]
         d = _word_outputs(w, states_at, parts)
         word = y[at] % CLASS_WORDS
-        logp, sums = _exponentials(d, word)
+        logp, sums = _exponentials(d, word, _bounded(w["word"], w["word_bias"]))
         loss -= logp.sum()
         d /= (total * sums)[:, None]
         d[np.arange(len(at)), word] -= 1 / total
         back_at = np.empty_like(states_at)
+        g["word_bias"][[c for c, _ in parts]] = np.add.reduceat(d, [part.start for _, part in parts])
         for c, part in parts:
-            g["word"][c], g["word_bias"][c] = states_at[part].T @ d[part], np.ones(part.stop - part.start, d.dtype) @ d[part]
+            np.matmul(states_at[part].T, d[part], out=g["word"][c])
             np.matmul(d[part], w["word"][c].T, out=back_at[part])
         back[at] += back_at
-    back = np.ascontiguousarray(back.reshape(len(inputs), -1, k).swapaxes(1, 2))
-
-    # What a change of the state does to each gate's input, for all steps at once.
-    z, r, new = (gates[:, i * k : (i + 1) * k] for i in range(3))
-    before = np.concatenate([first[None], states[:-1]])
-    slopes = np.empty((len(inputs), 3, *first.shape), h.dtype)
-    to_new = (1 - z) * (1 - new * new)
-    slopes[:, 0] = (before - new) * z * (1 - z)
-    slopes[:, 1] = to_new * from_h * r * (1 - r)
-    slopes[:, 2] = to_new * r
-    dh = np.zeros_like(first)
+    back = back.reshape(states.shape)
+
+    # What a change of the state does to each gate's input, for a few steps at a time, which stay in the cache.
+    before = np.concatenate([h[None], states[:-1]])
+    slopes, to_new = np.empty_like(gates), np.empty_like(states)
+    for a in range(0, len(inputs), STEPS):
+        part = slice(a, a + STEPS)
+        (z, r, new), (to_z, to_r, by_r), change = gates[:, part], slopes[:, part], to_new[part]
+        left = 1 - z
+        np.multiply(new, new, out=change)
+        np.subtract(1, change, out=change)
+        change *= left
+        np.subtract(new, before[part], out=to_z)
+        left *= z
+        to_z *= left
+        np.multiply(change, r, out=by_r)
+        np.subtract(r, 1, out=to_r)
+        to_r *= by_r
+        to_r *= from_h[part]
+    dh, by_gate = np.zeros_like(h), np.empty((3, *h.shape), h.dtype)
+    to_h = np.ascontiguousarray(w["hidden"].swapaxes(1, 2))
     for t in range(len(inputs) - 1, -1, -1):
         dh += back[t]
-        slopes[t] *= dh
+        slopes[:, t] *= dh
         back[t] = dh
-        dh *= z[t]
-        dh += w["hidden"] @ slopes[t].reshape(3 * k, -1)
-    g["hidden"][:] = np.matmul(before, slopes.reshape(len(inputs), 3 * k, -1).swapaxes(1, 2)).sum(0)
-    np.multiply(back, to_new, out=slopes[:, 2])
-    into = slopes.reshape(len(inputs), 3 * k, -1).swapaxes(1, 2).reshape(-1, 3 * k)
-    _add_rows(g["input"], inputs.ravel(), into)
-    return float(loss) / total, g, states[-1].T
+        dh *= gates[0, t]
+        for x in np.matmul(slopes[:, t], to_h, out=by_gate):
+            dh += x
+    np.matmul(before.reshape(-1, k).T, slopes.reshape(3, -1, k), out=g["hidden"])
+    np.multiply(back, to_new, out=slopes[2])
+    _add_rows(g["input"], inputs.ravel(), slopes.reshape(3, -1, k))
+    return float(loss) / total, g, states[-1]
 
 
 def _add_rows(out: np.ndarray, ids: np.ndarray, rows: np.ndarray) -> None:
-    """Add each row to that of its id."""
+    """Add each gate's rows to those of their ids."""
     order = np.argsort(ids.astype(np.int16), kind="stable")
-    rows = rows[order]
-    counts = np.bincount(ids, minlength=len(out))
+    rows = np.take(rows, order, 1)
+    counts = np.bincount(ids, minlength=out.shape[1])
     starts = np.cumsum(counts) - counts
-    often = counts > 16
-    for i in np.flatnonzero(often).tolist():
-        out[i] += np.ones(counts[i], rows.dtype) @ rows[starts[i] : starts[i] + counts[i]]
-    left = np.flatnonzero(~often & (counts > 0))
-    for nth in range(16):
-        left = left[counts[left] > nth]
-        out[left] += rows[starts[left] + nth]
+    found = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
+    often = np.count_nonzero(counts > 16)
+    for i in found[:often].tolist():
+        out[:, i] += rows[:, starts[i] : starts[i] + counts[i]].sum(1)
+    # The others take one row each at a time; those with more rows come first.
+    found = found[often:]
+    sums = np.take(rows, starts[found], 1)
+    for nth in range(1, 16):
+        more = starts[found[: np.count_nonzero(counts[found] > nth)]]
+        sums[:, : len(more)] += np.take(rows, more + nth, 1)
+    out[:, found] += sums
 
 
 def _by_class(classes: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]]]:
@@ -223,7 +253,7 @@ def _word_outputs(w: dict, states: np.ndarray, parts: list[tuple[int, slice]]) -
     out = np.empty((len(states), CLASS_WORDS), states.dtype)
     for c, part in parts:
         np.matmul(states[part], w["word"][c], out=out[part])
-        out[part] += w["word_bias"][c]
+    out += np.repeat(w["word_bias"][[c for c, _ in parts]], [part.stop - part.start for _, part in parts], 0)
     return out
 
 
@@ -278,11 +308,12 @@ def mean_change(parts: Iterable[tuple[int, bytes]]) -> tuple[int, bytes]:
 def log_likelihoods(w: dict, texts: list[np.ndarray], width: int = 256) -> np.ndarray:
     """Natural log probability of each text's targets, all of a text's windows in a row."""
     out = np.zeros(len(texts))
+    bounded = _bounded(w["class"], w["class_bias"]) and _bounded(w["word"], w["word_bias"])
     order = sorted(range(len(texts)), key=lambda i: -len(texts[i]))
     for a in range(0, len(order), width):
         group = order[a : a + width]
         lengths = np.array([len(texts[i]) for i in group])
-        h = np.zeros((HIDDEN, len(group)), np.float32)
+        h = np.zeros((len(group), HIDDEN), np.float32)
         last = np.full(len(group), WORDS + TAIL_CLASSES)
         for start in range(0, int(lengths.max(initial=0)), WINDOW):
             n = int((lengths > start).sum())  # the longest come first
@@ -292,20 +323,20 @@ def log_likelihoods(w: dict, texts: list[np.ndarray], width: int = 256) -> np.nd
                 part = texts[i][start : start + span]
                 row[: len(part)] = part
             y = y.T
-            states, _ = _forward(w, np.vstack([last[None, :n], y[:-1]]), np.ascontiguousarray(h[:, :n]))
+            states, _ = _forward(w, np.vstack([last[None, :n], y[:-1]]), h[:n])
             h, last = states[-1], y[-1]
             real = np.flatnonzero(np.arange(span)[:, None] + start < lengths[:n])
-            flat, y = states.swapaxes(1, 2).reshape(-1, HIDDEN)[real], y.ravel()[real]
+            flat, y = states.reshape(-1, HIDDEN)[real], y.ravel()[real]
             classes = np.where(y < WORDS, y // CLASS_WORDS, y - WORDS + WORD_CLASSES)
             logp = np.empty(len(y))
             for b in range(0, len(y), BLOCK):
                 part = slice(b, b + BLOCK)
                 outputs = flat[part] @ w["class"]
                 outputs += w["class_bias"]
-                logp[part] = _exponentials(outputs, classes[part])[0]
+                logp[part] = _exponentials(outputs, classes[part], bounded)[0]
             at, parts = _by_class(classes, y < WORDS)
             if len(at):
-                logp[at] += _exponentials(_word_outputs(w, flat[at], parts), y[at] % CLASS_WORDS)[0]
+                logp[at] += _exponentials(_word_outputs(w, flat[at], parts), y[at] % CLASS_WORDS, bounded)[0]
             out[group[:n]] += np.bincount(real % n, logp, n)
     return out
 
@@ -318,7 +349,7 @@ def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
             counts: Counter = Counter()
             for text in batch["text"]:
                 counts.update(split(text))
-            yield pd.DataFrame({"word": list(counts), "tail": [tail_class(w) for w in counts], "c": list(counts.values())})
+            yield pd.DataFrame({"word": list(counts), "tail": tail_classes(list(counts)), "c": list(counts.values())})
 
     return (
         docs.select(F.col(text_col).alias("text"))
@@ -418,7 +449,6 @@ def score_documents(
         words, tail, log_c = known.value
         place = state.get("place") or state.setdefault("place", {w: i for i, w in enumerate(words)})
         target = np.r_[np.arange(min(len(words), WORDS)), tail[WORDS:] + WORDS].astype(np.int64)
-        numbers = _Numbers()
         row = TaskContext.get().partitionId() << 36
         for batch in batches:
             for a in range(0, len(batch), 2048):
@@ -430,7 +460,7 @@ def score_documents(
                     new = np.flatnonzero(at < 0)
                     rare = [found[i] for i in new.tolist()]
                     y = target[at] if len(target) else np.zeros(len(at), np.int64)
-                    y[new] = numbers.of(rare)
+                    y[new] = WORDS + tail_classes(rare)
                     texts.append(y)
                     own_c = log_c[at[at >= 0]].sum()
                     other = y[y >= WORDS] - WORDS

@@ -340,6 +340,13 @@ def test_numbers_of_words():
     assert numbers.of(words).tolist() == numbers.of(words).tolist() == want
 
 
+def test_classes_of_many_words():
+    """Only a word's own bytes count, not the end of the one before it."""
+    words = [b"walking", b"a", b"of", b"the", "é".encode(), b"\x00", b"x\x00", b"a", recurrent.END, b"river"]
+    assert recurrent.tail_classes(words).tolist() == [recurrent.tail_class(w) for w in words]
+    assert recurrent.tail_classes([]).tolist() == []
+
+
 def test_windows_carry_the_state():
     w = recurrent.new_weights(np.full(recurrent.WORDS, 1e-4), np.full(recurrent.TAIL_CLASSES, 1e-3))
     w["hidden"] *= 5
